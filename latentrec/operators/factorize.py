@@ -45,9 +45,33 @@ def dense_ids(df: DataFrame, col: str, index_col: str) -> DataFrame:
     return ordered_index(keys, [col], index_col).select(col, F.col(index_col).cast("int").alias(index_col))
 
 
-def fit_als(
-    interactions: DataFrame,
-    rating_col: str = "rating",
+@dataclass
+class EncodedInteractions:
+    """Interactions with 32-bit dense ids.
+
+    ``data`` has ``u``, ``i``, ``r`` (float) plus any carried columns;
+    ``users`` maps ``user_id -> u`` and ``items`` maps ``item_id -> i``.
+    """
+
+    data: DataFrame
+    users: DataFrame
+    items: DataFrame
+
+
+def encode_interactions(interactions: DataFrame, rating_col: str = "rating", carry: tuple = ()) -> EncodedInteractions:
+    """Give users and items dense ids in natural-id order and checkpoint the result."""
+    users = materialize(dense_ids(interactions, "user_id", "u"))
+    items = materialize(dense_ids(interactions, "item_id", "i"))
+    data = (
+        interactions.join(users, "user_id")
+        .join(items, "item_id")
+        .select("u", "i", F.col(rating_col).cast("float").alias("r"), *carry)
+    )
+    return EncodedInteractions(materialize(data), users, items)
+
+
+def als_factors(
+    data: DataFrame,
     rank: int = 10,
     max_iter: int = 5,
     reg: float = 0.01,
@@ -55,23 +79,13 @@ def fit_als(
     alpha: float = 1.0,
     seed: int = 42069,
     num_blocks: int = 10,
-) -> FactorModel:
-    """Fit ALS on observed ``(user_id, item_id, rating_col)`` rows only.
+) -> tuple[DataFrame, DataFrame]:
+    """Fit Spark ML ALS on dense ``(u, i, r)`` rows.
 
-    Missing cells are not zeros. Defaults are the explicit settings (rank 10,
-    5 iterations, regularization 0.01); pass ``implicit=True`` with
-    ``max_iter=10, reg=0.1`` for confidence-weighted implicit feedback.
-    ``num_blocks`` fixes the user and item block counts, which also fixes the
-    seeded initialization, so refits give the same factors.
+    Returns ``(users, items)`` as ``(id int, features array<double>)`` keyed
+    by dense id. ``num_blocks`` fixes the user and item block counts, which
+    also fixes the seeded initialization, so refits give the same factors.
     """
-    users = dense_ids(interactions, "user_id", "u")
-    items = dense_ids(interactions, "item_id", "i")
-    data = (
-        interactions.join(users, "user_id")
-        .join(items, "item_id")
-        .select("u", "i", F.col(rating_col).cast("float").alias("r"))
-    )
-    data = materialize(data)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -88,13 +102,34 @@ def fit_als(
         coldStartStrategy="nan",
     )
     model = als.fit(data)
-    uf = model.userFactors.join(users, model.userFactors["id"] == users["u"]).select(
-        F.col("user_id").alias("id"), as_double_array("features", rank).alias("features")
-    )
-    itf = model.itemFactors.join(items, model.itemFactors["id"] == items["i"]).select(
-        F.col("item_id").alias("id"), as_double_array("features", rank).alias("features")
-    )
-    return FactorModel(materialize(uf), materialize(itf), rank)
+    uf = model.userFactors.select("id", as_double_array("features", rank).alias("features"))
+    itf = model.itemFactors.select("id", as_double_array("features", rank).alias("features"))
+    return uf, itf
+
+
+def fit_als(
+    interactions: DataFrame,
+    rating_col: str = "rating",
+    rank: int = 10,
+    max_iter: int = 5,
+    reg: float = 0.01,
+    implicit: bool = False,
+    alpha: float = 1.0,
+    seed: int = 42069,
+    num_blocks: int = 10,
+) -> FactorModel:
+    """Fit ALS on observed ``(user_id, item_id, rating_col)`` rows only.
+
+    Missing cells are not zeros. Defaults are the explicit settings (rank 10,
+    5 iterations, regularization 0.01); pass ``implicit=True`` with
+    ``max_iter=10, reg=0.1`` for confidence-weighted implicit feedback.
+    Factors come back keyed by natural id.
+    """
+    enc = encode_interactions(interactions, rating_col)
+    uf, itf = als_factors(enc.data, rank, max_iter, reg, implicit, alpha, seed, num_blocks)
+    users = uf.join(enc.users, uf["id"] == enc.users["u"]).select(F.col("user_id").alias("id"), "features")
+    items = itf.join(enc.items, itf["id"] == enc.items["i"]).select(F.col("item_id").alias("id"), "features")
+    return FactorModel(materialize(users), materialize(items), rank)
 
 
 def fit_als_explicit(interactions: DataFrame, rank: int = 10, seed: int = 42069, **kw) -> FactorModel:
@@ -160,25 +195,30 @@ def truncated_svd(cells: DataFrame, k: int = 11, r_cond: float = 1e-9, with_vect
     convention: in each component the item entry of largest magnitude is
     positive.
     """
-    from pyspark.mllib.linalg import Vectors
+    from pyspark.mllib.linalg import Vectors, VectorUDT
     from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.sql.types import StructField, StructType
 
     spark = cells.sparkSession
-    items = dense_ids(cells, "item_id", "col")
+    items = materialize(dense_ids(cells, "item_id", "col"))
     n_items = items.count()
     rows = (
         cells.join(items, "item_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("col", "rating"))).alias("entries"))
     )
-    rows = materialize(rows)
-    rdd = rows.select("entries").rdd.map(
-        lambda r: Vectors.sparse(n_items, [e[0] for e in r[0]], [float(e[1]) for e in r[0]])
+    # One Python pass turns each user's entries into a sparse vector; the
+    # vectors are then stored on the JVM side, so the Lanczos iterations scan
+    # JVM rows only.
+    vectors = rows.select("entries").rdd.map(
+        lambda r: (Vectors.sparse(n_items, [e[0] for e in r[0]], [float(e[1]) for e in r[0]]),)
     )
-    rdd.cache()
-    k_eff = min(k, n_items, max(1, rows.count()))
-    svd = RowMatrix(rdd).computeSVD(k_eff, computeU=False, rCond=r_cond)
-    rdd.unpersist()
+    matrix_rows = spark.createDataFrame(vectors, StructType([StructField("v", VectorUDT())]))
+    matrix_rows = materialize(matrix_rows).persist()
+    n_rows = matrix_rows.count()
+    k_eff = min(k, n_items, max(1, n_rows))
+    svd = RowMatrix(matrix_rows).computeSVD(k_eff, computeU=False, rCond=r_cond)
+    matrix_rows.unpersist()
     s = np.asarray(svd.s.toArray(), dtype=np.float64)
     keep = s > 0
     s = s[keep]
