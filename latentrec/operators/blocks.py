@@ -505,8 +505,8 @@ def sampled_total_pair_distance(
         return total_pair_distance(factors, dim)
     indexed = ordered_index(factors.select("id", "features"), ["id"], "pos")
     draws = spark.range(samples).select(
-        F.floor(unit_hash(seed, "a", F.col("id")) * F.lit(n)).cast("long").alias("a"),
-        F.floor(unit_hash(seed, "b", F.col("id")) * F.lit(n - 1)).cast("long").alias("b0"),
+        F.floor(unit_hash(seed, F.lit("a"), F.col("id")) * F.lit(n)).cast("long").alias("a"),
+        F.floor(unit_hash(seed, F.lit("b"), F.col("id")) * F.lit(n - 1)).cast("long").alias("b0"),
     ).withColumn("b", F.when(F.col("b0") >= F.col("a"), F.col("b0") + 1).otherwise(F.col("b0")))
     left = indexed.select(F.col("pos").alias("a"), F.col("features").alias("fa"))
     right = indexed.select(F.col("pos").alias("b"), F.col("features").alias("fb"))

@@ -69,13 +69,13 @@ SELECT listeners, median_labels, labels, median_labels / labels AS share FROM m,
 """
 
 
-def listens_shape_estimate(spark: SparkSession, tables_dir: str, relative_sd: float = 0.004) -> DataFrame:
+def listens_shape_estimate(spark: SparkSession, tables_dir: str, relative_sd: float = 0.007) -> DataFrame:
     """Exact clean row count with HyperLogLog++ estimates of distinct listeners,
     labels and listener-label pairs.
 
     Each estimate is one fixed-size sketch merged across tasks, so memory does
     not grow with the number of distinct values. A relative standard deviation
-    of 0.4% keeps a 2% error beyond five standard deviations.
+    of 0.7% puts a 2% error almost three standard deviations out.
     """
     clean = clean_listens(spark, tables_dir)
     pair = F.xxhash64("user_id", "label")

@@ -111,10 +111,10 @@ def movie_unseen_recommendations(spark: SparkSession, tables_dir: str, n: int =
 # Evaluation
 
 
-def _score_encoded(test: DataFrame, uf: DataFrame, itf: DataFrame) -> DataFrame:
+def _score_encoded(test: DataFrame, uf: DataFrame, itf: DataFrame, rank: int = RANK) -> DataFrame:
     u = uf.select(F.col("id").alias("u"), F.col("features").alias("uf"))
     i = itf.select(F.col("id").alias("i"), F.col("features").alias("if_"))
-    return test.join(u, "u").join(i, "i").withColumn("score", dot("uf", "if_", RANK))
+    return test.join(u, "u").join(i, "i").withColumn("score", dot("uf", "if_", rank))
 
 
 def training_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def _cross_validate(enc, k: int, rank: int) -> list[tuple[int, int, int, float |
         train = enc.data.filter(F.col("fold") != f)
         test = enc.data.filter(F.col("fold") == f)
         uf, itf = factorize.als_factors(train, rank=rank, seed=SEED, **EXPLICIT)
-        scored = _score_encoded(test, uf, itf)
+        scored = _score_encoded(test, uf, itf, rank)
         err = (F.col("score") - F.col("r")) * (F.col("score") - F.col("r"))
         n_test = test.count()
         row = scored.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err)).alias("rmse")).first()

@@ -179,7 +179,7 @@ def svd_user_block_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     """
     cells = prepare.rating_cells(read_ratings(spark, tables_dir))
     blocks = evaluation.user_folds(cells, k=k)
-    half = F.when(unit_hash(SEED, "fold-in", "user_id", "item_id") < F.lit(0.5), F.lit("embed")).otherwise(F.lit("score"))
+    half = F.when(unit_hash(SEED, F.lit("fold-in"), "user_id", "item_id") < F.lit(0.5), F.lit("embed")).otherwise(F.lit("score"))
     cells = materialize(cells.join(blocks, "user_id").withColumn("half", half))
     rows = []
     for b in range(k):
