@@ -334,6 +334,7 @@ def neighbor_sums(
     )
     right = factor_rows.unionByName(value_rows)
     want_pairs = pairs is not None
+    final = nb == 1
 
     def task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"id": [], "col": [], "total": []})
@@ -355,7 +356,9 @@ def neighbor_sums(
         np.add.at(v, (e_pos[ok], c_pos), vals["n_value"].to_numpy(np.float64)[ok])
         used = np.unique(e_pos[ok])
         w = weigh(squared_distances(stack(tg["features"].to_numpy(), dim), stack(nf["n_features"].to_numpy()[used], dim)))
-        totals = settle(w @ v[used])
+        totals = w @ v[used]
+        if final:
+            totals = settle(totals)
         if want_pairs:
             wp = lpdf[lpdf["kind"] == 1]
             if wp.empty:
@@ -518,3 +521,203 @@ def sampled_total_pair_distance(
         F.lit(pairs).cast("long").alias("pairs"),
         (F.col("m") * F.lit(float(pairs))).alias("total"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Neighbor-weighted top-k, ranked inside the tasks
+
+_NTOPK_SCHEMA = "id long, col long, score double"
+
+
+def neighbor_top_k(
+    targets: DataFrame,
+    neighbors: DataFrame,
+    values: DataFrame,
+    columns: DataFrame,
+    dim: int,
+    k: int = 5,
+    exclude: DataFrame | None = None,
+    target_bonus: DataFrame | None = None,
+    per: str = "target",
+    weight: str = "inverse_distance",
+    block_rows: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Top ``k`` of ``score(t, c) = total(t, c) / divisor(c) + bonus`` per
+    target (``per='target'``) or per column (``per='column'``).
+
+    ``total`` is the neighbor-weighted sum of :func:`neighbor_sums`.
+    ``columns`` is the candidate universe ``(col, divisor, group)``: a column
+    without values scores ``0 / divisor``. ``target_bonus`` ``(id, bonus,
+    group)`` adds the target's bonus where its group equals the column's.
+    ``exclude`` ``(id, col)`` pairs are never returned. Ties go to the smaller
+    column id (per target) or target id (per column).
+
+    With a single neighbor block, each task sees every neighbor of its
+    columns, so scores are final inside the task and only the top ``k`` per
+    row (or column) and block leave it. With several neighbor blocks the
+    partial sums are added up first and the ranking is done with a window.
+    Columns: id, col, score, rank.
+    """
+    spark = targets.sparkSession
+    weigh = WEIGHTS[weight]
+    n_t, n_e = targets.count(), neighbors.count()
+    n_c = columns.count()
+    tb, nb, cb = plan_blocks(
+        spark, [n_t, n_e, n_c], [block_rows, 2 * block_rows, 2 * block_rows], [True, False, True]
+    )
+    if nb > 1:
+        return _neighbor_top_k_by_window(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows)
+
+    if target_bonus is not None:
+        tgt = targets.join(target_bonus.select("id", "bonus", "group"), "id", "left")
+    else:
+        tgt = targets.withColumn("bonus", F.lit(None).cast("double")).withColumn("group", F.lit(None).cast("int"))
+    left = replicate(
+        tgt.select(
+            block_of("id", tb).alias("tb"),
+            F.lit(0).alias("kind"),
+            "id",
+            F.lit(None).cast("long").alias("col"),
+            "features",
+            F.col("bonus").cast("double").alias("bonus"),
+            F.col("group").cast("int").alias("group"),
+        ),
+        "cb",
+        cb,
+    )
+    if exclude is not None:
+        left = left.unionByName(
+            exclude.select(
+                block_of("id", tb).alias("tb"),
+                F.lit(1).alias("kind"),
+                "id",
+                "col",
+                F.lit(None).cast("array<double>").alias("features"),
+                F.lit(None).cast("double").alias("bonus"),
+                F.lit(None).cast("int").alias("group"),
+                block_of("col", cb).alias("cb"),
+            )
+        )
+    empty_f = F.lit(None).cast("array<double>")
+    factor_rows = replicate(
+        replicate(
+            neighbors.select(
+                F.lit(0).alias("n_kind"),
+                F.col("id").alias("n_id"),
+                F.lit(None).cast("long").alias("n_col"),
+                F.lit(None).cast("double").alias("n_value"),
+                F.col("features").alias("n_features"),
+                F.lit(None).cast("int").alias("n_group"),
+            ),
+            "tb",
+            tb,
+        ),
+        "cb",
+        cb,
+    )
+    value_rows = replicate(
+        values.select(
+            F.lit(1).alias("n_kind"),
+            F.col("id").alias("n_id"),
+            F.col("col").alias("n_col"),
+            F.col("value").cast("double").alias("n_value"),
+            empty_f.alias("n_features"),
+            F.lit(None).cast("int").alias("n_group"),
+            block_of("col", cb).alias("cb"),
+        ),
+        "tb",
+        tb,
+    )
+    column_rows = replicate(
+        columns.select(
+            F.lit(2).alias("n_kind"),
+            F.lit(None).cast("long").alias("n_id"),
+            F.col("col").alias("n_col"),
+            F.col("divisor").cast("double").alias("n_value"),
+            empty_f.alias("n_features"),
+            (F.col("group") if "group" in columns.columns else F.lit(None)).cast("int").alias("n_group"),
+            block_of("col", cb).alias("cb"),
+        ),
+        "tb",
+        tb,
+    )
+    right = factor_rows.unionByName(value_rows).unionByName(column_rows)
+    by_target = per == "target"
+
+    def task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"id": [], "col": [], "score": []})
+        if lpdf.empty or rpdf.empty:
+            return empty
+        tg = lpdf[lpdf["kind"] == 0]
+        cols_pdf = rpdf[rpdf["n_kind"] == 2]
+        if tg.empty or cols_pdf.empty:
+            return empty
+        t_ids = tg["id"].to_numpy(np.int64)
+        cols = cols_pdf["n_col"].to_numpy(np.int64)
+        divisor = cols_pdf["n_value"].to_numpy(np.float64)
+        totals = np.zeros((len(t_ids), len(cols)))
+        vals = rpdf[rpdf["n_kind"] == 1]
+        nf = rpdf[rpdf["n_kind"] == 0]
+        if not vals.empty and not nf.empty:
+            e_ids = nf["n_id"].to_numpy(np.int64)
+            e_pos = pd.Index(e_ids).get_indexer(vals["n_id"].to_numpy(np.int64))
+            c_pos = pd.Index(cols).get_indexer(vals["n_col"].to_numpy(np.int64))
+            ok = (e_pos >= 0) & (c_pos >= 0)
+            if ok.any():
+                used, e_local = np.unique(e_pos[ok], return_inverse=True)
+                v = np.zeros((len(used), len(cols)))
+                np.add.at(v, (e_local, c_pos[ok]), vals["n_value"].to_numpy(np.float64)[ok])
+                x_e = stack(nf["n_features"].to_numpy()[used], dim)
+                totals = weigh(squared_distances(stack(tg["features"].to_numpy(), dim), x_e)) @ v
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = settle(totals) / divisor[None, :]
+        tgroup = tg["group"].to_numpy(dtype=float, na_value=np.nan)
+        if not np.all(np.isnan(tgroup)):
+            cgroup = cols_pdf["n_group"].to_numpy(dtype=float, na_value=np.nan)
+            bonus = tg["bonus"].to_numpy(dtype=float, na_value=0.0)
+            score = score + np.where(tgroup[:, None] == cgroup[None, :], bonus[:, None], 0.0)
+        score = settle(score)
+        ex = lpdf[lpdf["kind"] == 1]
+        if not ex.empty:
+            r = pd.Index(t_ids).get_indexer(ex["id"].to_numpy(np.int64))
+            c = pd.Index(cols).get_indexer(ex["col"].to_numpy(np.int64))
+            sel = (r >= 0) & (c >= 0)
+            score[r[sel], c[sel]] = np.nan
+        if by_target:
+            order = _top_k_rows(score, cols, k)
+            picked = np.take_along_axis(score, order, axis=1)
+            keep = np.isfinite(picked)
+            rows = np.repeat(np.arange(len(t_ids)), order.shape[1]).reshape(order.shape)
+            return pd.DataFrame({"id": t_ids[rows[keep]], "col": cols[order[keep]], "score": picked[keep]})
+        order = _top_k_rows(score.T, t_ids, k)
+        picked = np.take_along_axis(score.T, order, axis=1)
+        keep = np.isfinite(picked)
+        rows = np.repeat(np.arange(len(cols)), order.shape[1]).reshape(order.shape)
+        return pd.DataFrame({"id": t_ids[order[keep]], "col": cols[rows[keep]], "score": picked[keep]})
+
+    partial = (
+        left.groupBy("tb", "cb")
+        .cogroup(right.groupBy("tb", "cb"))
+        .applyInPandas(task, _NTOPK_SCHEMA)
+    )
+    group, tie = ("id", "col") if by_target else ("col", "id")
+    ranked = top_k_per_group(partial, [group], [F.col("score").desc(), F.col(tie).asc()], k)
+    return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))
+
+
+def _neighbor_top_k_by_window(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows):
+    sums = neighbor_sums(
+        targets, neighbors, values, dim, weight=weight, columns=columns.select("col"), block_rows=block_rows
+    )
+    cols = columns.select("col", "divisor", (F.col("group") if "group" in columns.columns else F.lit(None).cast("int")).alias("__cg"))
+    scored = sums.join(cols, "col").withColumn("score", F.col("total") / F.col("divisor"))
+    if target_bonus is not None:
+        tb_ = target_bonus.select("id", F.col("bonus").alias("__b"), F.col("group").alias("__tg"))
+        scored = scored.join(tb_, "id", "left").withColumn(
+            "score", F.col("score") + F.when(F.col("__tg") == F.col("__cg"), F.col("__b")).otherwise(F.lit(0.0))
+        )
+    if exclude is not None:
+        scored = scored.join(exclude.select("id", "col"), ["id", "col"], "left_anti")
+    group, tie = ("id", "col") if per == "target" else ("col", "id")
+    ranked = top_k_per_group(scored, [group], [F.col("score").desc(), F.col(tie).asc()], k)
+    return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators.blocks import neighbor_sums
+from latentrec.operators.blocks import neighbor_sums, neighbor_top_k
 
 
 def dot_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, dim: int) -> DataFrame:
@@ -178,3 +178,86 @@ def distance_normalized_scores(
         "item_id",
         F.try_divide(F.coalesce(F.col("total"), F.lit(0.0)), total_distance).alias("score"),
     )
+
+
+def _catalog_divisors(values: DataFrame, items: DataFrame, total_distance: Column | None) -> DataFrame:
+    """Per candidate item: ``divisor`` = n_i + 1, or the total distance T."""
+    universe = items.select(F.col("item_id").alias("col")).distinct()
+    if total_distance is not None:
+        return universe.select("col", total_distance.cast("double").alias("divisor"))
+    counts = values.groupBy("col").agg(F.count(F.lit(1)).alias("__n"))
+    return universe.join(counts, "col", "left").select(
+        "col", (F.coalesce(F.col("__n"), F.lit(0)) + F.lit(1)).cast("double").alias("divisor")
+    )
+
+
+def user_neighbor_top_unseen(
+    interactions: DataFrame,
+    user_factors: DataFrame,
+    dim: int,
+    items: DataFrame,
+    n: int = 5,
+    total_distance: Column | None = None,
+    user_groups: DataFrame | None = None,
+    item_groups: DataFrame | None = None,
+    boost: float = 0.5,
+    block_rows: int = 1024,
+) -> DataFrame:
+    """Each rater's ``n`` best unrated items of ``items`` by user-neighbor score.
+
+    The score is divided by ``n_i + 1``, or by ``total_distance`` when given.
+    With ``user_groups`` and ``item_groups`` ``(id, cluster)``, an item in the
+    user's cluster gets ``boost`` times the user's mean score over all of
+    ``items``. That mean is ``sum_v w(u, v) q(v) / |items|``, with
+    ``q(v) = sum_i r(v, i) / divisor_i``, so it needs one extra weighted sum
+    per user rather than the dense score table. Columns: user_id, rank,
+    item_id, score.
+    """
+    catalog = items.select("item_id").distinct()
+    values = _values(interactions.join(catalog, "item_id", "left_semi"), "user_id", "item_id")
+    targets = _with_ids(user_factors, interactions, "user_id")
+    neighbors = user_factors.join(values.select("id").distinct(), "id", "left_semi")
+    columns = _catalog_divisors(values, catalog, total_distance)
+    bonus = None
+    if user_groups is not None and item_groups is not None:
+        weighted = values.join(columns, "col").select("id", (F.col("value") / F.col("divisor")).alias("q"))
+        q = weighted.groupBy("id").agg(F.sum("q").alias("value")).select("id", F.lit(0).cast("long").alias("col"), "value")
+        sums = neighbor_sums(targets, neighbors, q, dim, block_rows=block_rows)
+        size = catalog.agg(F.count(F.lit(1))).scalar()
+        mean = sums.select("id", (F.col("total") / size).alias("m"))
+        bonus = (
+            targets.select("id")
+            .join(mean, "id", "left")
+            .join(user_groups.select("id", F.col("cluster").alias("group")), "id", "left")
+            .select("id", (F.lit(boost) * F.coalesce(F.col("m"), F.lit(0.0))).alias("bonus"), "group")
+        )
+        columns = columns.join(item_groups.select(F.col("id").alias("col"), F.col("cluster").alias("group")), "col", "left")
+    exclude = interactions.select(F.col("user_id").alias("id"), F.col("item_id").alias("col"))
+    ranked = neighbor_top_k(
+        targets, neighbors, values, columns, dim, k=n, exclude=exclude, target_bonus=bonus, per="target", block_rows=block_rows
+    )
+    return ranked.select(F.col("id").alias("user_id"), "rank", F.col("col").alias("item_id"), "score")
+
+
+def item_neighbor_top_unseen(
+    interactions: DataFrame,
+    item_factors: DataFrame,
+    dim: int,
+    items: DataFrame,
+    n: int = 5,
+    block_rows: int = 1024,
+) -> DataFrame:
+    """Each rater's ``n`` best unrated items of ``items`` by item-neighbor score.
+
+    Targets are the candidate items, neighbors the rated items and columns the
+    users; the ranking runs per user (per column). Columns: user_id, rank,
+    item_id, score.
+    """
+    values = _values(interactions, "item_id", "user_id")
+    neighbors = _with_ids(item_factors, interactions, "item_id")
+    targets = _with_ids(item_factors, items, "item_id")
+    counts = values.groupBy("col").agg(F.count(F.lit(1)).alias("__n"))
+    columns = counts.select("col", (F.col("__n") + F.lit(1)).cast("double").alias("divisor"))
+    exclude = interactions.select(F.col("item_id").alias("id"), F.col("user_id").alias("col"))
+    ranked = neighbor_top_k(targets, neighbors, values, columns, dim, k=n, exclude=exclude, per="column", block_rows=block_rows)
+    return ranked.select(F.col("col").alias("user_id"), "rank", F.col("id").alias("item_id"), "score")

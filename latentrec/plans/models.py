@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators import boosting, clusters, evaluation, factorize, prepare, ranking, scoring
+from latentrec.operators import clusters, evaluation, factorize, prepare, ranking, scoring
 from latentrec.operators.blocks import dot_top_k
 from latentrec.operators.lineage import materialize
 from latentrec.sources.tables import read_listens, read_movies, read_ratings
@@ -237,10 +237,10 @@ def als_neighbor_recommendations(spark: SparkSession, tables_dir: str, n: int =
     groups = clusters.cluster_factors(model.users, k=k, seed=SEED)
     item_groups = clusters.assign_clusters(model.items, groups.centers, RANK)
     items = catalog.select("item_id")
-    scores = materialize(scoring.user_neighbor_scores(inter, model.users, RANK, items=items))
-    plain = ranking.top_unseen(scores, inter, n=n).withColumn("variant", F.lit("plain"))
-    boosted_scores = boosting.cluster_boost(scores, groups.labels, item_groups, boost=0.5)
-    boosted = ranking.top_unseen(boosted_scores, inter, n=n).withColumn("variant", F.lit("boosted"))
+    plain = scoring.user_neighbor_top_unseen(inter, model.users, RANK, items, n=n).withColumn("variant", F.lit("plain"))
+    boosted = scoring.user_neighbor_top_unseen(
+        inter, model.users, RANK, items, n=n, user_groups=groups.labels, item_groups=item_groups, boost=0.5
+    ).withColumn("variant", F.lit("boosted"))
     train = evaluation.rmse(scoring.dot_scores(inter, model.users, model.items, RANK), inter).select("rmse").scalar()
     recs = plain.unionByName(boosted)
     return ranking.attach_titles(recs, catalog).select(

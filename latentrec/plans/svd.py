@@ -79,8 +79,8 @@ def distance_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -
     emb = _embedding(svd)
     dims = _dims(svd)
     total = total_pair_distance(emb, dims).select("total").scalar()
-    scores = scoring.distance_normalized_scores(cells, emb, dims, total)
-    recs = ranking.top_unseen(scores, cells, n=n)
+    items = cells.select("item_id").distinct()
+    recs = scoring.user_neighbor_top_unseen(cells, emb, dims, items, n=n, total_distance=total)
     return ranking.attach_titles(recs, read_movies(spark, tables_dir)).select(
         "user_id", "rank", "item_id", "title", "score"
     )
