@@ -59,6 +59,25 @@ def plan_blocks(spark: SparkSession, sizes: list[int], caps: list[int], shrink:
     return counts
 
 
+def feature_columns(prefix: str, dim: int, source: str = "features") -> list:
+    """``dim`` plain double columns ``<prefix>0 ..`` from an array column.
+
+    Vectors travel to the Python tasks as separate columns: Arrow moves flat
+    doubles far faster than list values, especially when most rows of a side
+    carry no vector at all.
+    """
+    return [F.col(source)[k].cast("double").alias(f"{prefix}{k}") for k in range(dim)]
+
+
+def null_features(prefix: str, dim: int) -> list:
+    return [F.lit(None).cast("double").alias(f"{prefix}{k}") for k in range(dim)]
+
+
+def matrix(pdf: pd.DataFrame, prefix: str, dim: int) -> np.ndarray:
+    """The vectors of a pandas block as an n-by-dim array."""
+    return pdf[[f"{prefix}{k}" for k in range(dim)]].to_numpy(dtype=np.float64)
+
+
 def stack(values, dim: int) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, dim))
@@ -149,7 +168,7 @@ def dot_top_k(
             F.lit(0).alias("kind"),
             F.col("id"),
             F.lit(None).cast("long").alias("other"),
-            F.col("features"),
+            *feature_columns("x", dim),
             F.col("bonus"),
             F.col("group"),
         ),
@@ -162,7 +181,7 @@ def dot_top_k(
             F.lit(1).alias("kind"),
             F.col("user_id").alias("id"),
             F.col("item_id").alias("other"),
-            F.lit(None).cast("array<double>").alias("features"),
+            *null_features("x", dim),
             F.lit(None).cast("double").alias("bonus"),
             F.lit(None).cast("int").alias("group"),
             block_of("item_id", ib).alias("ib"),
@@ -173,7 +192,7 @@ def dot_top_k(
         it.select(
             block_of("id", ib).alias("ib"),
             F.col("id").alias("i_id"),
-            F.col("features").alias("i_features"),
+            *feature_columns("i_x", dim),
             F.col("group").alias("i_group"),
         ),
         "ub",
@@ -188,7 +207,7 @@ def dot_top_k(
             return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
         uid = users_pdf["id"].to_numpy(np.int64)
         iid = rpdf["i_id"].to_numpy(np.int64)
-        s = stack(users_pdf["features"].to_numpy(), dim) @ stack(rpdf["i_features"].to_numpy(), dim).T
+        s = matrix(users_pdf, "x", dim) @ matrix(rpdf, "i_x", dim).T
         if has_group:
             ug = users_pdf["group"].to_numpy(dtype=float, na_value=np.nan)
             bonus = users_pdf["bonus"].to_numpy(dtype=float, na_value=0.0)
@@ -279,7 +298,7 @@ def neighbor_sums(
                 F.lit(0).alias("kind"),
                 "id",
                 F.lit(None).cast("long").alias("col"),
-                "features",
+                *feature_columns("x", dim),
             ),
             "nb",
             nb,
@@ -294,7 +313,7 @@ def neighbor_sums(
                 F.lit(1).alias("kind"),
                 "id",
                 "col",
-                F.lit(None).cast("array<double>").alias("features"),
+                *null_features("x", dim),
                 block_of("col", cb).alias("cb"),
             ),
             "nb",
@@ -311,7 +330,7 @@ def neighbor_sums(
                 F.col("id").alias("n_id"),
                 F.lit(None).cast("long").alias("n_col"),
                 F.lit(None).cast("double").alias("n_value"),
-                F.col("features").alias("n_features"),
+                *feature_columns("n_x", dim),
             ),
             "tb",
             tb,
@@ -326,7 +345,7 @@ def neighbor_sums(
             F.col("id").alias("n_id"),
             F.col("col").alias("n_col"),
             F.col("value").cast("double").alias("n_value"),
-            F.lit(None).cast("array<double>").alias("n_features"),
+            *null_features("n_x", dim),
             block_of("col", cb).alias("cb"),
         ),
         "tb",
@@ -355,7 +374,7 @@ def neighbor_sums(
         v = np.zeros((len(e_ids), len(cols)))
         np.add.at(v, (e_pos[ok], c_pos), vals["n_value"].to_numpy(np.float64)[ok])
         used = np.unique(e_pos[ok])
-        w = weigh(squared_distances(stack(tg["features"].to_numpy(), dim), stack(nf["n_features"].to_numpy()[used], dim)))
+        w = weigh(squared_distances(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used]))
         totals = w @ v[used]
         if final:
             totals = settle(totals)
@@ -413,9 +432,9 @@ def all_pair_distances(left: DataFrame, right: DataFrame, dim: int, block_rows:
     """
     spark = left.sparkSession
     lb, rb = plan_blocks(spark, [left.count(), right.count()], [block_rows, block_rows], [True, True])
-    l_side = replicate(left.select(block_of("id", lb).alias("lb"), "id", "features"), "rb", rb)
+    l_side = replicate(left.select(block_of("id", lb).alias("lb"), "id", *feature_columns("x", dim)), "rb", rb)
     r_side = replicate(
-        right.select(block_of("id", rb).alias("rb"), F.col("id").alias("r_id"), F.col("features").alias("r_features")),
+        right.select(block_of("id", rb).alias("rb"), F.col("id").alias("r_id"), *feature_columns("r_x", dim)),
         "lb",
         lb,
     )
@@ -425,7 +444,7 @@ def all_pair_distances(left: DataFrame, right: DataFrame, dim: int, block_rows:
             return pd.DataFrame({"left_id": [], "right_id": [], "distance": []})
         a = lpdf["id"].to_numpy(np.int64)
         b = rpdf["r_id"].to_numpy(np.int64)
-        d = np.sqrt(squared_distances(stack(lpdf["features"].to_numpy(), dim), stack(rpdf["r_features"].to_numpy(), dim)))
+        d = np.sqrt(squared_distances(matrix(lpdf, "x", dim), matrix(rpdf, "r_x", dim)))
         return pd.DataFrame({"left_id": np.repeat(a, len(b)), "right_id": np.tile(b, len(a)), "distance": d.reshape(-1)})
 
     return (
@@ -452,9 +471,9 @@ def nearest_neighbors(factors: DataFrame, dim: int, k: int = 10, block_rows: int
     spark = factors.sparkSession
     n = factors.count()
     lb, rb = plan_blocks(spark, [n, n], [block_rows, 4 * block_rows], [False, True])
-    l_side = replicate(factors.select(block_of("id", lb).alias("lb"), "id", "features"), "rb", rb)
+    l_side = replicate(factors.select(block_of("id", lb).alias("lb"), "id", *feature_columns("x", dim)), "rb", rb)
     r_side = replicate(
-        factors.select(block_of("id", rb).alias("rb"), F.col("id").alias("r_id"), F.col("features").alias("r_features")),
+        factors.select(block_of("id", rb).alias("rb"), F.col("id").alias("r_id"), *feature_columns("r_x", dim)),
         "lb",
         lb,
     )
@@ -464,7 +483,7 @@ def nearest_neighbors(factors: DataFrame, dim: int, k: int = 10, block_rows: int
             return pd.DataFrame({"item_id": [], "neighbor_id": [], "distance": []})
         a = lpdf["id"].to_numpy(np.int64)
         b = rpdf["r_id"].to_numpy(np.int64)
-        d = np.sqrt(squared_distances(stack(lpdf["features"].to_numpy(), dim), stack(rpdf["r_features"].to_numpy(), dim)))
+        d = np.sqrt(squared_distances(matrix(lpdf, "x", dim), matrix(rpdf, "r_x", dim)))
         d[a[:, None] == b[None, :]] = np.nan
         order = _top_k_rows(-d, b, k)
         picked = np.take_along_axis(d, order, axis=1)
@@ -578,7 +597,7 @@ def neighbor_top_k(
             F.lit(0).alias("kind"),
             "id",
             F.lit(None).cast("long").alias("col"),
-            "features",
+            *feature_columns("x", dim),
             F.col("bonus").cast("double").alias("bonus"),
             F.col("group").cast("int").alias("group"),
         ),
@@ -592,13 +611,12 @@ def neighbor_top_k(
                 F.lit(1).alias("kind"),
                 "id",
                 "col",
-                F.lit(None).cast("array<double>").alias("features"),
+                *null_features("x", dim),
                 F.lit(None).cast("double").alias("bonus"),
                 F.lit(None).cast("int").alias("group"),
                 block_of("col", cb).alias("cb"),
             )
         )
-    empty_f = F.lit(None).cast("array<double>")
     factor_rows = replicate(
         replicate(
             neighbors.select(
@@ -606,7 +624,7 @@ def neighbor_top_k(
                 F.col("id").alias("n_id"),
                 F.lit(None).cast("long").alias("n_col"),
                 F.lit(None).cast("double").alias("n_value"),
-                F.col("features").alias("n_features"),
+                *feature_columns("n_x", dim),
                 F.lit(None).cast("int").alias("n_group"),
             ),
             "tb",
@@ -621,7 +639,7 @@ def neighbor_top_k(
             F.col("id").alias("n_id"),
             F.col("col").alias("n_col"),
             F.col("value").cast("double").alias("n_value"),
-            empty_f.alias("n_features"),
+            *null_features("n_x", dim),
             F.lit(None).cast("int").alias("n_group"),
             block_of("col", cb).alias("cb"),
         ),
@@ -634,7 +652,7 @@ def neighbor_top_k(
             F.lit(None).cast("long").alias("n_id"),
             F.col("col").alias("n_col"),
             F.col("divisor").cast("double").alias("n_value"),
-            empty_f.alias("n_features"),
+            *null_features("n_x", dim),
             (F.col("group") if "group" in columns.columns else F.lit(None)).cast("int").alias("n_group"),
             block_of("col", cb).alias("cb"),
         ),
@@ -667,8 +685,8 @@ def neighbor_top_k(
                 used, e_local = np.unique(e_pos[ok], return_inverse=True)
                 v = np.zeros((len(used), len(cols)))
                 np.add.at(v, (e_local, c_pos[ok]), vals["n_value"].to_numpy(np.float64)[ok])
-                x_e = stack(nf["n_features"].to_numpy()[used], dim)
-                totals = weigh(squared_distances(stack(tg["features"].to_numpy(), dim), x_e)) @ v
+                x_e = matrix(nf, "n_x", dim)[used]
+                totals = weigh(squared_distances(matrix(tg, "x", dim), x_e)) @ v
         with np.errstate(divide="ignore", invalid="ignore"):
             score = settle(totals) / divisor[None, :]
         tgroup = tg["group"].to_numpy(dtype=float, na_value=np.nan)
