@@ -78,6 +78,38 @@ def matrix(pdf: pd.DataFrame, prefix: str, dim: int) -> np.ndarray:
     return pdf[[f"{prefix}{k}" for k in range(dim)]].to_numpy(dtype=np.float64)
 
 
+NEIGHBOR_CHUNK = 2048
+MAX_NEIGHBORS_PER_BLOCK = 16384
+MAX_VALUES_PER_BLOCK = 4_000_000
+
+
+def weighted_totals(x_t: np.ndarray, x_e: np.ndarray, v: np.ndarray, weigh) -> np.ndarray:
+    """``weigh(d(x_t, x_e)) @ v``, taking neighbors a chunk at a time so the
+    weight matrix never exceeds targets x NEIGHBOR_CHUNK."""
+    out = np.zeros((x_t.shape[0], v.shape[1]))
+    for start in range(0, x_e.shape[0], NEIGHBOR_CHUNK):
+        stop = start + NEIGHBOR_CHUNK
+        out += weigh(squared_distances(x_t, x_e[start:stop])) @ v[start:stop]
+    return out
+
+
+def neighbor_blocks(
+    values: DataFrame,
+    n_neighbors: int,
+    col_blocks: int,
+    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
+    max_values: int = MAX_VALUES_PER_BLOCK,
+) -> int:
+    """Neighbor blocks needed so that no (neighbor block, column block) holds
+    more than ``max_values`` values or ``max_neighbors`` neighbors.
+
+    The fullest column block decides: a column holding a third of all values
+    is spread over several neighbor blocks instead of landing in one task.
+    """
+    per_block = values.groupBy(block_of("col", col_blocks).alias("cb")).count().agg(F.max("count")).first()[0] or 0
+    return max(1, math.ceil(n_neighbors / max_neighbors), math.ceil(per_block / max_values))
+
+
 def stack(values, dim: int) -> np.ndarray:
     if len(values) == 0:
         return np.zeros((0, dim))
@@ -264,6 +296,8 @@ def neighbor_sums(
     pairs: DataFrame | None = None,
     columns: DataFrame | None = None,
     block_rows: int = DEFAULT_BLOCK,
+    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
+    max_values: int = MAX_VALUES_PER_BLOCK,
 ) -> DataFrame:
     """``total(t, c) = sum over neighbors e of w(d(t, e)) * value(e, c)``.
 
@@ -287,9 +321,8 @@ def neighbor_sums(
     weigh = WEIGHTS[weight]
     n_t, n_e = targets.count(), neighbors.count()
     n_c = values.select("col").distinct().count()
-    tb, nb, cb = plan_blocks(
-        spark, [n_t, n_e, n_c], [block_rows, 2 * block_rows, 2 * block_rows], [True, False, True]
-    )
+    tb, _, cb = plan_blocks(spark, [n_t, 1, n_c], [block_rows, 1, 2 * block_rows], [True, False, True])
+    nb = neighbor_blocks(values, n_e, cb, max_neighbors, max_values)
 
     left = replicate(
         replicate(
@@ -374,8 +407,7 @@ def neighbor_sums(
         v = np.zeros((len(e_ids), len(cols)))
         np.add.at(v, (e_pos[ok], c_pos), vals["n_value"].to_numpy(np.float64)[ok])
         used = np.unique(e_pos[ok])
-        w = weigh(squared_distances(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used]))
-        totals = w @ v[used]
+        totals = weighted_totals(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used], v[used], weigh)
         if final:
             totals = settle(totals)
         if want_pairs:
@@ -560,6 +592,8 @@ def neighbor_top_k(
     per: str = "target",
     weight: str = "inverse_distance",
     block_rows: int = DEFAULT_BLOCK,
+    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
+    max_values: int = MAX_VALUES_PER_BLOCK,
 ) -> DataFrame:
     """Top ``k`` of ``score(t, c) = total(t, c) / divisor(c) + bonus`` per
     target (``per='target'``) or per column (``per='column'``).
@@ -581,11 +615,12 @@ def neighbor_top_k(
     weigh = WEIGHTS[weight]
     n_t, n_e = targets.count(), neighbors.count()
     n_c = columns.count()
-    tb, nb, cb = plan_blocks(
-        spark, [n_t, n_e, n_c], [block_rows, 2 * block_rows, 2 * block_rows], [True, False, True]
-    )
+    tb, _, cb = plan_blocks(spark, [n_t, 1, n_c], [block_rows, 1, 2 * block_rows], [True, False, True])
+    nb = neighbor_blocks(values, n_e, cb, max_neighbors, max_values)
     if nb > 1:
-        return _neighbor_top_k_by_window(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows)
+        return _neighbor_top_k_by_window(
+            targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows, max_neighbors, max_values
+        )
 
     if target_bonus is not None:
         tgt = targets.join(target_bonus.select("id", "bonus", "group"), "id", "left")
@@ -685,8 +720,7 @@ def neighbor_top_k(
                 used, e_local = np.unique(e_pos[ok], return_inverse=True)
                 v = np.zeros((len(used), len(cols)))
                 np.add.at(v, (e_local, c_pos[ok]), vals["n_value"].to_numpy(np.float64)[ok])
-                x_e = matrix(nf, "n_x", dim)[used]
-                totals = weigh(squared_distances(matrix(tg, "x", dim), x_e)) @ v
+                totals = weighted_totals(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used], v, weigh)
         with np.errstate(divide="ignore", invalid="ignore"):
             score = settle(totals) / divisor[None, :]
         tgroup = tg["group"].to_numpy(dtype=float, na_value=np.nan)
@@ -723,9 +757,19 @@ def neighbor_top_k(
     return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))
 
 
-def _neighbor_top_k_by_window(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows):
+def _neighbor_top_k_by_window(
+    targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows, max_neighbors, max_values
+):
     sums = neighbor_sums(
-        targets, neighbors, values, dim, weight=weight, columns=columns.select("col"), block_rows=block_rows
+        targets,
+        neighbors,
+        values,
+        dim,
+        weight=weight,
+        columns=columns.select("col"),
+        block_rows=block_rows,
+        max_neighbors=max_neighbors,
+        max_values=max_values,
     )
     cols = columns.select("col", "divisor", (F.col("group") if "group" in columns.columns else F.lit(None).cast("int")).alias("__cg"))
     scored = sums.join(cols, "col").withColumn("score", F.col("total") / F.col("divisor"))

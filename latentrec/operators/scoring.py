@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators.blocks import neighbor_sums, neighbor_top_k
+from latentrec.operators.blocks import MAX_NEIGHBORS_PER_BLOCK, neighbor_sums, neighbor_top_k
 
 
 def dot_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, dim: int) -> DataFrame:
@@ -202,6 +202,7 @@ def user_neighbor_top_unseen(
     item_groups: DataFrame | None = None,
     boost: float = 0.5,
     block_rows: int = 1024,
+    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
 ) -> DataFrame:
     """Each rater's ``n`` best unrated items of ``items`` by user-neighbor score.
 
@@ -222,7 +223,7 @@ def user_neighbor_top_unseen(
     if user_groups is not None and item_groups is not None:
         weighted = values.join(columns, "col").select("id", (F.col("value") / F.col("divisor")).alias("q"))
         q = weighted.groupBy("id").agg(F.sum("q").alias("value")).select("id", F.lit(0).cast("long").alias("col"), "value")
-        sums = neighbor_sums(targets, neighbors, q, dim, block_rows=block_rows)
+        sums = neighbor_sums(targets, neighbors, q, dim, block_rows=block_rows, max_neighbors=max_neighbors)
         size = catalog.agg(F.count(F.lit(1))).scalar()
         mean = sums.select("id", (F.col("total") / size).alias("m"))
         bonus = (
@@ -234,7 +235,17 @@ def user_neighbor_top_unseen(
         columns = columns.join(item_groups.select(F.col("id").alias("col"), F.col("cluster").alias("group")), "col", "left")
     exclude = interactions.select(F.col("user_id").alias("id"), F.col("item_id").alias("col"))
     ranked = neighbor_top_k(
-        targets, neighbors, values, columns, dim, k=n, exclude=exclude, target_bonus=bonus, per="target", block_rows=block_rows
+        targets,
+        neighbors,
+        values,
+        columns,
+        dim,
+        k=n,
+        exclude=exclude,
+        target_bonus=bonus,
+        per="target",
+        block_rows=block_rows,
+        max_neighbors=max_neighbors,
     )
     return ranked.select(F.col("id").alias("user_id"), "rank", F.col("col").alias("item_id"), "score")
 

@@ -24,8 +24,8 @@ def _brute_user_neighbor(ratings, x, items, n, exclude_seen=True):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [1024, 3])
-def test_user_neighbor_top_k_one_and_many_blocks(spark, block_rows):
+@pytest.mark.parametrize("max_neighbors", [16384, 4])
+def test_user_neighbor_top_k_one_and_many_blocks(spark, max_neighbors):
     rng = np.random.default_rng(11)
     users = list(range(1, 13))
     items = list(range(100, 120))
@@ -34,7 +34,7 @@ def test_user_neighbor_top_k_one_and_many_blocks(spark, block_rows):
     inter = spark.createDataFrame(ratings, "user_id long, item_id long, rating double")
     factors = spark.createDataFrame([(u, [float(v) for v in x[u]]) for u in users], "id long, features array<double>")
     catalog = spark.createDataFrame([(i,) for i in items], "item_id long")
-    got = scoring.user_neighbor_top_unseen(inter, factors, 3, catalog, n=4, block_rows=block_rows).collect()
+    got = scoring.user_neighbor_top_unseen(inter, factors, 3, catalog, n=4, max_neighbors=max_neighbors).collect()
     by_user = {}
     for r in sorted(got, key=lambda r: (r.user_id, r.rank)):
         by_user.setdefault(r.user_id, []).append(r.item_id)
@@ -42,14 +42,14 @@ def test_user_neighbor_top_k_one_and_many_blocks(spark, block_rows):
     assert by_user == {u: v for u, v in want.items() if v}
 
 
-@pytest.mark.parametrize("block_rows", [1024, 2])
-def test_neighbor_sums_match_dense_product(spark, block_rows):
+@pytest.mark.parametrize("max_neighbors", [16384, 2])
+def test_neighbor_sums_match_dense_product(spark, max_neighbors):
     rng = np.random.default_rng(5)
     x = rng.random((9, 4))
     vals = [(e, c, float(rng.normal())) for e in range(9) for c in range(6) if rng.random() < 0.5]
     f = spark.createDataFrame([(e, [float(v) for v in x[e]]) for e in range(9)], "id long, features array<double>")
     v = spark.createDataFrame(vals, "id long, col long, value double")
-    got = {(r.id, r.col): r.total for r in blocks.neighbor_sums(f, f, v, 4, block_rows=block_rows).collect()}
+    got = {(r.id, r.col): r.total for r in blocks.neighbor_sums(f, f, v, 4, max_neighbors=max_neighbors).collect()}
     dense = np.zeros((9, 6))
     for e, c, val in vals:
         dense[e, c] += val
