@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
 from latentrec.operators.blocks import MAX_NEIGHBORS_PER_BLOCK, neighbor_sums, neighbor_top_k
+from latentrec.operators.lineage import materialize
 
 
 def dot_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, dim: int) -> DataFrame:
@@ -214,6 +215,7 @@ def user_neighbor_top_unseen(
     per user rather than the dense score table. Columns: user_id, rank,
     item_id, score.
     """
+    interactions = materialize(interactions.select("user_id", "item_id", "rating"))
     catalog = items.select("item_id").distinct()
     values = _values(interactions.join(catalog, "item_id", "left_semi"), "user_id", "item_id")
     targets = _with_ids(user_factors, interactions, "user_id")
@@ -264,6 +266,7 @@ def item_neighbor_top_unseen(
     users; the ranking runs per user (per column). Columns: user_id, rank,
     item_id, score.
     """
+    interactions = materialize(interactions.select("user_id", "item_id", "rating"))
     values = _values(interactions, "item_id", "user_id")
     neighbors = _with_ids(item_factors, interactions, "item_id")
     targets = _with_ids(item_factors, items, "item_id")
