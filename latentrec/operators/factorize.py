@@ -186,21 +186,51 @@ def _fix_signs(v: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
     return v
 
 
-def truncated_svd(cells: DataFrame, k: int = 11, r_cond: float = 1e-9, with_vectors: bool = True) -> TruncatedSVD:
+GRAMIAN_MAX_COLUMNS = 1024
+
+
+def _svd_from_gramian(matrix, k: int, r_cond: float) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and right vectors from the eigenvectors of ``A^T A``.
+
+    The Gramian is summed over the rows on the cluster (sparse rows add only
+    their own entries) and is columns x columns on the driver, so this is used
+    only for narrow matrices, where one eigendecomposition replaces hundreds
+    of Lanczos passes.
+    """
+    gram = matrix.computeGramianMatrix().toArray()
+    w, vecs = np.linalg.eigh(gram)
+    order = np.argsort(w)[::-1][:k]
+    s = np.sqrt(np.maximum(w[order], 0.0))
+    if len(s) and s[0] > 0:
+        keep = s > r_cond * s[0]
+    else:
+        keep = np.zeros(len(s), dtype=bool)
+    return s[keep], vecs[:, order][:, keep]
+
+
+def truncated_svd(
+    cells: DataFrame,
+    k: int = 11,
+    r_cond: float = 1e-9,
+    with_vectors: bool = True,
+    gramian_max_columns: int = GRAMIAN_MAX_COLUMNS,
+) -> TruncatedSVD:
     """The ``k`` largest singular triplets of the users-by-items matrix of
     ``cells`` (user_id, item_id, rating); absent cells are 0, nothing is centered.
 
     Singular values below ``r_cond`` times the largest are dropped, so a
     matrix of lower rank gives fewer components. Signs follow a fixed
     convention: in each component the item entry of largest magnitude is
-    positive.
+    positive. Up to ``gramian_max_columns`` items the Gramian is
+    eigendecomposed on the driver; wider matrices use MLlib's distributed
+    Lanczos (ARPACK) iteration.
     """
     from pyspark.mllib.linalg import Vectors, VectorUDT
     from pyspark.mllib.linalg.distributed import RowMatrix
     from pyspark.sql.types import StructField, StructType
 
     spark = cells.sparkSession
-    items = materialize(dense_ids(cells, "item_id", "col"))
+    items = dense_ids(cells, "item_id", "col")
     n_items = items.count()
     rows = (
         cells.join(items, "item_id")
@@ -217,15 +247,19 @@ def truncated_svd(cells: DataFrame, k: int = 11, r_cond: float = 1e-9, with_vect
     matrix_rows = materialize(matrix_rows).persist()
     n_rows = matrix_rows.count()
     k_eff = min(k, n_items, max(1, n_rows))
-    svd = RowMatrix(matrix_rows).computeSVD(k_eff, computeU=False, rCond=r_cond)
+    if n_items <= gramian_max_columns:
+        s, v = _svd_from_gramian(RowMatrix(matrix_rows), k_eff, r_cond)
+    else:
+        svd = RowMatrix(matrix_rows).computeSVD(k_eff, computeU=False, rCond=r_cond)
+        s = np.asarray(svd.s.toArray(), dtype=np.float64)
+        v = svd.V.toArray()
     matrix_rows.unpersist()
-    s = np.asarray(svd.s.toArray(), dtype=np.float64)
     keep = s > 0
     s = s[keep]
     if not with_vectors or len(s) == 0:
         empty = spark.createDataFrame([], "id long, features array<double>")
         return TruncatedSVD([float(x) for x in s], empty, empty)
-    v = svd.V.toArray()[:, keep]
+    v = v[:, keep]
     # The items-by-k basis is on the driver already; attach natural ids.
     idx = items.orderBy("col").select("item_id").toPandas()["item_id"].to_numpy(np.int64)
     v = _fix_signs(v, idx)

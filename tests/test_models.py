@@ -89,9 +89,10 @@ def test_kmeans_converges(spark):
         assert d[lab] <= d.min() + 1e-12
 
 
-def test_svd_matches_numpy(spark, sf001):
+@pytest.mark.parametrize("gramian_max_columns", [1024, 0])
+def test_svd_matches_numpy(spark, sf001, gramian_max_columns):
     cells = prepare.rating_cells(read_ratings(spark, sf001))
-    fit = factorize.truncated_svd(cells, k=11)
+    fit = factorize.truncated_svd(cells, k=11, gramian_max_columns=gramian_max_columns)
     pdf = cells.toPandas()
     users = {u: k for k, u in enumerate(sorted(pdf.user_id.unique()))}
     items = {i: k for k, i in enumerate(sorted(pdf.item_id.unique()))}
