@@ -62,30 +62,3 @@ def cluster_boosted_dot_top_unseen(
     grouped_items = items.join(il, "id").select("id", "features", F.col("cluster").alias("group"))
     return dot_top_k(users, grouped_items, dim, k=n, exclude=interactions.select("user_id", "item_id"), user_bonus=bonus)
 
-
-def recommend_for_users(
-    model,
-    users,
-    catalog: DataFrame | None = None,
-    n: int = 5,
-    exclude: DataFrame | None = None,
-) -> DataFrame:
-    """Model top ``n`` for chosen users, in rank order, with titles when a catalog is given.
-
-    ``users`` may be one id, a list of ids or a DataFrame with ``user_id``.
-    Unknown users give no rows. ``model`` holds ``users``, ``items`` and
-    ``rank`` factor tables, as :class:`latentrec.operators.factorize.FactorModel`.
-    Seen items stay unless ``exclude`` ``(user_id, item_id)`` is given.
-    """
-    spark = model.users.sparkSession
-    if isinstance(users, DataFrame):
-        chosen = users.select(F.col("user_id").alias("id")).distinct()
-    else:
-        ids = [users] if isinstance(users, int) else list(users)
-        chosen = spark.createDataFrame([(int(i),) for i in ids], "id long")
-    factors = model.users.join(chosen, "id", "left_semi")
-    recs = dot_top_k(factors, model.items, model.rank, k=n, exclude=exclude)
-    if catalog is not None:
-        recs = recs.join(catalog.select("item_id", "title"), "item_id", "left")
-        return recs.select("user_id", "rank", "item_id", "title", "score")
-    return recs

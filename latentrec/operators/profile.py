@@ -41,9 +41,19 @@ def exact_median(values: DataFrame, col: str) -> DataFrame:
     return values.agg(F.percentile(F.col(col).cast("double"), F.lit(0.5)).alias("median"))
 
 
-def median_activity(interactions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """users, median_items, catalog_items and share = median_items / catalog_items."""
+def median_activity(interactions: DataFrame, catalog: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """users, median_items, catalog_items and share = median_items / catalog_items.
+
+    With ``users`` ``(user_id)``, every listed user counts, those without
+    interactions with 0 items; otherwise only users with interactions count.
+    """
     per_user = interactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    if users is not None:
+        per_user = (
+            users.select("user_id").distinct()
+            .join(per_user, "user_id", "left")
+            .select("user_id", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
+        )
     med = per_user.agg(
         F.count(F.lit(1)).alias("users"),
         F.percentile(F.col("n").cast("double"), F.lit(0.5)).alias("median_items"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators import clusters, evaluation, factorize, prepare, ranking, scoring
+from latentrec.operators import clusters, evaluation, factorize, prepare, ranking, recommend, scoring
 from latentrec.operators.blocks import dot_top_k
 from latentrec.operators.lineage import materialize
 from latentrec.sources.tables import read_listens, read_movies, read_ratings
@@ -63,7 +63,7 @@ def music_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     """
     counts, dictionary = _listen_counts(spark, tables_dir)
     model = factorize.fit_als_implicit(counts, "plays", rank=RANK, seed=SEED, **IMPLICIT)
-    recs = dot_top_k(model.users, model.items, RANK, k=n)
+    recs = recommend.recommend_all(model, n=n)
     return recs.join(dictionary, "item_id").select(
         "user_id", "rank", F.col("item_id").cast("int").alias("item_id"), "label", "score"
     )

@@ -76,6 +76,15 @@ def parse_ratings(text: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated ratings with a header as typed columns.
+
+    Columns bind by position; a field that is not a number becomes null.
+    """
+    parsed = parse_ratings(read_ratings_csv_text(spark, path))
+    return parsed.select("user_id", "item_id", "rating", "timestamp")
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated catalog ``item_id, title, genres`` with a header.
 

@@ -2,7 +2,7 @@
 
 import os
 
-from latentrec.operators import boosting, factorize
+from latentrec.operators import factorize, recommend
 from latentrec.plans import ingest
 from latentrec.sources import text
 
@@ -70,6 +70,23 @@ def test_recommend_for_chosen_users(spark):
     rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 8) for i in range(1, 9) if (u + i) % 3]
     inter = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
     model = factorize.fit_als_explicit(inter, rank=3)
-    recs = boosting.recommend_for_users(model, [2, 99], n=3).collect()
+    recs = recommend.recommend_for_users(model, [2, 99], n=3).collect()
     assert {r.user_id for r in recs} == {2}
     assert [r.rank for r in sorted(recs, key=lambda r: r.rank)] == [1, 2, 3]
+
+
+def test_typed_ratings_csv(spark, scratch_dir):
+    # Invented rating lines; the header names do not matter, positions do.
+    path = _write(os.path.join(scratch_dir, "r.csv"), "u,i,r,t\n1,2,4.5,100\n3,x,1,\n")
+    rows = sorted(tuple(r) for r in text.read_ratings_csv(spark, path).collect())
+    assert rows == [(1, 2, 4.5, 100), (3, None, 1.0, None)]
+
+
+def test_median_counts_listed_users_without_ratings(spark):
+    from latentrec.operators import profile
+
+    inter = spark.createDataFrame([(1, 1, 5.0), (1, 2, 4.0), (2, 1, 3.0)], "user_id long, item_id long, rating double")
+    catalog = spark.createDataFrame([(i, "t") for i in range(1, 5)], "item_id long, title string")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    row = profile.median_activity(inter, catalog, users=users).first()
+    assert row["users"] == 3 and row["median_items"] == 1.0 and row["share"] == 0.25
