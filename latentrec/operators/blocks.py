@@ -30,9 +30,13 @@ DEFAULT_BLOCK = 1024
 
 
 def block_of(col, n_blocks: int):
-    """Block number 0..n_blocks-1 of an id, by a 64-bit hash."""
+    """Block number 0..n_blocks-1 of an integer id, by a 64-bit hash.
+
+    The id is widened to bigint first, so an int column and a bigint column
+    holding the same ids agree on their blocks.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(c), F.lit(n_blocks)).cast("int")
+    return F.pmod(F.xxhash64(c.cast("long")), F.lit(n_blocks)).cast("int")
 
 
 def replicate(df: DataFrame, col: str, n: int) -> DataFrame:

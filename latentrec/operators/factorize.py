@@ -47,29 +47,54 @@ def dense_ids(df: DataFrame, col: str, index_col: str) -> DataFrame:
 
 @dataclass
 class EncodedInteractions:
-    """Interactions with 32-bit dense ids.
+    """Interactions with 32-bit ids for ALS.
 
     ``data`` has ``u``, ``i``, ``r`` (float) plus any carried columns;
     ``users`` maps ``user_id -> u`` and ``items`` maps ``item_id -> i``.
+    A side whose ids already fit in 0..2^31-1 keeps them (``users`` or
+    ``items`` is then None); otherwise it gets dense ids in natural-id order.
     """
 
     data: DataFrame
-    users: DataFrame
-    items: DataFrame
+    users: DataFrame | None
+    items: DataFrame | None
+
+
+INT_MAX = 2**31 - 1
 
 
 def encode_interactions(interactions: DataFrame, rating_col: str = "rating", carry: tuple = ()) -> EncodedInteractions:
-    """Give users and items dense ids in natural-id order and checkpoint the result."""
-    users = dense_ids(interactions, "user_id", "u")
-    items = dense_ids(interactions, "item_id", "i")
-    data = (
-        interactions.join(users, "user_id")
-        .join(items, "item_id")
-        .select("u", "i", F.col(rating_col).cast("float").alias("r"), *carry)
-    )
+    """32-bit ids for users and items, checkpointed for reuse across fits."""
+    bounds = interactions.agg(
+        F.min("user_id").alias("u0"), F.max("user_id").alias("u1"), F.min("item_id").alias("i0"), F.max("item_id").alias("i1")
+    ).first()
+
+    def fits(lo, hi) -> bool:
+        return lo is not None and lo >= 0 and hi <= INT_MAX
+
+    data = interactions
+    users = items = None
+    if fits(bounds["u0"], bounds["u1"]):
+        data = data.withColumn("u", F.col("user_id").cast("int"))
+    else:
+        users = dense_ids(interactions, "user_id", "u")
+        data = data.join(users, "user_id")
+    if fits(bounds["i0"], bounds["i1"]):
+        data = data.withColumn("i", F.col("item_id").cast("int"))
+    else:
+        items = dense_ids(interactions, "item_id", "i")
+        data = data.join(items, "item_id")
+    data = data.select("u", "i", F.col(rating_col).cast("float").alias("r"), *carry)
     return EncodedInteractions(materialize(data), users, items)
 
 
+def decode_factors(factors: DataFrame, mapping: DataFrame | None, key: str, code: str) -> DataFrame:
+    """Factor rows keyed by natural id from rows keyed by the 32-bit code."""
+    if mapping is None:
+        return factors.select(F.col("id").cast("long").alias("id"), "features")
+    return factors.join(mapping, factors["id"] == mapping[code]).select(F.col(key).alias("id"), "features")
+
+
 def als_factors(
     data: DataFrame,
     rank: int = 10,
@@ -127,8 +152,8 @@ def fit_als(
     """
     enc = encode_interactions(interactions, rating_col)
     uf, itf = als_factors(enc.data, rank, max_iter, reg, implicit, alpha, seed, num_blocks)
-    users = uf.join(enc.users, uf["id"] == enc.users["u"]).select(F.col("user_id").alias("id"), "features")
-    items = itf.join(enc.items, itf["id"] == enc.items["i"]).select(F.col("item_id").alias("id"), "features")
+    users = decode_factors(uf, enc.users, "user_id", "u")
+    items = decode_factors(itf, enc.items, "item_id", "i")
     return FactorModel(materialize(users), materialize(items), rank)
 
 

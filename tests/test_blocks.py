@@ -59,3 +59,11 @@ def test_neighbor_sums_match_dense_product(spark, max_neighbors):
     for t in range(9):
         for c in cols:
             assert got[(t, c)] == pytest.approx(want[t, c], rel=1e-10)
+
+
+def test_exclusions_apply_across_int_and_bigint_ids(spark):
+    users = spark.createDataFrame([(1, [0.0, 1.0])], "id long, features array<double>")
+    items = spark.createDataFrame([(i, [1.0, float(i) / 100]) for i in range(50)], "id long, features array<double>")
+    seen = spark.createDataFrame([(1, i) for i in range(45, 50)], "user_id long, item_id int")
+    recs = blocks.dot_top_k(users, items, 2, k=5, exclude=seen).collect()
+    assert {r.item_id for r in recs} == {40, 41, 42, 43, 44}
