@@ -733,34 +733,47 @@ def neighbor_top_k(
             bonus = tg["bonus"].to_numpy(dtype=float, na_value=0.0)
             score = score + np.where(tgroup[:, None] == cgroup[None, :], bonus[:, None], 0.0)
         score = settle(score)
+        # 0 = scored, 1 = no score (a zero divisor: null, ranked last), 2 = excluded.
+        state = np.where(np.isfinite(score), 0, 1)
         ex = lpdf[lpdf["kind"] == 1]
         if not ex.empty:
             r = pd.Index(t_ids).get_indexer(ex["id"].to_numpy(np.int64))
             c = pd.Index(cols).get_indexer(ex["col"].to_numpy(np.int64))
             sel = (r >= 0) & (c >= 0)
-            score[r[sel], c[sel]] = np.nan
+            state[r[sel], c[sel]] = 2
         if by_target:
-            order = _top_k_rows(score, cols, k)
-            picked = np.take_along_axis(score, order, axis=1)
-            keep = np.isfinite(picked)
+            order = _ranked(score, state, cols, k)
             rows = np.repeat(np.arange(len(t_ids)), order.shape[1]).reshape(order.shape)
+            keep = np.take_along_axis(state, order, axis=1) < 2
+            picked = np.take_along_axis(score, order, axis=1)
             return pd.DataFrame({"id": t_ids[rows[keep]], "col": cols[order[keep]], "score": picked[keep]})
-        order = _top_k_rows(score.T, t_ids, k)
-        picked = np.take_along_axis(score.T, order, axis=1)
-        keep = np.isfinite(picked)
+        order = _ranked(score.T, state.T, t_ids, k)
         rows = np.repeat(np.arange(len(cols)), order.shape[1]).reshape(order.shape)
+        keep = np.take_along_axis(state.T, order, axis=1) < 2
+        picked = np.take_along_axis(score.T, order, axis=1)
         return pd.DataFrame({"id": t_ids[order[keep]], "col": cols[rows[keep]], "score": picked[keep]})
 
     partial = (
         left.groupBy("tb", "cb")
         .cogroup(right.groupBy("tb", "cb"))
         .applyInPandas(task, _NTOPK_SCHEMA)
+        .withColumn("score", F.when(~F.isnan("score"), F.col("score")))
     )
     group, tie = ("id", "col") if by_target else ("col", "id")
-    ranked = top_k_per_group(partial, [group], [F.col("score").desc(), F.col(tie).asc()], k)
+    ranked = top_k_per_group(partial, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
     return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))
 
 
+def _ranked(score: np.ndarray, state: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the first k positions by state (scored, unscored, excluded),
+    then score descending, then id ascending."""
+    if score.shape[1] == 0:
+        return np.zeros((score.shape[0], 0), dtype=np.int64)
+    neg = np.where(state == 0, -score, 0.0)
+    id_keys = np.broadcast_to(ids, score.shape)
+    return np.lexsort((id_keys, neg, state), axis=-1)[:, :k]
+
+
 def _neighbor_top_k_by_window(
     targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows, max_neighbors, max_values
 ):
@@ -776,7 +789,7 @@ def _neighbor_top_k_by_window(
         max_values=max_values,
     )
     cols = columns.select("col", "divisor", (F.col("group") if "group" in columns.columns else F.lit(None).cast("int")).alias("__cg"))
-    scored = sums.join(cols, "col").withColumn("score", F.col("total") / F.col("divisor"))
+    scored = sums.join(cols, "col").withColumn("score", F.try_divide(F.col("total"), F.col("divisor")))
     if target_bonus is not None:
         tb_ = target_bonus.select("id", F.col("bonus").alias("__b"), F.col("group").alias("__tg"))
         scored = scored.join(tb_, "id", "left").withColumn(
@@ -785,5 +798,5 @@ def _neighbor_top_k_by_window(
     if exclude is not None:
         scored = scored.join(exclude.select("id", "col"), ["id", "col"], "left_anti")
     group, tie = ("id", "col") if per == "target" else ("col", "id")
-    ranked = top_k_per_group(scored, [group], [F.col("score").desc(), F.col(tie).asc()], k)
+    ranked = top_k_per_group(scored, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
     return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))

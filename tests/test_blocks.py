@@ -67,3 +67,13 @@ def test_exclusions_apply_across_int_and_bigint_ids(spark):
     seen = spark.createDataFrame([(1, i) for i in range(45, 50)], "user_id long, item_id int")
     recs = blocks.dot_top_k(users, items, 2, k=5, exclude=seen).collect()
     assert {r.item_id for r in recs} == {40, 41, 42, 43, 44}
+
+
+def test_zero_total_distance_gives_null_scores_in_id_order(spark):
+    inter = spark.createDataFrame([(7, 1, 4.0)], "user_id long, item_id long, rating double")
+    users = spark.createDataFrame([(7, [0.5, 0.5])], "id long, features array<double>")
+    items = spark.createDataFrame([(i,) for i in (4, 1, 3, 2)], "item_id long")
+    total = blocks.total_pair_distance(users, 2).select("total").scalar()
+    recs = scoring.user_neighbor_top_unseen(inter, users, 2, items, n=5, total_distance=total).orderBy("rank").collect()
+    assert [r.item_id for r in recs] == [2, 3, 4]
+    assert all(r.score is None for r in recs)
