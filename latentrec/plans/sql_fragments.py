@@ -1,4 +1,4 @@
-"""Shared DuckDB fragments for the reference statements of the jobs."""
+"""Shared DuckDB fragments for the statements that state what the jobs return."""
 
 # Current interactions: the latest event per pair (null timestamp earliest,
 # ties to the higher rating), withdrawn pairs (rating 0) removed.
