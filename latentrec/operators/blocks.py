@@ -725,33 +725,20 @@ def neighbor_top_k(
                 v = np.zeros((len(used), len(cols)))
                 np.add.at(v, (e_local, c_pos[ok]), vals["n_value"].to_numpy(np.float64)[ok])
                 totals = weighted_totals(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used], v, weigh)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = settle(totals) / divisor[None, :]
-        tgroup = tg["group"].to_numpy(dtype=float, na_value=np.nan)
-        if not np.all(np.isnan(tgroup)):
-            cgroup = cols_pdf["n_group"].to_numpy(dtype=float, na_value=np.nan)
-            bonus = tg["bonus"].to_numpy(dtype=float, na_value=0.0)
-            score = score + np.where(tgroup[:, None] == cgroup[None, :], bonus[:, None], 0.0)
-        score = settle(score)
-        # 0 = scored, 1 = no score (a zero divisor: null, ranked last), 2 = excluded.
-        state = np.where(np.isfinite(score), 0, 1)
         ex = lpdf[lpdf["kind"] == 1]
-        if not ex.empty:
-            r = pd.Index(t_ids).get_indexer(ex["id"].to_numpy(np.int64))
-            c = pd.Index(cols).get_indexer(ex["col"].to_numpy(np.int64))
-            sel = (r >= 0) & (c >= 0)
-            state[r[sel], c[sel]] = 2
-        if by_target:
-            order = _ranked(score, state, cols, k)
-            rows = np.repeat(np.arange(len(t_ids)), order.shape[1]).reshape(order.shape)
-            keep = np.take_along_axis(state, order, axis=1) < 2
-            picked = np.take_along_axis(score, order, axis=1)
-            return pd.DataFrame({"id": t_ids[rows[keep]], "col": cols[order[keep]], "score": picked[keep]})
-        order = _ranked(score.T, state.T, t_ids, k)
-        rows = np.repeat(np.arange(len(cols)), order.shape[1]).reshape(order.shape)
-        keep = np.take_along_axis(state.T, order, axis=1) < 2
-        picked = np.take_along_axis(score.T, order, axis=1)
-        return pd.DataFrame({"id": t_ids[order[keep]], "col": cols[rows[keep]], "score": picked[keep]})
+        return _finish_block(
+            t_ids,
+            cols,
+            totals,
+            divisor,
+            tg["group"].to_numpy(dtype=float, na_value=np.nan),
+            tg["bonus"].to_numpy(dtype=float, na_value=0.0),
+            cols_pdf["n_group"].to_numpy(dtype=float, na_value=np.nan),
+            ex["id"].to_numpy(np.int64),
+            ex["col"].to_numpy(np.int64),
+            k,
+            by_target,
+        )
 
     partial = (
         left.groupBy("tb", "cb")
@@ -764,6 +751,34 @@ def neighbor_top_k(
     return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))
 
 
+def _finish_block(t_ids, cols, totals, divisor, tgroup, bonus, cgroup, ex_ids, ex_cols, k, by_target) -> pd.DataFrame:
+    """Scores of one (target block, column block) from its final totals, and
+    the top ``k`` per target or per column."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = settle(totals) / divisor[None, :]
+    if not np.all(np.isnan(tgroup)):
+        score = score + np.where(tgroup[:, None] == cgroup[None, :], bonus[:, None], 0.0)
+    score = settle(score)
+    # 0 = scored, 1 = no score (a zero divisor: null, ranked last), 2 = excluded.
+    state = np.where(np.isfinite(score), 0, 1)
+    if len(ex_ids):
+        r = pd.Index(t_ids).get_indexer(ex_ids)
+        c = pd.Index(cols).get_indexer(ex_cols)
+        sel = (r >= 0) & (c >= 0)
+        state[r[sel], c[sel]] = 2
+    if by_target:
+        order = _ranked(score, state, cols, k)
+        rows = np.repeat(np.arange(len(t_ids)), order.shape[1]).reshape(order.shape)
+        keep = np.take_along_axis(state, order, axis=1) < 2
+        picked = np.take_along_axis(score, order, axis=1)
+        return pd.DataFrame({"id": t_ids[rows[keep]], "col": cols[order[keep]], "score": picked[keep]})
+    order = _ranked(score.T, state.T, t_ids, k)
+    rows = np.repeat(np.arange(len(cols)), order.shape[1]).reshape(order.shape)
+    keep = np.take_along_axis(state.T, order, axis=1) < 2
+    picked = np.take_along_axis(score.T, order, axis=1)
+    return pd.DataFrame({"id": t_ids[order[keep]], "col": cols[rows[keep]], "score": picked[keep]})
+
+
 def _ranked(score: np.ndarray, state: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Per row, the first k positions by state (scored, unscored, excluded),
     then score descending, then id ascending."""
