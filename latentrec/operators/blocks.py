@@ -622,8 +622,8 @@ def neighbor_top_k(
     tb, _, cb = plan_blocks(spark, [n_t, 1, n_c], [block_rows, 1, 2 * block_rows], [True, False, True])
     nb = neighbor_blocks(values, n_e, cb, max_neighbors, max_values)
     if nb > 1:
-        return _neighbor_top_k_by_window(
-            targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows, max_neighbors, max_values
+        return _neighbor_top_k_two_stage(
+            targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, tb, nb, cb
         )
 
     if target_bonus is not None:
@@ -789,29 +789,171 @@ def _ranked(score: np.ndarray, state: np.ndarray, ids: np.ndarray, k: int) -> np
     return np.lexsort((id_keys, neg, state), axis=-1)[:, :k]
 
 
-def _neighbor_top_k_by_window(
-    targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, block_rows, max_neighbors, max_values
-):
-    sums = neighbor_sums(
-        targets,
-        neighbors,
-        values,
-        dim,
-        weight=weight,
-        columns=columns.select("col"),
-        block_rows=block_rows,
-        max_neighbors=max_neighbors,
-        max_values=max_values,
+_PARTIAL_SCHEMA = "tb int, cb int, t_ids binary, cols binary, totals binary"
+
+
+def _neighbor_top_k_two_stage(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, tb, nb, cb):
+    """Neighbor ranking when the neighbors of a column block span several blocks.
+
+    Stage one computes each (target, neighbor, column) block's partial totals
+    and emits them as one binary row per block. Stage two cogroups the
+    partials of a (target, column) block with that block's candidates,
+    divisors, bonuses and exclusions, adds the partials up and ranks inside
+    the task. Partial sums travel as packed arrays, never as one row per pair.
+    """
+    weigh = WEIGHTS[weight]
+    left = replicate(
+        replicate(targets.select(block_of("id", tb).alias("tb"), "id", *feature_columns("x", dim)), "nb", nb), "cb", cb
     )
-    cols = columns.select("col", "divisor", (F.col("group") if "group" in columns.columns else F.lit(None).cast("int")).alias("__cg"))
-    scored = sums.join(cols, "col").withColumn("score", F.try_divide(F.col("total"), F.col("divisor")))
-    if target_bonus is not None:
-        tb_ = target_bonus.select("id", F.col("bonus").alias("__b"), F.col("group").alias("__tg"))
-        scored = scored.join(tb_, "id", "left").withColumn(
-            "score", F.col("score") + F.when(F.col("__tg") == F.col("__cg"), F.col("__b")).otherwise(F.lit(0.0))
+    factor_rows = replicate(
+        replicate(
+            neighbors.select(
+                block_of("id", nb).alias("nb"),
+                F.lit(0).alias("n_kind"),
+                F.col("id").alias("n_id"),
+                F.lit(None).cast("long").alias("n_col"),
+                F.lit(None).cast("double").alias("n_value"),
+                *feature_columns("n_x", dim),
+            ),
+            "tb",
+            tb,
+        ),
+        "cb",
+        cb,
+    )
+    value_rows = replicate(
+        values.select(
+            block_of("id", nb).alias("nb"),
+            F.lit(1).alias("n_kind"),
+            F.col("id").alias("n_id"),
+            F.col("col").alias("n_col"),
+            F.col("value").cast("double").alias("n_value"),
+            *null_features("n_x", dim),
+            block_of("col", cb).alias("cb"),
+        ),
+        "tb",
+        tb,
+    )
+    right = factor_rows.unionByName(value_rows)
+
+    def partial_task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"tb": [], "cb": [], "t_ids": [], "cols": [], "totals": []}).astype({"tb": "int32", "cb": "int32"})
+        if lpdf.empty or rpdf.empty:
+            return empty
+        vals = rpdf[rpdf["n_kind"] == 1]
+        nf = rpdf[rpdf["n_kind"] == 0]
+        if vals.empty or nf.empty:
+            return empty
+        t_ids = lpdf["id"].to_numpy(np.int64)
+        e_pos = pd.Index(nf["n_id"].to_numpy(np.int64)).get_indexer(vals["n_id"].to_numpy(np.int64))
+        ok = e_pos >= 0
+        if not ok.any():
+            return empty
+        cols, c_pos = np.unique(vals["n_col"].to_numpy(np.int64)[ok], return_inverse=True)
+        used, e_local = np.unique(e_pos[ok], return_inverse=True)
+        v = np.zeros((len(used), len(cols)))
+        np.add.at(v, (e_local, c_pos), vals["n_value"].to_numpy(np.float64)[ok])
+        totals = weighted_totals(matrix(lpdf, "x", dim), matrix(nf, "n_x", dim)[used], v, weigh)
+        return pd.DataFrame(
+            {
+                "tb": np.array([int(key[0])], dtype=np.int32),
+                "cb": np.array([int(key[2])], dtype=np.int32),
+                "t_ids": [t_ids.tobytes()],
+                "cols": [cols.astype(np.int64).tobytes()],
+                "totals": [np.ascontiguousarray(totals).tobytes()],
+            }
         )
+
+    partials = (
+        left.groupBy("tb", "nb", "cb")
+        .cogroup(right.groupBy("tb", "nb", "cb"))
+        .applyInPandas(partial_task, _PARTIAL_SCHEMA)
+    )
+
+    tgt = targets.select("id")
+    if target_bonus is not None:
+        tgt = tgt.join(target_bonus.select("id", "bonus", "group"), "id", "left")
+    else:
+        tgt = tgt.withColumn("bonus", F.lit(None).cast("double")).withColumn("group", F.lit(None).cast("int"))
+    info_t = replicate(
+        tgt.select(
+            block_of("id", tb).alias("tb"),
+            F.lit(0).alias("kind"),
+            "id",
+            F.lit(None).cast("long").alias("col"),
+            F.col("bonus").cast("double").alias("value"),
+            F.col("group").cast("int").alias("group"),
+        ),
+        "cb",
+        cb,
+    )
+    info_c = replicate(
+        columns.select(
+            F.lit(1).alias("kind"),
+            F.lit(None).cast("long").alias("id"),
+            "col",
+            F.col("divisor").cast("double").alias("value"),
+            (F.col("group") if "group" in columns.columns else F.lit(None)).cast("int").alias("group"),
+            block_of("col", cb).alias("cb"),
+        ),
+        "tb",
+        tb,
+    )
+    info = info_t.unionByName(info_c)
     if exclude is not None:
-        scored = scored.join(exclude.select("id", "col"), ["id", "col"], "left_anti")
-    group, tie = ("id", "col") if per == "target" else ("col", "id")
-    ranked = top_k_per_group(scored, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
+        info = info.unionByName(
+            exclude.select(
+                block_of("id", tb).alias("tb"),
+                F.lit(2).alias("kind"),
+                "id",
+                "col",
+                F.lit(None).cast("double").alias("value"),
+                F.lit(None).cast("int").alias("group"),
+                block_of("col", cb).alias("cb"),
+            )
+        )
+    by_target = per == "target"
+
+    def finish_task(key, ppdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"id": [], "col": [], "score": []})
+        if ipdf.empty:
+            return empty
+        tg = ipdf[ipdf["kind"] == 0]
+        cl = ipdf[ipdf["kind"] == 1]
+        ex = ipdf[ipdf["kind"] == 2]
+        if tg.empty or cl.empty:
+            return empty
+        t_ids = tg["id"].to_numpy(np.int64)
+        cols = cl["col"].to_numpy(np.int64)
+        totals = np.zeros((len(t_ids), len(cols)))
+        t_index, c_index = pd.Index(t_ids), pd.Index(cols)
+        for row in ppdf.itertuples(index=False) if not ppdf.empty else []:
+            pt = np.frombuffer(row.t_ids, dtype=np.int64)
+            pc = np.frombuffer(row.cols, dtype=np.int64)
+            tot = np.frombuffer(row.totals, dtype=np.float64).reshape(len(pt), len(pc))
+            ri, ci = t_index.get_indexer(pt), c_index.get_indexer(pc)
+            okr, okc = ri >= 0, ci >= 0
+            totals[np.ix_(ri[okr], ci[okc])] += tot[np.ix_(okr, okc)]
+        return _finish_block(
+            t_ids,
+            cols,
+            totals,
+            cl["value"].to_numpy(np.float64),
+            tg["group"].to_numpy(dtype=float, na_value=np.nan),
+            tg["value"].to_numpy(dtype=float, na_value=0.0),
+            cl["group"].to_numpy(dtype=float, na_value=np.nan),
+            ex["id"].to_numpy(np.int64),
+            ex["col"].to_numpy(np.int64),
+            k,
+            by_target,
+        )
+
+    ranked_blocks = (
+        partials.groupBy("tb", "cb")
+        .cogroup(info.groupBy("tb", "cb"))
+        .applyInPandas(finish_task, _NTOPK_SCHEMA)
+        .withColumn("score", F.when(~F.isnan("score"), F.col("score")))
+    )
+    group, tie = ("id", "col") if by_target else ("col", "id")
+    ranked = top_k_per_group(ranked_blocks, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
     return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))

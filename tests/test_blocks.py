@@ -77,3 +77,21 @@ def test_zero_total_distance_gives_null_scores_in_id_order(spark):
     recs = scoring.user_neighbor_top_unseen(inter, users, 2, items, n=5, total_distance=total).orderBy("rank").collect()
     assert [r.item_id for r in recs] == [2, 3, 4]
     assert all(r.score is None for r in recs)
+
+
+def test_two_stage_ranking_matches_one_block_per_column_with_bonus(spark):
+    rng = np.random.default_rng(21)
+    x = rng.random((15, 3))
+    vals = [(e, c, float(rng.integers(1, 6))) for e in range(15) for c in range(10) if rng.random() < 0.4]
+    f = spark.createDataFrame([(e, [float(v) for v in x[e]]) for e in range(15)], "id long, features array<double>")
+    v = spark.createDataFrame(vals, "id long, col long, value double")
+    cols = spark.createDataFrame([(c, float(c % 3 + 1), c % 2) for c in range(12)], "col long, divisor double, group int")
+    bonus = spark.createDataFrame([(e, 0.1 * e, e % 2) for e in range(15)], "id long, bonus double, group int")
+    ex = spark.createDataFrame([(e, c) for e, c, _ in vals[::3]], "id long, col long")
+    runs = []
+    for max_neighbors in (16384, 4):
+        got = blocks.neighbor_top_k(
+            f, f, v, cols, 3, k=3, exclude=ex, target_bonus=bonus, per="column", max_neighbors=max_neighbors
+        ).collect()
+        runs.append(sorted((r.col, r.rank, r.id, round(r.score, 9)) for r in got))
+    assert runs[0] == runs[1] and len(runs[0]) == 12 * 3
