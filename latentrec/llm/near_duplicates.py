@@ -6,8 +6,8 @@ through the bins one by one, so that every coordinate is filled however small th
 agree in a coordinate about as often as their sets are similar.
 
 Bands of coordinates bring similar texts together. Candidates are confirmed on their full sets.
-Large groups are first tied to one document of each band. Only documents which that leaves outside
-are then compared with the others in their bands, in blocks of bounded size.
+Large groups are first tied to one document of each band. Documents which that leaves outside are then
+compared with the others in their bands, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from latentrec.sources.tables import read_table
 
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
-#: Estimates from the sketches lie within this of the similarity but for about one pair in 30,000.
-ESTIMATE_ERROR = 4 * 0.5 / COORDINATES**0.5
 BLOCK = 2000
 SIGNATURE = "struct<n_shingles:bigint,set_digest:binary,bands:array<bigint>,sketch:binary>"
 _EMPTY = np.uint64(2**64 - 1)
@@ -103,8 +101,15 @@ def _signatures(texts: pa.Array, width: int) -> pa.StructArray:
     )
 
 
-def _similar_in_block(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of a block's queries and targets whose sketches are similar enough; rows come sorted by block."""
+def _similar_in_block(
+    batches: Iterator[pa.RecordBatch], similarity: float, nearest: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pairs of a block's queries and targets whose sketches are similar enough; rows come sorted by block.
+
+    The sketches' estimate lies under the similarity by four standard errors for one pair in 30,000.
+    With ``nearest``, each query gives only the pair with the highest estimate.
+    """
+    least = (similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5) * COORDINATES
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         node, group, n = (rows[x].to_numpy() for x in ("node", "component", "n_shingles"))
@@ -115,7 +120,8 @@ def _similar_in_block(batches: Iterator[pa.RecordBatch], similarity: float) -> I
         for q in np.flatnonzero(asks):
             sizes = np.minimum(n[targets], n[q]) >= similarity * np.maximum(n[targets], n[q])
             t = targets[(group[targets] != group[q]) & sizes]
-            t = t[(sketch[t] == sketch[q]).sum(axis=1) >= (similarity - ESTIMATE_ERROR) * COORDINATES]
+            equal = (sketch[t] == sketch[q]).sum(axis=1)
+            t = t[equal >= max(least, equal.max(initial=0) if nearest else 0)][: 1 if nearest else None]
             left.append(np.minimum(node[t], node[q]))
             right.append(np.maximum(node[t], node[q]))
         empty = np.zeros(0, np.int64)
@@ -168,7 +174,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     )
 
 
-def _outside_pairs(crowded: DataFrame, nodes: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+def _outside_pairs(
+    crowded: DataFrame, nodes: DataFrame, components: DataFrame, similarity: float, nearest: bool
+) -> DataFrame:
     """Candidate pairs across components, within the bands that hold more than one component.
 
     In every band the documents outside its largest component are compared with all others, in blocks.
@@ -204,7 +212,7 @@ def _outside_pairs(crowded: DataFrame, nodes: DataFrame, components: DataFrame,
         .repartition("block")
         .sortWithinPartitions("block")
     )
-    return rows.mapInArrow(lambda batches: _similar_in_block(batches, similarity), "a long, b long").distinct()
+    return rows.mapInArrow(lambda batches: _similar_in_block(batches, similarity, nearest), "a long, b long").distinct()
 
 
 def near_duplicate_groups(
@@ -244,11 +252,15 @@ def near_duplicate_groups(
         "near-duplicate-hub-pairs",
     )
     components = connected_components(_confirmed(to_hubs, docs, width, similarity))
-    outside = stored(_outside_pairs(crowded, nodes, components, similarity), "near-duplicate-outside-pairs")
-    links = _confirmed(outside, docs, width, similarity)
-    components = connected_components(
-        components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links)
-    )
+    # Most documents left outside join by their nearest neighbor; only what remains needs every pair.
+    for nearest in (True, False):
+        outside = stored(
+            _outside_pairs(crowded, nodes, components, similarity, nearest), "near-duplicate-outside-pairs"
+        )
+        links = _confirmed(outside, docs, width, similarity)
+        components = connected_components(
+            components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links)
+        )
     # A repeated id can belong to several nodes; copies of one text share the node of the smallest id.
     by_digest = nodes.select("set_digest", "node").join(components, "node", "left")
     return (
