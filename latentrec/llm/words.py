@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,17 +54,18 @@ def alphanumeric(texts: pa.Array) -> Words:
     return space_separated(pc.replace_substring_regex(pc.ascii_lower(texts), _NOT_ALPHANUMERIC, " "))
 
 
-def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES) -> pa.Array:
-    """Apply ``function`` to runs of texts of about ``limit`` bytes, so that a batch of long texts fits in memory."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    if not len(texts):
-        return function(texts)
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of texts of about ``limit`` bytes, so that a batch of long texts fits in memory; one text stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    parts, start = [], 0
+    start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
         end = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        parts.append(function(texts.slice(start, end - start)))
+        yield slice(start, end)
         start = end
-    return pa.concat_arrays(parts)
+
+
+def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply ``function`` to one run of texts after another."""
+    parts = [function(texts[part]) for part in text_slices(texts)]
+    return pa.concat_arrays(parts) if parts else function(texts)
