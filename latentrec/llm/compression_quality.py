@@ -21,8 +21,8 @@ from latentrec.llm.secret_scan import logistic_scale
 from latentrec.llm.words import by_slices
 from latentrec.sources.tables import read_table
 
-DICTIONARY_BYTES = 256 << 10
-PART_BYTES = 2048
+DICTIONARY_BYTES = 1 << 20
+PART_BYTES = 400
 GOOD_FROM = 0.7
 
 
@@ -65,8 +65,8 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30)))
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int]) -> CompressionClassifier:
-        """Half of the texts fill the dictionaries, the other half calibrates."""
+    def fit(cls, texts: list[str], labels: list[int], shift: float = 0.0) -> CompressionClassifier:
+        """Half of the texts fill the dictionaries, the other half calibrates; ``shift`` is added to the log odds."""
 
         def content(label: int) -> bytes:
             chosen = [x.encode() for x, y in zip(texts[::2], labels[::2], strict=True) if y == label and x]
@@ -76,7 +76,8 @@ class CompressionClassifier:
 
         made = cls(content(1), content(0))
         raw = np.array([made.difference(x) for x in texts[1::2]])
-        made.scale = logistic_scale(raw, np.array(labels[1::2], float)) if len(raw) else (1.0, 0.0)
+        slope, bias = logistic_scale(raw, np.array(labels[1::2], float)) if len(raw) else (1.0, 0.0)
+        made.scale = slope, bias + shift
         return made
 
 

@@ -277,6 +277,13 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One document of each near-duplicate group, with the columns it came with; ``docs`` has doc_id and text."""
+    groups = near_duplicate_groups(docs, width=width, similarity=similarity)
+    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole corpus on shingles of two words."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), width=2)

@@ -121,8 +121,8 @@ class LinearClassifier:
         return 1 / (1 + np.exp(-np.clip(slope * self.raw(texts) + shift, -30, 30)))
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], voters: int = 400) -> LinearClassifier:
-        """Three quarters of the texts train, the rest calibrates."""
+    def fit(cls, texts: list[str], labels: list[int], shift: float = 0.0, voters: int = 400) -> LinearClassifier:
+        """Three quarters of the texts train, the rest calibrates; ``shift`` is added to the log odds."""
         truth = np.array(labels, float)
         check = np.arange(len(texts)) % 4 == 3
         learn = [x for x, c in zip(texts, check, strict=True) if not c]
@@ -137,7 +137,8 @@ class LinearClassifier:
         made = cls(terms, weights, float(bias))
         if check.any():
             rest = pa.array([x for x, c in zip(texts, check, strict=True) if c], pa.string())
-            made.scale = logistic_scale(made.raw(rest), truth[check])
+            slope, start = logistic_scale(made.raw(rest), truth[check])
+            made.scale = slope, start + shift
         return made
 
 
