@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _SPACE = r" \n\t\r\f\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A cut follows a letter before ASCII punctuation or space, and any other visible character before a space.

@@ -65,6 +65,8 @@ class Packer:
             if len(part) == longest:
                 self._emit([piece], longest)
             else:
+                # A copy, so that a waiting piece doesn't hold its whole batch in memory.
+                piece.ids = part.copy()
                 insort(self.waiting[next(t for t in self.tiers if t >= len(part))], piece)
 
     def pack(self, last: bool) -> None:
