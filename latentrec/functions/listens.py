@@ -21,7 +21,7 @@ LISTENER_PREFIX_LENGTH = 5
 
 LABEL_SEPARATOR = " - "
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def listener_number_text(userid) -> Column:

@@ -541,16 +541,14 @@ def sampled_total_pair_distance(
     dim: int,
     samples: int = 400_000,
     seed: int = 42069,
-    exact_below: int | None = None,
 ) -> DataFrame:
     """Estimate of the sum of Euclidean distances over unordered pairs of distinct ids.
 
     Draws ``samples`` pairs of distinct ids uniformly with replacement, from
     seeded hashes of the sample number, and scales their mean distance by the
     pair count. The relative error is about (coefficient of variation of d) /
-    sqrt(samples), whatever the number of ids, so the cost is fixed. When
-    there are at most ``exact_below`` pairs (default: ``samples``) the exact
-    blocked sum is returned instead. Columns: users, pairs, total.
+    sqrt(samples), whatever the number of ids, so the cost is fixed. Fewer
+    than two ids have no pairs and a total of 0. Columns: users, pairs, total.
     """
     from latentrec.functions.hashing import unit_hash
     from latentrec.operators.indexing import ordered_index
@@ -558,9 +556,8 @@ def sampled_total_pair_distance(
     spark = factors.sparkSession
     n = factors.count()
     pairs = n * (n - 1) // 2
-    limit = samples if exact_below is None else exact_below
-    if pairs <= limit:
-        return total_pair_distance(factors, dim)
+    if not pairs:
+        return spark.createDataFrame([(n, 0, 0.0)], "users long, pairs long, total double")
     indexed = ordered_index(factors.select("id", "features"), ["id"], "pos")
     draws = spark.range(samples).select(
         F.floor(unit_hash(seed, F.lit("a"), F.col("id")) * F.lit(n)).cast("long").alias("a"),

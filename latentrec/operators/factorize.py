@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import as_double_array
 from latentrec.operators.indexing import ordered_index
-from latentrec.operators.lineage import materialize
+from latentrec.operators.lineage import materialize, new_output_path
 
 
 @dataclass
@@ -47,54 +47,37 @@ def dense_ids(df: DataFrame, col: str, index_col: str) -> DataFrame:
 
 @dataclass
 class EncodedInteractions:
-    """Interactions with 32-bit ids for ALS.
+    """Interactions with dense 32-bit ids in natural-id order, for ALS.
 
     ``data`` has ``u``, ``i``, ``r`` (float) plus any carried columns;
     ``users`` maps ``user_id -> u`` and ``items`` maps ``item_id -> i``.
-    A side whose ids already fit in 0..2^31-1 keeps them (``users`` or
-    ``items`` is then None); otherwise it gets dense ids in natural-id order.
     """
 
     data: DataFrame
-    users: DataFrame | None
-    items: DataFrame | None
-
-
-INT_MAX = 2**31 - 1
+    users: DataFrame
+    items: DataFrame
 
 
 def encode_interactions(interactions: DataFrame, rating_col: str = "rating", carry: tuple = ()) -> EncodedInteractions:
-    """32-bit ids for users and items, checkpointed for reuse across fits."""
-    bounds = interactions.agg(
-        F.min("user_id").alias("u0"), F.max("user_id").alias("u1"), F.min("item_id").alias("i0"), F.max("item_id").alias("i1")
-    ).first()
-
-    def fits(lo, hi) -> bool:
-        return lo is not None and lo >= 0 and hi <= INT_MAX
-
-    data = interactions
-    users = items = None
-    if fits(bounds["u0"], bounds["u1"]):
-        data = data.withColumn("u", F.col("user_id").cast("int"))
-    else:
-        users = dense_ids(interactions, "user_id", "u")
-        data = data.join(users, "user_id")
-    if fits(bounds["i0"], bounds["i1"]):
-        data = data.withColumn("i", F.col("item_id").cast("int"))
-    else:
-        items = dense_ids(interactions, "item_id", "i")
-        data = data.join(items, "item_id")
-    data = data.select("u", "i", F.col(rating_col).cast("float").alias("r"), *carry)
+    """Dense ids for users and items, checkpointed for reuse across fits."""
+    users = dense_ids(interactions, "user_id", "u")
+    items = dense_ids(interactions, "item_id", "i")
+    data = (
+        interactions.join(users, "user_id")
+        .join(items, "item_id")
+        .select("u", "i", F.col(rating_col).cast("float").alias("r"), *carry)
+    )
     return EncodedInteractions(materialize(data), users, items)
 
 
-def decode_factors(factors: DataFrame, mapping: DataFrame | None, key: str, code: str) -> DataFrame:
-    """Factor rows keyed by natural id from rows keyed by the 32-bit code."""
-    if mapping is None:
-        return factors.select(F.col("id").cast("long").alias("id"), "features")
+def decode_factors(factors: DataFrame, mapping: DataFrame, key: str, code: str) -> DataFrame:
+    """Factor rows keyed by natural id from rows keyed by the dense id."""
     return factors.join(mapping, factors["id"] == mapping[code]).select(F.col(key).alias("id"), "features")
 
 
+RATINGS_PER_BLOCK = 1_000_000
+
+
 def als_factors(
     data: DataFrame,
     rank: int = 10,
@@ -103,14 +86,17 @@ def als_factors(
     implicit: bool = False,
     alpha: float = 1.0,
     seed: int = 42069,
-    num_blocks: int = 10,
+    num_blocks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit Spark ML ALS on dense ``(u, i, r)`` rows.
 
     Returns ``(users, items)`` as ``(id int, features array<double>)`` keyed
-    by dense id. ``num_blocks`` fixes the user and item block counts, which
-    also fixes the seeded initialization, so refits give the same factors.
+    by dense id. ``num_blocks`` is the number of user and of item blocks, by
+    default one for every ``RATINGS_PER_BLOCK`` rows and 10 at least. It follows
+    from the data alone, so refits on any cluster give the same factors.
     """
+    if num_blocks is None:
+        num_blocks = max(10, -(-data.count() // RATINGS_PER_BLOCK))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -141,7 +127,7 @@ def fit_als(
     implicit: bool = False,
     alpha: float = 1.0,
     seed: int = 42069,
-    num_blocks: int = 10,
+    num_blocks: int | None = None,
 ) -> FactorModel:
     """Fit ALS on observed ``(user_id, item_id, rating_col)`` rows only.
 
@@ -211,95 +197,69 @@ def _fix_signs(v: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
     return v
 
 
-GRAMIAN_MAX_COLUMNS = 1024
+#: Singular values under this share of the largest are rounding errors of a matrix of lower rank.
+ROUNDING = 1e-11
 
 
-def _svd_from_gramian(matrix, k: int, r_cond: float) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values and right vectors from the eigenvectors of ``A^T A``.
+def _matrix_rows(cells: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+    """One sparse MLlib vector ``v`` per user.
 
-    The Gramian is summed over the rows on the cluster (sparse rows add only
-    their own entries) and is columns x columns on the driver, so this is used
-    only for narrow matrices, where one eigendecomposition replaces hundreds
-    of Lanczos passes.
+    The vectors' fields are written as an ordinary struct and read back under
+    the vector type, so no row passes through Python.
     """
-    gram = matrix.computeGramianMatrix().toArray()
-    w, vecs = np.linalg.eigh(gram)
-    order = np.argsort(w)[::-1][:k]
-    s = np.sqrt(np.maximum(w[order], 0.0))
-    if len(s) and s[0] > 0:
-        keep = s > r_cond * s[0]
-    else:
-        keep = np.zeros(len(s), dtype=bool)
-    return s[keep], vecs[:, order][:, keep]
-
-
-def truncated_svd(
-    cells: DataFrame,
-    k: int = 11,
-    r_cond: float = 1e-9,
-    with_vectors: bool = True,
-    gramian_max_columns: int = GRAMIAN_MAX_COLUMNS,
-) -> TruncatedSVD:
+    from pyspark.mllib.linalg import VectorUDT
+    from pyspark.sql.types import StructField, StructType
+
+    entries = F.sort_array(F.collect_list(F.struct("col", F.col("rating").cast("double").alias("rating"))))
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n_items).alias("size"),
+        F.col("entries.col").alias("indices"),
+        F.col("entries.rating").alias("values"),
+    )
+    path = new_output_path(cells.sparkSession, "matrix-rows")
+    rows = cells.join(items, "item_id").groupBy("user_id").agg(entries.alias("entries"))
+    rows.select(fields.alias("v")).write.parquet(path)
+    return cells.sparkSession.read.schema(StructType([StructField("v", VectorUDT())])).parquet(path)
+
+
+def truncated_svd(cells: DataFrame, k: int = 11) -> TruncatedSVD:
     """The ``k`` largest singular triplets of the users-by-items matrix of
     ``cells`` (user_id, item_id, rating); absent cells are 0, nothing is centered.
 
-    Singular values below ``r_cond`` times the largest are dropped, so a
-    matrix of lower rank gives fewer components. Signs follow a fixed
-    convention: in each component the item entry of largest magnitude is
-    positive. Up to ``gramian_max_columns`` items the Gramian is
-    eigendecomposed on the driver; wider matrices use MLlib's distributed
-    Lanczos (ARPACK) iteration.
+    A matrix of lower rank gives fewer components: every singular value is
+    worked out again as the length of ``A v``, and those at rounding level are
+    dropped. Signs follow a fixed convention: in each component the item entry
+    of largest magnitude is positive.
     """
-    from pyspark.mllib.linalg import Vectors, VectorUDT
     from pyspark.mllib.linalg.distributed import RowMatrix
-    from pyspark.sql.types import StructField, StructType
 
     spark = cells.sparkSession
     items = dense_ids(cells, "item_id", "col")
     n_items = items.count()
-    rows = (
-        cells.join(items, "item_id")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("col", "rating"))).alias("entries"))
-    )
-    # One Python pass turns each user's entries into a sparse vector; the
-    # vectors are then stored on the JVM side, so the Lanczos iterations scan
-    # JVM rows only.
-    vectors = rows.select("entries").rdd.map(
-        lambda r: (Vectors.sparse(n_items, [e[0] for e in r[0]], [float(e[1]) for e in r[0]]),)
-    )
-    matrix_rows = spark.createDataFrame(vectors, StructType([StructField("v", VectorUDT())]))
-    matrix_rows = materialize(matrix_rows).persist()
-    n_rows = matrix_rows.count()
-    k_eff = min(k, n_items, max(1, n_rows))
-    if n_items <= gramian_max_columns:
-        s, v = _svd_from_gramian(RowMatrix(matrix_rows), k_eff, r_cond)
-    else:
-        svd = RowMatrix(matrix_rows).computeSVD(k_eff, computeU=False, rCond=r_cond)
-        s = np.asarray(svd.s.toArray(), dtype=np.float64)
-        v = svd.V.toArray()
+    empty = spark.createDataFrame([], "id long, features array<double>")
+    if not n_items:
+        return TruncatedSVD([], empty, empty)
+    matrix_rows = _matrix_rows(cells, items, n_items).persist()
+    svd = RowMatrix(matrix_rows).computeSVD(min(k, n_items, matrix_rows.count()), computeU=False)
     matrix_rows.unpersist()
-    keep = s > 0
-    s = s[keep]
-    if not with_vectors or len(s) == 0:
-        empty = spark.createDataFrame([], "id long, features array<double>")
-        return TruncatedSVD([float(x) for x in s], empty, empty)
-    v = v[:, keep]
     # The items-by-k basis is on the driver already; attach natural ids.
     idx = items.orderBy("col").select("item_id").toPandas()["item_id"].to_numpy(np.int64)
-    v = _fix_signs(v, idx)
-    v_rows = [(int(i), [float(x) for x in v[j]]) for j, i in enumerate(idx)]
-    item_df = materialize(spark.createDataFrame(v_rows, "id long, features array<double>"))
-    r = len(s)
-    joined = cells.join(item_df.withColumnRenamed("id", "item_id"), "item_id")
-    u = joined.groupBy("user_id").agg(
-        *[F.sum(F.col("rating") * F.col("features")[c]).alias(f"c{c}") for c in range(r)]
-    )
-    user_df = u.select(
-        F.col("user_id").alias("id"),
-        F.array(*[F.col(f"c{c}") / F.lit(float(s[c])) for c in range(r)]).alias("features"),
+    v = _fix_signs(svd.V.toArray(), idx)
+    basis = spark.createDataFrame([(int(i), row.tolist()) for i, row in zip(idx, v, strict=True)], "id long, features array<double>")
+    joined = cells.join(basis.withColumnRenamed("id", "item_id"), "item_id")
+    found = range(v.shape[1])
+    sums = joined.groupBy("user_id").agg(*(F.sum(F.col("rating") * F.col("features")[c]).alias(f"c{c}") for c in found))
+    sums = materialize(sums)
+    lengths = sums.agg(*(F.sqrt(F.sum(F.col(f"c{c}") * F.col(f"c{c}"))) for c in found)).first()
+    kept = sorted((c for c in found if lengths[c] > ROUNDING * max(lengths)), key=lambda c: -lengths[c])
+    if not kept:
+        return TruncatedSVD([], empty, empty)
+    users = sums.select(
+        F.col("user_id").alias("id"), F.array(*(F.col(f"c{c}") / F.lit(lengths[c]) for c in kept)).alias("features")
     )
-    return TruncatedSVD([float(x) for x in s], materialize(user_df), item_df)
+    kept_items = basis.select("id", F.array(*(F.col("features")[c] for c in kept)).alias("features"))
+    return TruncatedSVD([float(lengths[c]) for c in kept], users, materialize(kept_items))
 
 
 def svd_embedding(left: DataFrame, singular_values: list[float], dims: int | None = None) -> DataFrame:

@@ -97,6 +97,23 @@ def movie_implicit_recommendations(spark: SparkSession, tables_dir: str, n: int
     return ranking.attach_titles(recs, catalog).select("user_id", "rank", "item_id", "title", "score")
 
 
+def recommendations_for_users(
+    spark: SparkSession, tables_dir: str, user_ids: tuple[int, ...] = (0, 1, 2), n: int = 5
+) -> DataFrame:
+    """Implicit ALS on everyone's star ratings; the ``n`` best films of ``user_ids`` only.
+
+    Rated films are not removed, and unknown users give no row. Columns:
+    user_id, item_ids and titles, both in rank order.
+    """
+    movies = read_movies(spark, tables_dir).select("item_id", "title")
+    rows = prepare.usable_ratings(read_ratings(spark, tables_dir)).join(movies, "item_id", "left_semi")
+    model = factorize.fit_als_implicit(rows, "rating", rank=RANK, seed=SEED, **IMPLICIT)
+    recs = recommend.recommend_for_users(model, list(user_ids), n=n).select("user_id", "rank", "item_id")
+    listed = F.sort_array(F.collect_list(F.struct("rank", "item_id", "title"))).alias("recs")
+    found = recs.join(movies, "item_id").groupBy("user_id").agg(listed)
+    return found.select("user_id", F.col("recs.item_id").alias("item_ids"), F.col("recs.title").alias("titles"))
+
+
 def movie_unseen_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Explicit ALS on current ratings; each user's ``n`` best unrated films with titles."""
     inter = materialize(_current(spark, tables_dir))

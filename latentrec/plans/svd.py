@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.hashing import unit_hash
 from latentrec.operators import evaluation, factorize, prepare, ranking, scoring
-from latentrec.operators.blocks import dot_top_k, total_pair_distance
+from latentrec.operators.blocks import dot_top_k, neighbor_top_k, total_pair_distance
 from latentrec.operators.lineage import materialize
 from latentrec.sources.tables import read_movies, read_ratings
 
@@ -34,7 +34,7 @@ def _cells(spark: SparkSession, d: str) -> DataFrame:
 
 def singular_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven largest singular values: component (1 = largest), singular_value."""
-    svd = factorize.truncated_svd(_cells(spark, tables_dir), k=COMPONENTS, with_vectors=False)
+    svd = factorize.truncated_svd(_cells(spark, tables_dir), k=COMPONENTS)
     rows = [(c + 1, float(s)) for c, s in enumerate(svd.singular_values)]
     return spark.createDataFrame(rows, "component int, singular_value double")
 
@@ -204,6 +204,44 @@ def svd_user_block_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     return _fold_table(spark, rows, "fold")
 
 
+def newcomer_recommendations(
+    spark: SparkSession, tables_dir: str, fitted_at: int = 1420070400, n: int = 5
+) -> DataFrame:
+    """Each newcomer's ``n`` best films, without fitting the SVD again for them.
+
+    Newcomers gave their first rating at ``fitted_at`` (seconds since 1970) or
+    later. The SVD knows only the other users' ratings before that time;
+    newcomers are embedded from their own ratings. Columns: user_id, rank,
+    item_id, title, score.
+    """
+    rows = prepare.usable_ratings(read_ratings(spark, tables_dir))
+    first = rows.groupBy("user_id").agg(F.min("timestamp").alias("first"))
+    newcomers = materialize(first.where(F.col("first") >= fitted_at).select("user_id"))
+    known = rows.join(newcomers, "user_id", "left_anti")
+    earlier = known.where(F.coalesce(F.col("timestamp") < fitted_at, F.lit(True)))
+    train = materialize(prepare.rating_cells(earlier).where("rating != 0"))
+    fresh = materialize(prepare.rating_cells(rows.join(newcomers, "user_id", "left_semi")).where("rating != 0"))
+    svd = factorize.truncated_svd(train, k=EMBED_DIMS)
+    dims = _dims(svd)
+    neighbors = _embedding(svd)
+    zero = F.array(*[F.lit(0.0)] * dims)
+    targets = (
+        fresh.select(F.col("user_id").alias("id"))
+        .distinct()
+        .join(fold_in_users(fresh, svd, dims), "id", "left")
+        .select("id", F.coalesce("features", zero).alias("features"))
+    )
+    total = total_pair_distance(neighbors, dims).first()["total"]
+    values = train.select(F.col("user_id").alias("id"), F.col("item_id").alias("col"), F.col("rating").alias("value"))
+    columns = values.select("col").distinct().withColumn("divisor", F.lit(total or None).cast("double"))
+    exclude = fresh.select(F.col("user_id").alias("id"), F.col("item_id").alias("col"))
+    ranked = neighbor_top_k(targets, neighbors, values, columns, dims, k=n, exclude=exclude)
+    recs = ranked.select(F.col("id").alias("user_id"), "rank", F.col("col").alias("item_id"), "score")
+    return ranking.attach_titles(recs, read_movies(spark, tables_dir)).select(
+        "user_id", "rank", "item_id", "title", "score"
+    )
+
+
 def fold_in_users(cells: DataFrame, svd: factorize.TruncatedSVD, dims: int) -> DataFrame:
     """Embed users not in the fit from their cells: ``(r_u · V[:, c]) / sqrt(s_c)``."""
     import math

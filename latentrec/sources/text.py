@@ -127,16 +127,11 @@ def read_catalog_pipe(spark: SparkSession, path: str, encoding: str = "UTF-8") -
 def read_play_log(spark: SparkSession, path: str) -> DataFrame:
     """Headerless tab-separated play log as six nullable strings.
 
-    Quoting is off, so a track name that starts with an unmatched double quote
-    is read as written. Empty fields are null.
+    There is no quoting, so a track name that starts with an unmatched double
+    quote is read as written. Empty fields are null, and so are all six fields
+    of a blank line; fields past the sixth are ignored.
     """
-    return (
-        spark.read.schema(PLAY_LOG_SCHEMA)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    fields = F.split("value", "\t", -1)
+    return spark.read.text(path).select(
+        *(F.nullif(F.get(fields, F.lit(k)), F.lit("")).alias(name) for k, name in enumerate(PLAY_LOG_SCHEMA.names))
     )

@@ -1,24 +1,28 @@
 """Structured Streaming jobs over the play log.
 
 Both jobs read Parquet files of raw play-log rows as they land in a folder and
-keep their progress in a checkpoint folder. Each micro-batch is written with
-``foreachBatch`` into a ``batch_id=<n>`` partition of the output table using
-dynamic partition overwrite. If the job stops after writing a batch but
-before recording it, the restart replays the same batch (the file source logs
-which files each batch holds) and overwrites that one partition, so nothing
-is lost or counted twice.
+keep their progress in a checkpoint folder. If a job stops after writing a
+batch but before recording it, the restart repeats the same batch (the file
+source logs which files each batch holds) and replaces what it wrote, so
+nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latentrec.operators import prepare
 from latentrec.sources.schemas import PLAY_LOG_SCHEMA
+from latentrec.streaming.versions import read_version, write_version
+
+COUNTS = "user_id long, label string, plays long"
+LISTENS = "user_id long, label string, traid string, played_at string"
+QUARANTINE = ", ".join(f"{name} string" for name in [*PLAY_LOG_SCHEMA.names, "reason"])
 
 
 def read_play_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,20 +48,21 @@ def start_listen_counts(
     source_dir: str,
     output_dir: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the listen-count stream: per batch, clean the rows and write
-    partial counts per (user_id, label) to ``<output_dir>/counts``.
+    """Start the listen-count stream, which keeps one row per (user_id, label) in ``<output_dir>/counts``.
 
-    Partial counts are pre-aggregated inside the batch, so a listener with a
-    tenth of all plays writes one row per label per batch.
+    Every batch is counted first and then added to the table of the batches before it. A batch that is repeated
+    after a stop is added to that same table again, so it never counts twice.
     """
     counts_path = os.path.join(output_dir, "counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = prepare.label_counts(prepare.clean_listens(batch))
-        _write_partition(partial, counts_path, batch_id)
+        fresh = prepare.label_counts(prepare.clean_listens(batch)).select("user_id", "label", "plays")
+        known = read_version(spark, counts_path, COUNTS, before=batch_id)
+        added = known.unionByName(fresh).groupBy("user_id", "label").agg(F.sum("plays").alias("plays"))
+        write_version(added, counts_path, batch_id)
 
     writer = read_play_log_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(handle).option(
         "checkpointLocation", checkpoint
@@ -68,9 +73,8 @@ def start_listen_counts(
 
 
 def listen_counts_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current counts: user_id, label, plays (partials summed over batches)."""
-    parts = spark.read.parquet(os.path.join(output_dir, "counts"))
-    return parts.groupBy("user_id", "label").agg(F.sum("plays").alias("plays"))
+    """Current counts: user_id, label, plays; empty before the first batch."""
+    return read_version(spark, os.path.join(output_dir, "counts"), COUNTS)
 
 
 def start_listens_cleaning(
@@ -78,7 +82,7 @@ def start_listens_cleaning(
     source_dir: str,
     output_dir: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the cleaning stream: clean rows go to ``<output_dir>/listens``
@@ -105,11 +109,21 @@ def start_listens_cleaning(
     return writer.start()
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The batches written so far; none of them may hold rows, or there may be none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).drop("batch_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def cleaned_listens_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The cleaned listens written so far: user_id, label, traid, played_at."""
-    return spark.read.parquet(os.path.join(output_dir, "listens")).select("user_id", "label", "traid", "played_at")
+    return _written(spark, os.path.join(output_dir, "listens"), LISTENS)
 
 
 def quarantined_listens_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """Rejected play-log rows written so far, with their reason."""
-    return spark.read.parquet(os.path.join(output_dir, "quarantine"))
+    return _written(spark, os.path.join(output_dir, "quarantine"), QUARANTINE)

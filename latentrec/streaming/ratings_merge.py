@@ -1,13 +1,8 @@
-"""Idempotent upserts of rating events into an interactions table.
-
-The table is stored as the winning event per (user_id, item_id), withdrawn
-pairs included as tombstones (rating 0), so that a late-arriving older event
-can never resurrect a withdrawn pair. Storage is an append-only log of
-batches: merging writes the batch's usable rows under ``batch=<key>``, where
-the key is a content hash of the batch, and an already stored key is skipped.
-The current table is the latest event per pair over the log, computed with a
-map-side-combined ``max``. Because ``max`` is commutative and idempotent,
-batches may arrive in any order and any number of times.
+"""Idempotent upserts of rating events into a stored interactions table.
+
+The table holds the winning event of every (user_id, item_id). Withdrawn pairs are kept in a table of their
+own, so that an older event which arrives late can't bring them back. Both are merged by the same
+maximum, so batches may come in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -16,41 +11,35 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from latentrec.operators.lineage import materialize
 from latentrec.operators.prepare import latest_ratings, usable_ratings
+from latentrec.streaming.versions import latest_version, read_version, write_version
 
-
-def batch_key(batch: DataFrame) -> str:
-    """Order-independent content hash of a batch's usable rows."""
-    rows = usable_ratings(batch).select(F.xxhash64("user_id", "item_id", "rating", "timestamp").alias("h"))
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h") % F.lit(1 << 40)).alias("s"), F.bit_xor("h").alias("x")).first()
-    return f"{agg['n']}-{agg['s'] or 0}-{(agg['x'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+EVENTS = "user_id long, item_id long, rating double, timestamp long"
+COLUMNS = ["user_id", "item_id", "rating", "timestamp"]
 
 
-def merge_ratings(spark: SparkSession, table_path: str, batch: DataFrame) -> str:
-    """Merge one batch of rating events; returns the batch key.
+def merge_ratings(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
+    """Merge one batch of rating events and return the table's new version.
 
-    Rows with a null item_id or rating are ignored. Merging the same batch
-    again changes nothing.
+    Rows with a null item_id or rating are ignored. Merging a batch again, or after a merge that was cut short,
+    gives the same table.
     """
-    key = batch_key(batch)
-    target = os.path.join(table_path, f"batch={key}")
-    if not _exists(spark, target):
-        usable_ratings(batch).select("user_id", "item_id", "rating", "timestamp").write.mode("errorifexists").parquet(target)
-    return key
+    current, withdrawn = os.path.join(table_path, "current"), os.path.join(table_path, "withdrawn")
+    version = (latest_version(spark, current) or 0) + 1
+    # ``before`` leaves out what a merge that was cut short may have written.
+    events = (
+        read_version(spark, current, EVENTS)
+        .unionByName(read_version(spark, withdrawn, EVENTS, before=version))
+        .unionByName(usable_ratings(batch).select(COLUMNS))
+    )
+    winners = materialize(latest_ratings(events).select(COLUMNS))
+    write_version(winners.where("rating = 0"), withdrawn, version)
+    write_version(winners.where("rating != 0"), current, version)
+    return version
 
 
 def interactions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """One row per pair whose latest event is a nonzero rating:
-    user_id, item_id, rating, timestamp."""
-    log = spark.read.parquet(table_path).select("user_id", "item_id", "rating", "timestamp")
-    return latest_ratings(log).filter(F.col("rating") != F.lit(0.0))
+    """One stored row per pair whose latest event is a nonzero rating: user_id, item_id, rating, timestamp."""
+    return read_version(spark, os.path.join(table_path, "current"), EVENTS)

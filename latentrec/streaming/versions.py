@@ -1,0 +1,50 @@
+"""Small table store with whole-table versions, for results that incremental jobs keep current.
+
+Every version is written to a folder of its own and counts only once the log names it. A write that was cut
+short is never read, and repeating it is safe. Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version long, folder string, written_at timestamp"
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Store ``df`` as ``version`` of the table at ``path``; the last write of a version counts."""
+    folder = f"version={version}-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(path, "data", folder))
+    row = df.sparkSession.createDataFrame([(version, folder)], "version long, folder string")
+    row.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(os.path.join(path, "log"))
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest version stored, or the highest one under ``before``."""
+    row = _log(spark, path, before)
+    return None if row is None else row["version"]
+
+
+def read_version(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The latest version (under ``before``), or an empty table with ``schema``."""
+    row = _log(spark, path, before)
+    if row is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, "data", row["folder"]))
+
+
+def _log(spark: SparkSession, path: str, before: int | None):
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(path, "log"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return log.orderBy(F.desc("version"), F.desc("written_at")).first()

@@ -8,6 +8,7 @@ from latentrec.operators import prepare
 from latentrec.sources.tables import read_listens, read_ratings
 from latentrec.streaming import listens as streams
 from latentrec.streaming import ratings_merge
+from latentrec.streaming.versions import read_version, write_version
 
 
 def _two_runs(spark, sf, scratch, start):
@@ -63,3 +64,47 @@ def test_late_older_event_does_not_revive_a_withdrawn_pair(spark, scratch_dir):
     ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 1, 4.0, 10), (1, 2, 3.0, None)], schema))
     rows = {(r.user_id, r.item_id): r.rating for r in ratings_merge.interactions_table(spark, path).collect()}
     assert rows == {(1, 2): 3.0}
+
+
+def test_merge_can_be_repeated_after_it_was_cut_short(spark, scratch_dir, monkeypatch):
+    schema = "user_id long, item_id long, rating double, timestamp long"
+    path = os.path.join(scratch_dir, "t")
+    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 1, 4.0, 10), (1, 2, 0.0, 20)], schema))
+    batch = spark.createDataFrame([(1, 1, 0.0, 30), (1, 2, 5.0, 30)], schema)
+    write, calls = ratings_merge.write_version, []
+
+    def stops_at_second_write(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(ratings_merge, "write_version", stops_at_second_write)
+    try:
+        ratings_merge.merge_ratings(spark, path, batch)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(ratings_merge, "write_version", write)
+    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 1, 4.0, 10)]
+    # An older event must not bring back the pair that was withdrawn before the stop.
+    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 2, 3.0, 15)], schema))
+    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 1, 4.0, 10)]
+    ratings_merge.merge_ratings(spark, path, batch)
+    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 2, 5.0, 30)]
+
+
+def test_a_repeated_batch_is_not_counted_twice(spark, scratch_dir):
+    counts = os.path.join(scratch_dir, "out", "counts")
+    first = spark.createDataFrame([(1, "a - b", 2)], streams.COUNTS)
+    write_version(first, counts, 0)
+    for _ in range(2):  # the second time stands for the repeat after a stop
+        known = read_version(spark, counts, streams.COUNTS, before=1)
+        write_version(known.unionByName(first).groupBy("user_id", "label").agg(F.sum("plays").alias("plays")), counts, 1)
+    assert [tuple(r) for r in streams.listen_counts_table(spark, os.path.join(scratch_dir, "out")).collect()] == [(1, "a - b", 4)]
+
+
+def test_stream_tables_can_be_read_before_they_hold_rows(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "none")
+    assert streams.listen_counts_table(spark, out).count() == 0
+    assert streams.cleaned_listens_table(spark, out).count() == 0
+    assert streams.quarantined_listens_table(spark, out).count() == 0

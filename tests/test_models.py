@@ -89,10 +89,9 @@ def test_kmeans_converges(spark):
         assert d[lab] <= d.min() + 1e-12
 
 
-@pytest.mark.parametrize("gramian_max_columns", [1024, 0])
-def test_svd_matches_numpy(spark, sf001, gramian_max_columns):
+def test_svd_matches_numpy(spark, sf001):
     cells = prepare.rating_cells(read_ratings(spark, sf001))
-    fit = factorize.truncated_svd(cells, k=11, gramian_max_columns=gramian_max_columns)
+    fit = factorize.truncated_svd(cells, k=11)
     pdf = cells.toPandas()
     users = {u: k for k, u in enumerate(sorted(pdf.user_id.unique()))}
     items = {i: k for k, i in enumerate(sorted(pdf.item_id.unique()))}
@@ -124,3 +123,20 @@ def test_als_cross_validation_laws(spark, sf001, current):
     assert sum(r.n_test for r in cv) == current.count()
     assert all(r.n_scored <= r.n_test for r in cv)
     assert cv[0].mean_rmse == pytest.approx(np.mean([r.rmse for r in cv]))
+
+
+def test_svd_of_a_rank_three_matrix_has_three_components(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.integers(1, 4, (40, 3)) @ rng.integers(1, 4, (3, 25))
+    rows = [(u, i, float(matrix[u, i])) for u in range(40) for i in range(25)]
+    fit = factorize.truncated_svd(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), k=11)
+    want = np.linalg.svd(matrix.astype(float), compute_uv=False)[:3]
+    assert len(fit.singular_values) == 3
+    np.testing.assert_allclose(fit.singular_values, want, rtol=1e-9)
+    assert len(fit.users.first()["features"]) == len(fit.items.first()["features"]) == 3
+
+
+def test_requested_users_get_films_in_rank_order(spark, sf0001):
+    rows = models.recommendations_for_users(spark, sf0001, (0, 1, 2, -5)).collect()
+    assert {r["user_id"] for r in rows} <= {0, 1, 2} and rows
+    assert all(len(r["item_ids"]) == len(r["titles"]) == len(set(r["item_ids"])) == 5 for r in rows)

@@ -2,7 +2,9 @@
 
 import os
 
+from latentrec.functions.listens import parse_listener_id
 from latentrec.operators import factorize, recommend
+from latentrec.operators.prepare import classify_listens
 from latentrec.plans import ingest
 from latentrec.sources import text
 
@@ -90,3 +92,13 @@ def test_median_counts_listed_users_without_ratings(spark):
     users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
     row = profile.median_activity(inter, catalog, users=users).first()
     assert row["users"] == 3 and row["median_items"] == 1.0 and row["share"] == 0.25
+
+
+def test_blank_play_log_lines_and_odd_listener_ids_are_rejected(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "log.tsv")
+    with open(path, "w") as out:
+        out.write('user_000001\tt\ta\tArtist\tb\t"Song\n\n\t\t\t\t\t\n')
+    reasons = [r["reason"] for r in classify_listens(text.read_play_log(spark, path)).collect()]
+    assert reasons == [None, "missing_field", "missing_field"]
+    odd = spark.createDataFrame([("user_12\n",), ("user_12",)], "userid string")
+    assert [r[0] for r in odd.select(parse_listener_id("userid")).collect()] == [None, 12]
