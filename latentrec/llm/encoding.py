@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _SPACE = r" \n\t\r\f\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A cut follows a letter before ASCII punctuation or space, and any other visible character before a space.
@@ -28,6 +28,8 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered: dict[str, bytes] = {}
+        # Where the file folds case itself, "The" and "the" can share one entry.
+        self.folds_case = "Lowercase" in str(self.tokenizer.normalizer)
 
     def _ids(self, parts: list[str]) -> list[bytes]:
         new = [x for x in parts if x not in self.remembered]
@@ -43,6 +45,8 @@ class Encoder:
         A null text counts as empty.
         """
         texts = pc.fill_null(texts, "")
+        if self.folds_case:
+            texts = pc.ascii_lower(texts)
         # The mark of a cut must not stand in the text itself; such texts are encoded in one piece.
         marked = pc.match_substring(texts, "\x00")
         cut = pc.if_else(marked, "", pc.replace_substring_regex(texts, _CUT, "\\1\\3\x00\\2\\4"))

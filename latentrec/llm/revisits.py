@@ -41,9 +41,9 @@ def _lower_keys(headers: str) -> Column:
 
 def _agree(revisit: Column, response: Column) -> Column:
     """Entity tags decide where the revisit has one (weak comparison), else the times of change; neither agrees with all."""
-    strong = lambda tag: F.regexp_replace(tag, "^W/", "")
+    own, stored = (F.regexp_replace(x["etag"], "^W/", "") for x in (revisit, response))
     return (
-        F.when(revisit["etag"].isNotNull(), F.coalesce(strong(revisit["etag"]) == strong(response["etag"]), F.lit(False)))
+        F.when(own.isNotNull(), F.coalesce(own == stored, F.lit(False)))
         .when(
             revisit["last-modified"].isNotNull(),
             F.coalesce(revisit["last-modified"] == response["last-modified"], F.lit(False)),

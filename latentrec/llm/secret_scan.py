@@ -173,7 +173,10 @@ def made_up_findings(surroundings: list[str], count: int, seed: int = 11) -> tup
         lambda: run(letters, 20, 48),
         lambda: run("abcdef" + string.digits, 18, 23),
     ]
-    word = lambda: run(string.ascii_lowercase[:12], 3, 8)
+
+    def word() -> str:
+        return run(string.ascii_lowercase[:12], 3, 8)
+
     harmless = [
         lambda: "-".join(word() for _ in range(4)) + f"-{draw.integers(1, 2030)}",
         lambda: "/".join(word() for _ in range(4)) + f"/{draw.integers(1, 999)}",
