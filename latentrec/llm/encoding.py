@@ -14,7 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
+#: Encoding takes about fifty times a text's size in memory, and several workers share an executor.
+SLICE_BYTES = 2 << 20
+WORDS_AT_ONCE = 10_000
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 _SPACE = r" \n\t\r\f\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A cut follows a letter before ASCII punctuation or space, and any other visible character before a space.
@@ -35,8 +38,10 @@ class Encoder:
         new = [x for x in parts if x not in self.remembered]
         if len(self.remembered) + len(new) > MAX_REMEMBERED:
             self.remembered, new = {}, parts
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.remembered.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in encoded), strict=True))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            words = new[k : k + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self.remembered.update(zip(words, (np.array(x.ids, "<u4").tobytes() for x in encoded), strict=True))
         return [self.remembered[x] for x in parts]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from latentrec.llm.encoding import encoder, tokenizer_path
+from latentrec.llm.encoding import SLICE_BYTES, encoder, tokenizer_path
 from latentrec.llm.words import text_slices
 from latentrec.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def pack_documents(
             return pa.record_batch([pa.array(x, pa.int64()) for x in columns], names)
 
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], SLICE_BYTES):
                 ids, starts = encoder(tokenizer).encode(batch["text"][part], end_id)
                 for doc_id, start, end in zip(batch["doc_id"][part].to_pylist(), starts[:-1], starts[1:], strict=True):
                     packer.add(doc_id, ids[start:end])

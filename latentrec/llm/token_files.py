@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latentrec.llm.encoding import encoder, tokenizer_path
+from latentrec.llm.encoding import SLICE_BYTES, encoder, tokenizer_path
 from latentrec.llm.storage import stored
 from latentrec.llm.words import text_slices
 from latentrec.operators.lineage import new_output_path
@@ -103,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens.zst"
         tokens, writer, sink = 0, None, None
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], SLICE_BYTES):
                 if writer is None:
                     store.create_dir(at, recursive=True)
                     sink = store.open_output_stream(f"{at}/{name}", compression=None)
