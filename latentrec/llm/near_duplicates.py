@@ -7,18 +7,18 @@ agree in a coordinate about as often as their sets are similar.
 
 Bands of coordinates bring similar texts together. Candidates are confirmed on their full sets.
 Large groups are first tied to one document of each band. Documents which that leaves outside are then
-compared with the others in their bands, in blocks of bounded size.
+compared with the other groups in their bands, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.llm.components import connected_components
@@ -29,6 +29,7 @@ from latentrec.sources.tables import read_table
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
 BLOCK = 2000
+BLOCK_SHINGLES = 1_000_000
 SIGNATURE = "struct<n_shingles:bigint,set_digest:binary,bands:array<bigint>,sketch:binary>"
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -101,47 +102,104 @@ def _signatures(texts: pa.Array, width: int) -> pa.StructArray:
     )
 
 
-def _similar_in_block(
-    batches: Iterator[pa.RecordBatch], similarity: float, nearest: bool
-) -> Iterator[pa.RecordBatch]:
-    """Pairs of a block's queries and targets whose sketches are similar enough; rows come sorted by block.
-
-    The sketches' estimate lies under the similarity by four standard errors for one pair in 30,000.
-    With ``nearest``, each query gives only the pair with the highest estimate.
-    """
-    least = (similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5) * COORDINATES
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        node, group, n = (rows[x].to_numpy() for x in ("node", "component", "n_shingles"))
-        asks = rows["asks"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), COORDINATES)
-        targets = np.flatnonzero(~asks)
-        left, right = [], []
-        for q in np.flatnonzero(asks):
-            sizes = np.minimum(n[targets], n[q]) >= similarity * np.maximum(n[targets], n[q])
-            t = targets[(group[targets] != group[q]) & sizes]
-            equal = (sketch[t] == sketch[q]).sum(axis=1)
-            t = t[equal >= max(least, equal.max(initial=0) if nearest else 0)][: 1 if nearest else None]
-            left.append(np.minimum(node[t], node[q]))
-            right.append(np.maximum(node[t], node[q]))
-        empty = np.zeros(0, np.int64)
-        return pa.record_batch([np.concatenate([*x, empty]) for x in (left, right)], ["a", "b"])
-
+def _block_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one block after the other; they come sorted by block."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch["block"].to_numpy()
         starts = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]])).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             if held and held[-1]["block"][0].as_py() != keys[start]:
-                yield pairs(pa.Table.from_batches(held))
+                yield pa.Table.from_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))
     if held:
-        yield pairs(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
+def _similar_groups(rows: pa.Table, similarity: float) -> pa.RecordBatch:
+    """For each query of a block, the other components in which some sketch is similar enough.
+
+    The sketches' estimate lies under the similarity by four standard errors for one pair in 30,000.
+    """
+    least = (similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5) * COORDINATES
+    node, group, n = (rows[x].to_numpy() for x in ("node", "component", "n_shingles"))
+    asks = rows["asks"].to_numpy()
+    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), COORDINATES)
+    targets = np.flatnonzero(~asks)
+    queries, groups = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for q in np.flatnonzero(asks):
+        sizes = np.minimum(n[targets], n[q]) >= similarity * np.maximum(n[targets], n[q])
+        t = targets[(group[targets] != group[q]) & sizes]
+        found = np.unique(group[t[(sketch[t] == sketch[q]).sum(axis=1) >= least]])
+        queries.append(np.full(len(found), node[q]))
+        groups.append(found)
+    return pa.record_batch([np.concatenate(queries), np.concatenate(groups)], ["a", "b"])
+
+
+def _linked_members(rows: pa.Table, similarity: float) -> pa.RecordBatch:
+    """For each query of a block, one target whose full shingle set is similar enough, if there is any.
+
+    A block's targets belong to one component, so one link ties the query to all of them.
+    """
+    node, asks, sets = rows["node"].to_numpy(), rows["asks"].to_numpy(), rows["shingles"].to_pylist()
+    targets = np.flatnonzero(~asks)
+    sizes = np.array([len(sets[t]) // 8 for t in targets], np.int64)
+    shingles = np.frombuffer(b"".join(sets[t] for t in targets), np.uint64)
+    order = np.argsort(shingles, kind="stable")
+    owners, shingles = np.repeat(np.arange(len(targets)), sizes)[order], shingles[order]
+    left, right = [], []
+    for q in np.flatnonzero(asks):
+        own = np.frombuffer(sets[q], np.uint64)
+        first = np.searchsorted(shingles, own, "left")
+        n = np.searchsorted(shingles, own, "right") - first
+        at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        common = np.bincount(owners[at], minlength=len(targets))
+        linked = np.flatnonzero(100 * common >= round(100 * similarity) * (sizes + len(own) - common))
+        left.extend([node[q]] * len(linked[:1]))
+        right.extend(node[targets[linked[:1]]])
+    return pa.record_batch([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+
+def _in_blocks(
+    members: DataFrame,
+    details: DataFrame,
+    per_block: int,
+    compare: Callable[[pa.Table, float], pa.RecordBatch],
+    similarity: float,
+) -> DataFrame:
+    """Distinct pairs (a, b) that ``compare`` finds between the queries and the targets of each key.
+
+    ``members`` has key, node, component, weight and asks (true for queries). Every key is laid out as a grid of
+    blocks with a total weight of about ``per_block`` on either side; ``details`` adds what a node is compared by.
+    """
+    asks = F.col("asks")
+    grid = members.groupBy("key").agg(
+        F.ceil(F.sum(F.when(asks, F.col("weight"))) / per_block).alias("rows"),
+        F.ceil(F.sum(F.when(~asks, F.col("weight"))) / per_block).alias("columns"),
+    )
+
+    def cells(count: str, everywhere: Column) -> Column:
+        """All cells along one side of the grid, or the node's own."""
+        own = F.array(F.pmod(F.xxhash64("node"), count))
+        return F.explode(F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).otherwise(own))
+
+    rows = (
+        members.join(grid.where("rows > 0 and columns > 0"), "key")
+        .withColumn("row", cells("rows", ~asks))
+        .withColumn("column", cells("columns", asks))
+        .select(F.xxhash64("key", "row", "column").alias("block"), "node", "component", "asks")
+        .join(details, "node")
+        .repartition("block")
+        .sortWithinPartitions("block")
+    )
+    return rows.mapInArrow(
+        lambda batches: (compare(block, similarity) for block in _block_tables(batches)), "a long, b long"
+    ).distinct()
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``shingles``, the whole set as bytes, of the documents that ``wanted`` names."""
 
     def sets(texts: pa.Array) -> pa.Array:
         return by_slices(
@@ -151,6 +209,17 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
             ),
         )
 
+    return (
+        docs.join(wanted, docs["id"] == wanted["node"], "left_semi")
+        .select(F.col("id").alias("node"), F.arrow_udf(sets, "binary")("text").alias("shingles"))
+        .groupBy("node")
+        .agg(F.max("shingles").alias("shingles"))
+    )
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
+
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for a, b in zip(left, right, strict=True):
@@ -160,59 +229,49 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
         return pa.array(found, pa.bool_())
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "candidate-documents")
-    full = (
-        docs.join(wanted, docs["id"] == wanted["node"], "left_semi")
-        .select("id", F.arrow_udf(sets, "binary")("text").alias("shingles"))
-        .groupBy("id")
-        .agg(F.max("shingles").alias("shingles"))
-    )
+    full = _full_sets(docs, wanted, width)
     return (
-        pairs.join(full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-        .join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        pairs.join(full.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+        .join(full.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         .where(F.arrow_udf(linked, "boolean")("left", "right"))
         .select("a", "b")
     )
 
 
-def _outside_pairs(
-    crowded: DataFrame, nodes: DataFrame, components: DataFrame, similarity: float, nearest: bool
+def _outside_links(
+    crowded: DataFrame, nodes: DataFrame, components: DataFrame, docs: DataFrame, width: int, similarity: float
 ) -> DataFrame:
-    """Candidate pairs across components, within the bands that hold more than one component.
+    """Links (a, b) between components that share a band.
 
-    In every band the documents outside its largest component are compared with all others, in blocks.
+    In every band the documents outside its largest component are compared with all others by their sketches. That
+    gives pairs of a document and a component, not of documents. Full sets then decide, one component at a time.
     """
-    placed = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    by_component = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = (
-        by_component.groupBy("band")
-        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+    grouped = nodes.select("node", "n_shingles").join(components, "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    placed = crowded.select(F.col("band").alias("key"), "node").join(grouped, "node")
+    main = (
+        placed.groupBy("key", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
         .where("parts > 1")
-        .select("band", F.col("main.component").alias("main"), "n", (F.col("n") - F.col("main.n")).alias("outside"))
     )
-    members = (
-        placed.select("band", "node", "component")
-        .join(split, "band")
-        .withColumns({"columns": F.ceil(F.col("n") / BLOCK), "rows": F.ceil(F.col("outside") / BLOCK)})
+    split = stored(placed.join(main, "key"), "near-duplicate-split-bands")
+    members = split.select("key", "node", "component", "main", F.lit(1).alias("weight"), F.lit(False).alias("asks"))
+    members = members.unionByName(members.where("component != main").withColumn("asks", F.lit(True)))
+    similar = stored(
+        _in_blocks(members, nodes.select("node", "n_shingles", "sketch"), BLOCK, _similar_groups, similarity),
+        "near-duplicate-outside",
     )
-    zero = F.lit(0).cast("long")
-    targets = members.select(
-        "band", "node", "component", F.lit(False).alias("asks"),
-        F.pmod(F.xxhash64("node"), "columns").alias("column"), F.explode(F.sequence(zero, F.col("rows") - 1)).alias("row"),
+    asked = similar.select(F.col("b").alias("key"), F.col("a").alias("node"), F.lit(True).alias("asks"))
+    known = grouped.select(F.col("component").alias("key"), "node", F.lit(False).alias("asks"))
+    rivals = stored(
+        asked.unionByName(known.join(asked.select("key").distinct(), "key", "left_semi"))
+        .join(grouped.select("node", "component", F.col("n_shingles").alias("weight")), "node"),
+        "near-duplicate-rivals",
     )
-    queries = members.where("component != main").select(
-        "band", "node", "component", F.lit(True).alias("asks"),
-        F.explode(F.sequence(zero, F.col("columns") - 1)).alias("column"), F.pmod(F.xxhash64("node"), "rows").alias("row"),
-    )
-    block = F.xxhash64("band", "column", "row")
-    rows = (
-        targets.unionByName(queries)
-        .select(block.alias("block"), "node", "component", "asks")
-        .join(nodes.select("node", "n_shingles", "sketch"), "node")
-        .select("block", "node", "component", "asks", "n_shingles", "sketch")
-        .repartition("block")
-        .sortWithinPartitions("block")
-    )
-    return rows.mapInArrow(lambda batches: _similar_in_block(batches, similarity, nearest), "a long, b long").distinct()
+    full = _full_sets(docs, rivals.select("node").distinct(), width)
+    return _in_blocks(rivals, full, BLOCK_SHINGLES, _linked_members, similarity)
 
 
 def near_duplicate_groups(
@@ -252,15 +311,10 @@ def near_duplicate_groups(
         "near-duplicate-hub-pairs",
     )
     components = connected_components(_confirmed(to_hubs, docs, width, similarity))
-    # Most documents left outside join by their nearest neighbor; only what remains needs every pair.
-    for nearest in (True, False):
-        outside = stored(
-            _outside_pairs(crowded, nodes, components, similarity, nearest), "near-duplicate-outside-pairs"
-        )
-        links = _confirmed(outside, docs, width, similarity)
-        components = connected_components(
-            components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links)
-        )
+    links = _outside_links(crowded, nodes, components, docs, width, similarity)
+    components = connected_components(
+        components.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links)
+    )
     # A repeated id can belong to several nodes; copies of one text share the node of the smallest id.
     by_digest = nodes.select("set_digest", "node").join(components, "node", "left")
     return (
