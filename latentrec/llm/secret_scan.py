@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and a character network that judges every other candidate.
 
 Candidates are long runs of credential characters that mix letters and digits. A small convolutional
-network in NumPy reads each one with its surroundings. It learns from labelled findings: what the patterns
+network in NumPy reads each one with its surroundings; of a long one it reads every part. It learns from labelled findings: what the patterns
 find in the corpus, credentials made up in common formats, and harmless strings such as card
 numbers, addresses, versions and file names. Its scores are calibrated on findings it has not seen, and the
 threshold is the highest that still finds the wanted share of secrets there.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,14 +30,21 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Beginnings, middles and ends of syllables, for words that look ordinary.
+SYLLABLE = tuple(
+    x.split(",")
+    for x in ("b,c,d,f,g,h,j,k,l,m,n,p,r,s,t,v,w,y,z,,ch,th,st,tr,pl,sh,qu,cr", "a,e,i,o,u,ai,ea,io,ou", ",,,l,m,n,r,s,t,b,d,nt,ck,th,x")
+)
 KINDS = ("assign", "access", "hex", "likely")
 #: Texts in which none of the expressions above can find anything are not searched further.
 _WORTH_A_LOOK = (
-    r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
+    r"(?i:pass|pwd|secret|token|credential|key|auth|bearer)|://[^\s:/@]*:|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
     r"|[A-Za-z0-9+/_=-]{16}"
 )
 BEFORE, INSIDE, AFTER = 24, 40, 8
 LENGTH = BEFORE + INSIDE + AFTER
+#: So many parts of a long candidate are scored at a time.
+PARTS = 1 << 16
 FOUND = "array<struct<kind:int,start:int,end:int,context:string>>"
 _ALPHABET = string.ascii_letters + string.digits + string.punctuation + " \n"
 _CODES = np.full(256, len(_ALPHABET) + 1, np.uint8)
@@ -44,9 +52,9 @@ _CODES[[ord(c) for c in _ALPHABET]] = np.arange(1, len(_ALPHABET) + 1)
 
 
 def _context(text: str, start: int, end: int) -> str:
-    """A candidate and what surrounds it, at fixed places."""
-    inside = text[start : min(end, start + INSIDE)]
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") + text[end : end + AFTER]
+    """A candidate and what surrounds it, at fixed places; longer than ``LENGTH`` if the candidate is long."""
+    before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+    return before.rjust(BEFORE, "\0") + text[start:end].ljust(INSIDE, "\0") + after.ljust(AFTER, "\0")
 
 
 def find(text: str) -> list[tuple[int, int, int, str]]:
@@ -82,6 +90,15 @@ def findings(text: str) -> Column:
     return F.arrow_udf(_find_all, FOUND)(text)
 
 
+def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:
+    """Row ``i`` is the maximum of rows ``i`` to ``i + width - 1``."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.maximum(values[:-step], values[step:]), done + step
+    return values
+
+
 @dataclass
 class CharacterNetwork:
     """Embedding and convolution in one table lookup, the maximum over all places, then a logistic unit."""
@@ -93,9 +110,9 @@ class CharacterNetwork:
     threshold: float = 0.5
 
     @staticmethod
-    def encode(contexts: list[str]) -> np.ndarray:
-        rows = [x.encode("latin-1", "replace").ljust(LENGTH, b"\0")[:LENGTH] for x in contexts]
-        raw = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), LENGTH)
+    def encode(contexts: list[str], length: int = LENGTH) -> np.ndarray:
+        rows = [x.encode("latin-1", "replace").ljust(length, b"\0")[:length] for x in contexts]
+        raw = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), length)
         return np.where(raw == 0, 0, _CODES[raw])
 
     def _pooled(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +124,28 @@ class CharacterNetwork:
         at = np.stack([parts[0].argmax(1), parts[1].argmax(1) + BEFORE - width + 1], axis=1)
         return np.maximum(np.stack([x.max(1) for x in parts], axis=1), 0), at
 
+    def _highest(self, context: str) -> float:
+        """The highest raw score of all parts of a long context, each read with its own surroundings."""
+        width, best = len(self.filters), -np.inf
+        for first in range(0, len(context) - LENGTH + 1, PARTS):
+            piece = context[first : first + PARTS + LENGTH - 1]
+            codes = self.encode([piece], len(piece))[0]
+            out = sum(self.filters[k][codes[k : len(codes) - width + 1 + k]] for k in range(width))
+            before = _sliding_maximum(out, BEFORE - width + 1)[: len(piece) - LENGTH + 1]
+            inside = _sliding_maximum(out[BEFORE - width + 1 :], LENGTH - BEFORE)
+            pooled = np.maximum(np.concatenate([before, inside], axis=1), 0)
+            best = max(best, float((pooled @ self.weights).max()) + self.bias)
+        return best
+
     def raw(self, contexts: list[str]) -> np.ndarray:
+        """One score for each context; the highest of its parts for a long one."""
+        out = self._raw_parts([x[:LENGTH] for x in contexts])
+        for k, context in enumerate(contexts):
+            if len(context) > LENGTH:
+                out[k] = self._highest(context)
+        return out
+
+    def _raw_parts(self, contexts: list[str]) -> np.ndarray:
         blocks = [contexts[k : k + 2000] for k in range(0, len(contexts), 2000)]
         pooled = [self._pooled(self.encode(block))[0].reshape(len(block), -1) for block in blocks]
         return np.concatenate([x @ self.weights + self.bias for x in pooled] or [np.zeros(0)])
@@ -127,19 +165,26 @@ class CharacterNetwork:
         learn, check = order[len(order) // 4 :], order[: len(order) // 4]
         codes = cls.encode(contexts)
         net = cls(draw.normal(0, 0.1, (width, len(_ALPHABET) + 2, filters)), draw.normal(0, 0.1, 2 * filters))
-        for turn in range(passes):
-            rate = 0.5 / (1 + turn / 4)
+        # Steps are scaled by each weight's own gradients: most characters are rare, and theirs are small.
+        seen = [np.full_like(net.filters, 1e-8), np.full_like(net.weights, 1e-8)]
+        rate = 0.1
+        for _ in range(passes):
             for part in np.array_split(draw.permutation(learn), max(1, len(learn) // 64)):
                 pooled, at = net._pooled(codes[part])
                 flat = pooled.reshape(len(part), -1)
                 error = (1 / (1 + np.exp(-np.clip(flat @ net.weights + net.bias, -30, 30))) - labels[part]) / len(part)
                 back = (error[:, None] * net.weights).reshape(pooled.shape) * (pooled > 0)
-                net.weights -= rate * (error @ flat)
+                change = error @ flat
+                seen[1] += change**2
+                net.weights -= rate * change / np.sqrt(seen[1])
                 net.bias -= rate * error.sum()
+                change = np.zeros_like(net.filters)
                 number = np.broadcast_to(np.arange(filters), at.shape)
                 for k in range(width):
                     char = codes[part][np.arange(len(part))[:, None, None], at + k]
-                    np.subtract.at(net.filters[k], (char, number), rate * back)
+                    np.add.at(change[k], (char, number), back)
+                seen[0] += change**2
+                net.filters -= rate * change / np.sqrt(seen[0])
         net.scale = logistic_scale(net.raw([contexts[k] for k in check]), labels[check])
         secrets = np.sort(net.scores([contexts[k] for k in check if labels[k]]))
         net.threshold = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 0.5
@@ -174,24 +219,57 @@ def made_up_findings(surroundings: list[str], count: int, seed: int = 11) -> tup
         lambda: run("abcdef" + string.digits, 18, 23),
     ]
 
+    real = sorted({w for x in surroundings for w in re.findall(r"[^\W\d_]{3,}", x[:BEFORE])})
+
     def word() -> str:
-        return run(string.ascii_lowercase[:12], 3, 8)
+        if real and draw.random() < 0.5:
+            return real[int(draw.integers(len(real)))]
+        return "".join("".join(draw.choice(part) for part in SYLLABLE) for _ in range(int(draw.integers(1, 5))))
+
+    def words(sign: str, low: int, high: int) -> str:
+        return sign.join(word() for _ in range(int(draw.integers(low, high + 1))))
+
+    def one(makers: list[Callable[[], str]]) -> str:
+        return makers[int(draw.integers(len(makers)))]()
 
     harmless = [
-        lambda: "-".join(word() for _ in range(4)) + f"-{draw.integers(1, 2030)}",
-        lambda: "/".join(word() for _ in range(4)) + f"/{draw.integers(1, 999)}",
+        lambda: words("-", 4, 4) + f"-{draw.integers(1, 2030)}",
+        lambda: words("/", 4, 4) + f"/{draw.integers(1, 999)}",
         lambda: f"{word()}_{word()}_v{draw.integers(1, 20)}_{draw.integers(1, 20)}",
         lambda: f"20{draw.integers(10, 30)}-{draw.integers(10, 13)}-{draw.integers(10, 29)}T{word()}",
         lambda: "=" * 12 + word() + str(draw.integers(10, 99)) + "=" * 6,
         lambda: f"{word()}{word()}{word()}{draw.integers(1, 99)}",
+        lambda: words("-", 8, 16) + f"-{draw.integers(1, 2030)}",
+        lambda: words("/", 8, 16) + f"/{draw.integers(1, 999)}",
+        lambda: words("_", 3, 12).upper() + f"={draw.integers(1, 99)}",
+        lambda: words("_", 3, 12).upper() + "=" + words("-", 1, 3),
+    ]
+    # Names and paths that stand in one run with the value, and words that introduce it.
+    leading = [
+        lambda: words("_", 2, 7).upper() + "=",
+        lambda: words("/", 2, 7) + "/",
+        lambda: run("abcdef" + string.digits, 24, 24) + "/",
     ]
+    introducing = ["password is ", "DB_PASS=", "pwd: ", "credential: ", "Bearer ", "key = ", "://" + word() + ":"]
+    short = [lambda: run(letters, 8, 15), lambda: run(string.ascii_letters, 12, 40)]
+    plain = [word, lambda: word().capitalize(), lambda: words("-", 2, 3), lambda: word() + "."]
     contexts, labels = [], np.arange(count) % 2
     for label in labels:
-        makers = secret if label else harmless
-        value = makers[int(draw.integers(len(makers)))]()
+        kind, lead = draw.random(), ""
         around = surroundings[int(draw.integers(len(surroundings)))] if surroundings else ""
         before = around[:BEFORE].strip("\0") or " "
-        contexts.append(_context(f"{before}{value} {around[-AFTER:]}", len(before), len(before) + len(value)))
+        if kind < 0.3:
+            before += introducing[int(draw.integers(len(introducing)))]
+            value = one(short if label else plain)
+        else:
+            lead = one(leading) if kind < 0.5 else ""
+            value = one(secret if label else harmless)
+        text, start = f"{before}{lead}{value} {around[-AFTER:]}", len(before)
+        end = start + len(lead + value)
+        # Of a long run, the part that holds the secret, or any part of a harmless one.
+        last = max(start, end - INSIDE)
+        part = min(start + len(lead), last) if label else int(draw.integers(start, last + 1))
+        contexts.append(_context(text, part, end)[:LENGTH])
     return contexts, labels
 
 
@@ -200,7 +278,7 @@ def trained_network(found: DataFrame, limit: int = 2000) -> CharacterNetwork:
 
     ``found`` has the column ``found``. The sample is the findings with the smallest hashes.
     """
-    each = found.select(F.explode("found").alias("x")).where("x.kind < 3").select("x.context").distinct()
+    each = found.select(F.explode("found").alias("x")).where("x.kind < 3").select(F.substring("x.context", 1, LENGTH).alias("context")).distinct()
     known = [row["context"] for row in each.orderBy(F.xxhash64("context"), "context").limit(limit).collect()]
     contexts, labels = made_up_findings(known, 2 * limit)
     return CharacterNetwork.fit(known + contexts, np.concatenate([np.ones(len(known)), labels]))
