@@ -1,6 +1,7 @@
 """Secrets in texts: fixed patterns, and a character network that judges every other candidate.
 
-Candidates are long runs of credential characters that mix letters and digits. A small convolutional
+Candidates are long runs of credential characters that mix letters and digits, values of any kind that the
+words before them introduce as a credential, and what the patterns leave of a run. A small convolutional
 network in NumPy reads each one with its surroundings; of a long one it reads every part. It learns from labelled findings: what the patterns
 find in the corpus, credentials made up in common formats, and harmless strings such as card
 numbers, addresses, versions and file names. Its scores are calibrated on findings it has not seen, and the
@@ -30,6 +31,15 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A word for a credential, or a user name in an address, and the value that it introduces.
+INTRODUCED = re.compile(
+    r"""://[^\s:/@]*:(?=([^\s/@]+)@)"""
+    r"""|(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|key|auth|bearer)"""
+    r"""(?=(?:[^\n:=]{0,24}?(?:[:=]>?|\s(?:is|ist|est|es)\s)|\s)\s*["'`(<]*([^\s"'`()<>,;]{6,}))""",
+    re.ASCII | re.IGNORECASE,
+)
+#: What a pattern leaves of a run is judged from this length on.
+REST = 6
 #: Beginnings, middles and ends of syllables, for words that look ordinary.
 SYLLABLE = tuple(
     x.split(",")
@@ -57,16 +67,35 @@ def _context(text: str, start: int, end: int) -> str:
     return before.rjust(BEFORE, "\0") + text[start:end].ljust(INSIDE, "\0") + after.ljust(AFTER, "\0")
 
 
+def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Start and end of everything outside the ``taken`` spans that may be a credential."""
+    runs = [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
+    runs += [m.span(m.lastindex) for m in INTRODUCED.finditer(text)]
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(runs):
+        if joined and start < joined[-1][1]:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    taken, first, out = sorted(taken), 0, []
+    for start, end in joined:
+        while first < len(taken) and taken[first][1] <= start:
+            first += 1
+        place, k = start, first
+        while k < len(taken) and taken[k][0] < end:
+            if taken[k][0] - place >= REST:
+                out.append((place, taken[k][0]))
+            place, k = max(place, taken[k][1]), k + 1
+        if place == start or end - place >= REST:
+            out.append((place, end))
+    return out
+
+
 def find(text: str) -> list[tuple[int, int, int, str]]:
     """(kind, start, end, context) of every pattern's match and every other candidate, in order."""
     found = [(0, m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(1, m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(2, m.start(), m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
-    taken = [(start, end) for _, start, end in found]
-    for m in CANDIDATE.finditer(text):
-        mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-        if mixed and not any(start < m.end() and m.start() < end for start, end in taken):
-            found.append((3, m.start(), m.end()))
+    found += [(3, *span) for span in _candidates(text, [(start, end) for _, start, end in found])]
     return [(kind, start, end, _context(text, start, end)) for kind, start, end in sorted(found, key=lambda x: (x[1], x[0]))]
 
 
