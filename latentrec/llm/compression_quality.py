@@ -26,6 +26,28 @@ PART_BYTES = 400
 GOOD_FROM = 0.7
 
 
+def drawn_from_all(texts: list[bytes], room: int) -> bytes:
+    """At most ``room`` bytes of the texts: short ones whole, and equal amounts from all over each longer one."""
+    left, share = room, 0
+    for k, size in enumerate(sorted(len(x) + 1 for x in texts)):
+        share = left // (len(texts) - k)
+        if size > share:
+            break
+        left -= size
+    else:
+        return b"\n".join(texts)
+    count = max(1, share // PART_BYTES)
+    length = max(0, share // count - 1)
+    parts = []
+    for x in texts:
+        if len(x) < share:
+            parts.append(x)
+        else:
+            starts = np.linspace(0, len(x) - length, count).astype(int).tolist()
+            parts += [x[start : start + length] for start in starts]
+    return b"\n".join(parts)[:room]
+
+
 @dataclass
 class CompressionClassifier:
     """Scores texts with the raw content of two dictionaries."""
@@ -70,9 +92,7 @@ class CompressionClassifier:
 
         def content(label: int) -> bytes:
             chosen = [x.encode() for x, y in zip(texts[::2], labels[::2], strict=True) if y == label and x]
-            room = DICTIONARY_BYTES // max(1, len(chosen))
-            # Short texts leave room to long ones; every chosen text takes part.
-            return b"\n".join(x[: max(room, PART_BYTES)] for x in chosen)[-DICTIONARY_BYTES:].ljust(8, b"\n")
+            return drawn_from_all(chosen, DICTIONARY_BYTES).ljust(8, b"\n")
 
         made = cls(content(1), content(0))
         raw = np.array([made.difference(x) for x in texts[1::2]])
@@ -84,7 +104,8 @@ class CompressionClassifier:
 def quality_scores(docs: DataFrame, labels: DataFrame, limit: int = 2000) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted for every document.
 
-    Learns from at most ``limit`` documents of each quality label outside the held-out quarter. Null texts
+    Learns from at most ``limit`` documents of each quality label outside the held-out quarter. Of those that fill
+    a dictionary, at most ``DICTIONARY_BYTES`` (1 MiB) for each label enter it, drawn from all over the texts. Null texts
     score as empty ones.
     """
     model = docs.sparkSession.sparkContext.broadcast(
