@@ -332,10 +332,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One document of each near-duplicate group, with the columns it came with; ``docs`` has doc_id and text."""
-    groups = near_duplicate_groups(docs, width=width, similarity=similarity)
-    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, with the columns it came with; ``docs`` has doc_id and text.
+
+    Every row counts by its text, also where ids repeat or are missing. The row with the smallest id stays, one
+    without an id only if no other has one. Texts without words stay, but only once for each id.
+    """
+    row = "near_duplicate_row"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = near_duplicate_groups(rows, row, width=width, similarity=similarity)
+    members = groups.withColumnRenamed("doc_id", row).join(rows.select(row, "doc_id"), row)
+    worded = F.col("n_shingles") > 0
+    members = stored(
+        members.select(
+            row,
+            F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row).alias("place"),
+            F.when(worded | F.col("doc_id").isNull(), F.col("component_id")).alias("component"),
+            F.when(~worded, F.col("doc_id")).alias("wordless_id"),
+        ),
+        "near-duplicate-members",
+    )
+    kept = members.groupBy("component", "wordless_id").agg(F.min("place")[row].alias(row))
+    dropped = stored(members.select(row).join(kept.select(row), row, "left_anti"), "near-duplicate-dropped")
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
