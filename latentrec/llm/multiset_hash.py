@@ -13,49 +13,50 @@ All of it is made of column functions and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE, NARROW = 8, 64
 WIDE_RANGE, NARROW_RANGE = 1 << 32, 1 << 16
-PHRASE_END = r"[.,;:!?()\n]+\s*|[、。，！？]"
+PHRASE_ENDS = ".,;:!?()、。，！？"
 #: Two counters in one number: bit k of a hash is counted in the lower half, bit k + 32 in the upper one.
 TWO_COUNTERS = (1 << 32) + 1
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sum(values: Column, number: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + number(x))
+
+
+def _wide(paragraphs: Column) -> Column:
+    def hashed(k: Column) -> Column:
+        return _sum(paragraphs, lambda x: F.xxhash64(k, x).bitwiseAND(WIDE_RANGE - 1)) % WIDE_RANGE
+
+    return F.transform(F.sequence(F.lit(1), F.lit(WIDE)), hashed)
+
+
+def _narrow(hashes: Column) -> Column:
+    def ones(k: Column) -> Column:
+        """How many hashes have bit k, and how many bit k + 32."""
+        two = _sum(hashes, lambda x: F.call_function("shiftrightunsigned", x, k).bitwiseAND(TWO_COUNTERS))
+        return _once(two, lambda two: F.array(two.bitwiseAND(WIDE_RANGE - 1), F.shiftright(two, 32)))
+
+    counts = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(NARROW // 2 - 1)), ones))
+    return F.transform(counts, lambda count: F.pmod(2 * count - F.size(hashes), F.lit(NARROW_RANGE)))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint as an array of numbers, wide ones first. A null text counts as empty, which is one empty paragraph."""
     text = F.coalesce(text, F.lit(""))
-    paragraphs = F.split(text, "\n")
-    wide = F.transform(
-        F.sequence(F.lit(1), F.lit(WIDE)),
-        lambda k: _sum(F.transform(paragraphs, lambda x: F.xxhash64(k, x).bitwiseAND(WIDE_RANGE - 1))) % WIDE_RANGE,
-    )
-    hashes = F.transform(F.split(text, PHRASE_END), lambda phrase: F.xxhash64(phrase))
-    # Each hash is worked out once, and its bits are then counted two at a time.
-    ones = F.flatten(
-        F.transform(
-            F.array(hashes),
-            lambda known: F.transform(
-                F.sequence(F.lit(0), F.lit(NARROW // 2 - 1)),
-                lambda k: F.struct(
-                    F.size(known).alias("n"),
-                    _sum(F.transform(known, lambda x: F.call_function("shiftrightunsigned", x, k).bitwiseAND(TWO_COUNTERS))).alias("two"),
-                ),
-            ),
-        )
-    )
-
-    def balance(count: Column, n: Column) -> Column:
-        return F.pmod(2 * count - n, F.lit(NARROW_RANGE))
-
-    lower = F.transform(ones, lambda x: balance(x["two"].bitwiseAND(WIDE_RANGE - 1), x["n"]))
-    upper = F.transform(ones, lambda x: balance(F.shiftright(x["two"], 32), x["n"]))
-    return F.concat(wide, lower, upper)
+    phrases = F.array_remove(F.split(F.translate(text, PHRASE_ENDS, "\n" * len(PHRASE_ENDS)), "\n"), "")
+    hashes = F.transform(phrases, lambda phrase: F.xxhash64(phrase))
+    return F.concat(_once(F.split(text, "\n"), _wide), _once(hashes, _narrow))
 
 
 def _range(place: Column) -> Column:
