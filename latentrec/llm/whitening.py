@@ -1,8 +1,8 @@
 """Whitening of embedding vectors along their leading principal components.
 
 The components are found by contour integration (FEAST). The number of eigenvalues above a value follows from the signs of the
-pivots of the shifted covariance, which brackets the wanted ones in an interval. Solves with complex shifts around
-that interval, summed by a quadrature rule, keep the part of a few random vectors that belongs to its eigenvalues.
+pivots of the shifted covariance, which brackets the wanted ones in short intervals. Solves with complex shifts around
+an interval, summed by a quadrature rule, keep the part of a few random vectors that belongs to its eigenvalues.
 Rayleigh-Ritz then gives the eigenvectors within that space. The work repeats until they are exact, and they must be as
 many as the pivots say, so none is missed.
 """
@@ -22,6 +22,9 @@ from latentrec.llm.storage import stored
 from latentrec.sources.tables import read_table
 
 SHIFTS = 16
+PER_INTERVAL = 4
+#: Eigenvalues below this share of the greatest possible one count as 0.
+NEGLIGIBLE = 1e-8
 MOST_SWEEPS = 60
 
 
@@ -52,6 +55,7 @@ def components_between(covariance: np.ndarray, low: float, high: float) -> tuple
     expected = eigenvalues_above(covariance, low) - eigenvalues_above(covariance, high)
     if not expected:
         return np.zeros(0), np.zeros((len(covariance), 0))
+    size = np.abs(covariance).sum(axis=1).max()
     middle, radius = (low + high) / 2, (high - low) / 2
     angles = np.pi * (np.arange(SHIFTS) + 0.5) / SHIFTS
     # Half of a circle is enough: the other half gives the conjugate.
@@ -64,13 +68,25 @@ def components_between(covariance: np.ndarray, low: float, high: float) -> tuple
         basis, _ = np.linalg.qr(projected)
         values, turned = np.linalg.eigh(basis.T @ covariance @ basis)
         space = basis @ turned
-        inside = (values > low) & (values <= high)
-        off = np.abs(covariance @ space[:, inside] - space[:, inside] * values[inside]).max(initial=0.0)
+        off = np.abs(covariance @ space - space * values).max(axis=0)
+        # Other directions can seem to have a value in the interval, but they aren't eigenvectors.
+        exact = (values > low) & (values <= high) & (off <= 1e-11 * size)
         # Done once rounding alone is left, so that another sweep improves nothing.
-        if inside.sum() == expected and off <= 1e-11 * np.abs(values).max() and off >= before / 2:
-            return values[inside][::-1], space[:, inside][:, ::-1]
-        before = off
-    raise ArithmeticError(f"found {inside.sum()} of {expected} components")
+        if exact.sum() == expected and off[exact].max() >= before / 2:
+            return values[exact][::-1], space[:, exact][:, ::-1]
+        before = off[exact].max() if exact.any() else np.inf
+    raise ArithmeticError(f"found {exact.sum()} of {expected} components")
+
+
+def _intervals(covariance: np.ndarray, low: float, high: float, most: int, narrowest: float) -> Iterator[tuple[float, float]]:
+    """Cut (low, high] in halves until no part holds more than ``most`` eigenvalues; parts without any are left out."""
+    inside = eigenvalues_above(covariance, low) - eigenvalues_above(covariance, high)
+    if inside > most and high - low > narrowest:
+        middle = (low + high) / 2
+        yield from _intervals(covariance, middle, high, most, narrowest)
+        yield from _intervals(covariance, low, middle, most, narrowest)
+    elif inside:
+        yield low, high
 
 
 def leading_components(covariance: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,17 +94,20 @@ def leading_components(covariance: np.ndarray, count: int) -> tuple[np.ndarray,
     top = np.abs(covariance).sum(axis=1).max(initial=0.0)
     if not top:
         return np.zeros(0), np.zeros((len(covariance), 0))
-    low, high = 1e-12 * top, top * (1 + 1e-9)
+    low, high = NEGLIGIBLE * top, top * (1 + 1e-9)
     # Raise the lower end until few others than the wanted ones are left above it.
-    below_none = high
-    while eigenvalues_above(covariance, low) > count + count // 4 and below_none - low > 1e-9 * top:
-        middle = (low + below_none) / 2
+    too_few = high
+    while eigenvalues_above(covariance, low) > count + count // 4 and too_few - low > 1e-6 * top:
+        middle = (low + too_few) / 2
         if eigenvalues_above(covariance, middle) >= count:
             low = middle
         else:
-            below_none = middle
-    values, vectors = components_between(covariance, low, high)
-    return values[:count], vectors[:, :count]
+            too_few = middle
+    parts = [components_between(covariance, *x)[1] for x in _intervals(covariance, low, high, PER_INTERVAL, 1e-3 * top)]
+    # Together once more, so that vectors of eigenvalues next to each other but in different intervals are at right angles.
+    basis, _ = np.linalg.qr(np.hstack([np.zeros((len(covariance), 0)), *parts]))
+    values, turned = np.linalg.eigh(basis.T @ covariance @ basis)
+    return values[::-1][:count], (basis @ turned)[:, ::-1][:, :count]
 
 
 def _totals(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
