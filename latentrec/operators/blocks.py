@@ -1,32 +1,27 @@
-"""Blocked all-pairs work: dot-product top-k, neighbor-weighted sums, distances.
-
-Scoring every user against every item, or every user against every other
-user, is quadratic. Emitting one row per pair would shuffle that quadratic
-volume. Instead, ids are hashed into blocks; each side is replicated over the
-blocks of the other side with ``explode(sequence(...))``; and the two sides
-are cogrouped on the block key. One task then holds two bounded blocks and
-does the pairwise arithmetic with NumPy, emitting only what the caller needs:
-the top k per row, the requested pairs, or per-row totals. The replication
-factor is the number of blocks on the other side, so shuffle volume grows
-with (rows / block size) rather than with the number of pairs.
-
-A hot id (a user with a third of all rows) is still one row of factors; its
-values are split over column blocks, so no task holds more than one block of
-each side.
+"""Blocked all-pairs work: dot-product top-k and distances.
+
+Scoring every user against every item is quadratic, and so are distances between all pairs. One row per pair would shuffle that
+quadratic volume. Instead, ids are hashed into blocks, and each block of one side goes to the tasks of the blocks it has
+to meet. A task does the arithmetic with NumPy and emits only what the caller needs: the top k per row, the distances
+asked for, or a sum. The number of copies is the number of blocks on the other side, so shuffle volume grows with
+(rows / block size) rather than with the number of pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from latentrec.operators.ranking import top_k_per_group
 
 DEFAULT_BLOCK = 1024
+MOST_PARTITIONS = 10_000
 
 
 def block_of(col, n_blocks: int):
@@ -77,47 +72,9 @@ def null_features(prefix: str, dim: int) -> list:
     return [F.lit(None).cast("double").alias(f"{prefix}{k}") for k in range(dim)]
 
 
-def matrix(pdf: pd.DataFrame, prefix: str, dim: int) -> np.ndarray:
-    """The vectors of a pandas block as an n-by-dim array."""
-    return pdf[[f"{prefix}{k}" for k in range(dim)]].to_numpy(dtype=np.float64)
-
-
-NEIGHBOR_CHUNK = 2048
-MAX_NEIGHBORS_PER_BLOCK = 16384
-MAX_VALUES_PER_BLOCK = 4_000_000
-
-
-def weighted_totals(x_t: np.ndarray, x_e: np.ndarray, v: np.ndarray, weigh) -> np.ndarray:
-    """``weigh(d(x_t, x_e)) @ v``, taking neighbors a chunk at a time so the
-    weight matrix never exceeds targets x NEIGHBOR_CHUNK."""
-    out = np.zeros((x_t.shape[0], v.shape[1]))
-    for start in range(0, x_e.shape[0], NEIGHBOR_CHUNK):
-        stop = start + NEIGHBOR_CHUNK
-        out += weigh(squared_distances(x_t, x_e[start:stop])) @ v[start:stop]
-    return out
-
-
-def neighbor_blocks(
-    values: DataFrame,
-    n_neighbors: int,
-    col_blocks: int,
-    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
-    max_values: int = MAX_VALUES_PER_BLOCK,
-) -> int:
-    """Neighbor blocks needed so that no (neighbor block, column block) holds
-    more than ``max_values`` values or ``max_neighbors`` neighbors.
-
-    The fullest column block decides: a column holding a third of all values
-    is spread over several neighbor blocks instead of landing in one task.
-    """
-    per_block = values.groupBy(block_of("col", col_blocks).alias("cb")).count().agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(n_neighbors / max_neighbors), math.ceil(per_block / max_values))
-
-
-def stack(values, dim: int) -> np.ndarray:
-    if len(values) == 0:
-        return np.zeros((0, dim))
-    return np.asarray(np.vstack(values), dtype=np.float64)[:, :dim]
+def matrix(rows: pd.DataFrame | pa.Table | pa.RecordBatch, prefix: str, dim: int) -> np.ndarray:
+    """The vectors of a block of rows as an n-by-dim array."""
+    return np.column_stack([np.asarray(rows[f"{prefix}{k}"], dtype=np.float64) for k in range(dim)])
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,25 +107,92 @@ def settle(x: np.ndarray, digits: int = 12) -> np.ndarray:
     return np.where(np.isfinite(x), out, x)
 
 
-# ---------------------------------------------------------------------------
-# Dot-product top-k
-
+def best_per_row(scores: np.ndarray, ids: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` best entries of each row, in order: score descending, then id ascending.
 
-_TOPK_SCHEMA = "user_id long, item_id long, score double"
+    Entries without a score (NaN) come last; excluded ones are left out.
+    """
+    keys = np.where(np.isnan(scores) | excluded, -np.inf, scores)
+    place = max(keys.shape[1] - k, 0)
+    least = np.partition(keys, place, axis=1)[:, place]
+    # Only what can be among the best is sorted.
+    rows, cols = np.nonzero((keys >= least[:, None]) & ~excluded)
+    order = np.lexsort((ids[cols], -keys[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[kept], cols[kept]
 
 
-def _top_k_rows(scores: np.ndarray, ids: np.ndarray, k: int):
-    """Indices of the k best entries per row: score descending, id ascending.
+def ordered_groups(rows: DataFrame, keys: list[str], order: list[str], groups: int) -> GroupedData:
+    """``rows`` grouped by ``keys``, so that a function that takes batches one by one gets a group's rows in ``order``.
 
-    Non-finite scores mark excluded entries.
+    The number of partitions is explicit, so that Spark doesn't merge small partitions that hold much work.
     """
-    n_rows, n_cols = scores.shape
-    if n_cols == 0:
-        return []
-    neg = np.where(np.isfinite(scores), -scores, np.inf)
-    id_keys = np.broadcast_to(ids, scores.shape)
-    order = np.lexsort((id_keys, neg), axis=-1)[:, :k]
-    return order
+    return rows.repartition(min(max(groups, 1), MOST_PARTITIONS), *keys).sortWithinPartitions(*keys, *order).groupBy(*keys)
+
+
+# ---------------------------------------------------------------------------
+# Dot-product top-k
+
+USERS_PER_BLOCK = 4096
+ITEMS_AT_ONCE = 2048
+USER, SEEN, ITEM = range(3)
+
+
+class _BestItems:
+    """The ``k`` best items so far of a block of users."""
+
+    def __init__(self, users: pa.Table, seen: pa.Table | None, dim: int, k: int):
+        self.ids, self.x, self.k, self.dim = users["id"].to_numpy(), matrix(users, "x", dim), k, dim
+        self.bonus = users["bonus"].to_pandas().to_numpy(dtype=np.float64, na_value=0.0)
+        self.group = users["group"].to_pandas().to_numpy(dtype=np.float64, na_value=np.nan)
+        self.length = np.sqrt((self.x * self.x).sum(axis=1))
+        self.scores = np.full((len(self.ids), k), np.nan)
+        self.items = np.full((len(self.ids), k), -1)
+        self.compared = 0
+        self.seen = pd.DataFrame({"row": [], "item": []}, dtype=np.int64)
+        if seen is not None:
+            row = pd.Index(self.ids).get_indexer(seen["id"].to_numpy())
+            self.seen = pd.DataFrame({"row": row, "item": seen["item"].to_numpy()})[row >= 0].sort_values("item")
+
+    def add(self, items: pa.RecordBatch) -> None:
+        """Compare with the next items, none of which is longer than those before."""
+        longest = items["length"][0].as_py()
+        reach = self.length * longest * (1 + 1e-9) + np.maximum(self.bonus, 0.0)
+        # Whoever has k items that no later one can reach is done; a tie might still go to a smaller id.
+        least = self.scores[:, -1]
+        users = np.flatnonzero(np.isnan(least) | (reach >= least * (1 - 1e-9 * np.sign(least))))
+        if not len(users):
+            return
+        ids = items["id"].to_numpy()
+        group = items["group"].to_pandas().to_numpy(dtype=np.float64, na_value=np.nan)
+        scores = self.x[users] @ matrix(items, "x", self.dim).T
+        scores = settle(scores + np.where(self.group[users, None] == group, self.bonus[users, None], 0.0))
+        self.compared += scores.size
+        scores = np.hstack([self.scores[users], scores])
+        known = np.hstack([self.items[users], np.broadcast_to(ids, (len(users), len(ids)))])
+        out = np.isnan(scores)
+        order = np.argsort(ids)
+        begin, end = np.searchsorted(self.seen["item"], [ids[order[0]], ids[order[-1]] + 1])
+        near = self.seen.iloc[begin:end]
+        place = np.minimum(np.searchsorted(ids[order], near["item"]), len(ids) - 1)
+        row = np.minimum(np.searchsorted(users, near["row"]), len(users) - 1)
+        found = (ids[order[place]] == near["item"].to_numpy()) & (users[row] == near["row"].to_numpy())
+        out[row[found], self.k + order[place[found]]] = True
+        keys = np.where(out, -np.inf, scores)
+        bound = np.partition(keys, -self.k, axis=1)[:, -self.k]
+        rows, cols = np.nonzero((keys >= bound[:, None]) & ~out)
+        best = np.lexsort((known[rows, cols], -keys[rows, cols], rows))
+        rows, cols = rows[best], cols[best]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        rows, cols, rank = rows[rank < self.k], cols[rank < self.k], rank[rank < self.k]
+        self.scores[users], self.items[users] = np.nan, -1
+        self.scores[users[rows], rank], self.items[users[rows], rank] = scores[rows, cols], known[rows, cols]
+
+    def batch(self) -> pa.RecordBatch:
+        rows, rank = np.nonzero(~np.isnan(self.scores))
+        found = [self.ids[rows], self.items[rows, rank], self.scores[rows, rank]]
+        return pa.record_batch([pa.array(x) for x in found], ["user_id", "item_id", "score"])
 
 
 def dot_top_k(
@@ -178,283 +202,105 @@ def dot_top_k(
     k: int = 5,
     exclude: DataFrame | None = None,
     user_bonus: DataFrame | None = None,
-    block_rows: int = DEFAULT_BLOCK,
+    block_rows: int = USERS_PER_BLOCK,
 ) -> DataFrame:
     """The ``k`` best items per user by ``user · item``, ranked 1..k.
 
-    ``users`` and ``items`` are ``(id, features array<double>)``. ``exclude``
-    holds ``(user_id, item_id)`` pairs that may not be returned (seen items).
-    ``user_bonus`` holds ``(id, bonus double, group int)`` for users, and items
-    may carry a ``group`` column: an item in the user's group gets the user's
-    bonus added to its score. Ties go to the smaller item id.
+    ``users`` and ``items`` are (id, features), each id once. ``exclude`` holds (user_id, item_id) pairs that may not be
+    returned (seen items). ``user_bonus`` holds (id, bonus, group) for users, and items may carry a ``group`` column: an
+    item in the user's group gets the user's bonus added to its score. Ties go to the smaller item id.
+
+    A block of users meets the items in the order of their vectors' length, longest first. No score exceeds the product
+    of both lengths, so users drop out as soon as the items left are too short to reach their ``k`` best.
     """
     spark = users.sparkSession
-    n_users, n_items = users.count(), items.count()
-    ub, ib = plan_blocks(spark, [n_users, n_items], [block_rows, 4 * block_rows], [False, True])
-
-    has_group = user_bonus is not None
+    ub, ib = plan_blocks(spark, [users.count(), items.count()], [block_rows, 1 << 40], [True, True])
     u = users.select("id", "features")
-    if has_group:
+    if user_bonus is not None:
         u = u.join(user_bonus.select("id", "bonus", "group"), "id", "left")
     else:
-        u = u.withColumn("bonus", F.lit(None).cast("double")).withColumn("group", F.lit(None).cast("int"))
-    left = replicate(
-        u.select(
-            block_of("id", ub).alias("ub"),
-            F.lit(0).alias("kind"),
-            F.col("id"),
-            F.lit(None).cast("long").alias("other"),
-            *feature_columns("x", dim),
-            F.col("bonus"),
-            F.col("group"),
-        ),
-        "ib",
-        ib,
+        u = u.select("*", F.lit(None).alias("bonus"), F.lit(None).alias("group"))
+
+    def rows(df: DataFrame, kind: int, at_u, at_i, vector: list, **given) -> DataFrame:
+        kinds = {"id": "long", "item": "long", "length": "double", "bonus": "double", "group": "int"}
+        known = [given.get(name, F.lit(None)).cast(type_).alias(name) for name, type_ in kinds.items()]
+        return df.select(at_u.alias("ub"), at_i.alias("ib"), F.lit(kind).alias("kind"), *known, *vector)
+
+    vector = feature_columns("x", dim)
+    length = F.sqrt(sum((x * x for x in (F.col("features")[k].cast("double") for k in range(dim))), F.lit(0.0)))
+    group = F.col("group") if "group" in items.columns else F.lit(None)
+    together = rows(
+        replicate(u, "__ib", ib), USER, block_of("id", ub), F.col("__ib"), vector,
+        id=F.col("id"), bonus=F.col("bonus"), group=F.col("group"),
+    ).unionByName(
+        rows(replicate(items, "__ub", ub), ITEM, F.col("__ub"), block_of("id", ib), vector, id=F.col("id"), length=length, group=group)
     )
     if exclude is not None:
-        ex = exclude.select(
-            block_of("user_id", ub).alias("ub"),
-            F.lit(1).alias("kind"),
-            F.col("user_id").alias("id"),
-            F.col("item_id").alias("other"),
-            *null_features("x", dim),
-            F.lit(None).cast("double").alias("bonus"),
-            F.lit(None).cast("int").alias("group"),
-            block_of("item_id", ib).alias("ib"),
-        )
-        left = left.unionByName(ex)
-    it = items.select("id", "features", (F.col("group") if "group" in items.columns else F.lit(None).cast("int")).alias("group"))
-    right = replicate(
-        it.select(
-            block_of("id", ib).alias("ib"),
-            F.col("id").alias("i_id"),
-            *feature_columns("i_x", dim),
-            F.col("group").alias("i_group"),
-        ),
-        "ub",
-        ub,
-    )
-
-    def task(lkey, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
-        users_pdf = lpdf[lpdf["kind"] == 0]
-        if users_pdf.empty or rpdf.empty:
-            return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
-        uid = users_pdf["id"].to_numpy(np.int64)
-        iid = rpdf["i_id"].to_numpy(np.int64)
-        s = matrix(users_pdf, "x", dim) @ matrix(rpdf, "i_x", dim).T
-        if has_group:
-            ug = users_pdf["group"].to_numpy(dtype=float, na_value=np.nan)
-            bonus = users_pdf["bonus"].to_numpy(dtype=float, na_value=0.0)
-            ig = rpdf["i_group"].to_numpy(dtype=float, na_value=np.nan)
-            s = s + np.where(ug[:, None] == ig[None, :], bonus[:, None], 0.0)
-        s = settle(s)
-        seen = lpdf[lpdf["kind"] == 1]
-        if not seen.empty:
-            rows = pd.Index(uid).get_indexer(seen["id"].to_numpy(np.int64))
-            cols = pd.Index(iid).get_indexer(seen["other"].to_numpy(np.int64))
-            ok = (rows >= 0) & (cols >= 0)
-            s[rows[ok], cols[ok]] = np.nan
-        order = _top_k_rows(s, iid, k)
-        if len(order) == 0:
-            return pd.DataFrame({"user_id": [], "item_id": [], "score": []})
-        picked = np.take_along_axis(s, order, axis=1)
-        keep = np.isfinite(picked)
-        r_idx = np.repeat(np.arange(len(uid)), order.shape[1]).reshape(order.shape)
-        return pd.DataFrame(
-            {
-                "user_id": uid[r_idx[keep]],
-                "item_id": iid[order[keep]],
-                "score": picked[keep],
-            }
+        at = block_of("user_id", ub), block_of("item_id", ib)
+        together = together.unionByName(
+            rows(exclude, SEEN, *at, null_features("x", dim), id=F.col("user_id"), item=F.col("item_id"))
         )
 
-    partial = (
-        left.groupBy("ub", "ib")
-        .cogroup(right.groupBy("ub", "ib"))
-        .applyInPandas(task, _TOPK_SCHEMA)
-    )
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[pa.RecordBatch]] = [[], []]
+        best = None
+        for batch in batches:
+            kinds = batch["kind"].to_numpy()
+            starts = np.searchsorted(kinds, [USER, SEEN, ITEM, ITEM + 1])
+            for kind in (USER, SEEN):
+                if starts[kind + 1] > starts[kind]:
+                    if best:
+                        raise RuntimeError("items came before the users that they are compared with")
+                    held[kind].append(batch.slice(starts[kind], starts[kind + 1] - starts[kind]))
+            if held[USER] and starts[ITEM] < len(batch):
+                seen = pa.Table.from_batches(held[SEEN]) if held[SEEN] else None
+                best = best or _BestItems(pa.Table.from_batches(held[USER]), seen, dim, k)
+                for start in range(starts[ITEM], len(batch), ITEMS_AT_ONCE):
+                    best.add(batch.slice(start, ITEMS_AT_ONCE))
+        if best:
+            yield best.batch()
+
+    longest_first = together.withColumn("place", -F.col("length"))
+    groups = ordered_groups(longest_first, ["ub", "ib"], ["kind", "place"], ub * ib)
+    partial = groups.applyInArrow(task, "user_id long, item_id long, score double")
     ranked = top_k_per_group(partial, ["user_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score")
 
 
 # ---------------------------------------------------------------------------
-# Neighbor-weighted sums
+# Distances
 
 
-_SUMS_SCHEMA = "id long, col long, total double"
-
-WEIGHTS = {
-    "inverse_distance": lambda d2: 1.0 / (1.0 + np.sqrt(d2)),
-    "distance": lambda d2: np.sqrt(d2),
-}
-
+def total_pair_distance(factors: DataFrame, dim: int, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row: ``users``, ``pairs`` = n(n-1)/2 and ``total``, the sum of
+    Euclidean distances over unordered pairs of distinct ids.
 
-def neighbor_sums(
-    targets: DataFrame,
-    neighbors: DataFrame,
-    values: DataFrame,
-    dim: int,
-    weight: str = "inverse_distance",
-    pairs: DataFrame | None = None,
-    columns: DataFrame | None = None,
-    block_rows: int = DEFAULT_BLOCK,
-    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
-    max_values: int = MAX_VALUES_PER_BLOCK,
-) -> DataFrame:
-    """``total(t, c) = sum over neighbors e of w(d(t, e)) * value(e, c)``.
-
-    ``targets`` and ``neighbors`` are ``(id, features)``; ``values`` is
-    ``(id, col, value)`` keyed by neighbor id. With ``pairs`` ``(id, col)``
-    only those target-column pairs are returned; otherwise every target is
-    paired with every column that has a value. Pairs whose column has no
-    neighbor value are not returned (their total is 0). ``weight`` is
-    ``inverse_distance`` (1 / (1 + d)) or ``distance`` (d).
-
-    ``columns`` ``(col)`` widens the dense output to every listed column:
-    a column without values then gets a total of 0 for every target. This is
-    done by giving each listed column a 0 value at one fixed neighbor, so it
-    flows through exactly one block.
+    Each pair of blocks meets in one task, once and not in both orders; no pair of ids is ever a row.
     """
-    spark = targets.sparkSession
-    if columns is not None:
-        anchor = neighbors.agg(F.min("id")).scalar()
-        zeros = columns.select(anchor.alias("id"), F.col("col"), F.lit(0.0).alias("value"))
-        values = values.select("id", "col", "value").unionByName(zeros)
-    weigh = WEIGHTS[weight]
-    n_t, n_e = targets.count(), neighbors.count()
-    n_c = values.select("col").distinct().count()
-    tb, _, cb = plan_blocks(spark, [n_t, 1, n_c], [block_rows, 1, 2 * block_rows], [True, False, True])
-    nb = neighbor_blocks(values, n_e, cb, max_neighbors, max_values)
-
-    left = replicate(
-        replicate(
-            targets.select(
-                block_of("id", tb).alias("tb"),
-                F.lit(0).alias("kind"),
-                "id",
-                F.lit(None).cast("long").alias("col"),
-                *feature_columns("x", dim),
-            ),
-            "nb",
-            nb,
-        ),
-        "cb",
-        cb,
-    )
-    if pairs is not None:
-        wanted = replicate(
-            pairs.select(
-                block_of("id", tb).alias("tb"),
-                F.lit(1).alias("kind"),
-                "id",
-                "col",
-                *null_features("x", dim),
-                block_of("col", cb).alias("cb"),
-            ),
-            "nb",
-            nb,
-        )
-        left = left.unionByName(wanted)
-    # The right side gets its own column names: when both sides come from the
-    # same DataFrame, shared attribute names would let the optimizer confuse them.
-    factor_rows = replicate(
-        replicate(
-            neighbors.select(
-                block_of("id", nb).alias("nb"),
-                F.lit(0).alias("n_kind"),
-                F.col("id").alias("n_id"),
-                F.lit(None).cast("long").alias("n_col"),
-                F.lit(None).cast("double").alias("n_value"),
-                *feature_columns("n_x", dim),
-            ),
-            "tb",
-            tb,
-        ),
-        "cb",
-        cb,
-    )
-    value_rows = replicate(
-        values.select(
-            block_of("id", nb).alias("nb"),
-            F.lit(1).alias("n_kind"),
-            F.col("id").alias("n_id"),
-            F.col("col").alias("n_col"),
-            F.col("value").cast("double").alias("n_value"),
-            *null_features("n_x", dim),
-            block_of("col", cb).alias("cb"),
-        ),
-        "tb",
-        tb,
+    n = factors.count()
+    blocks = plan_blocks(factors.sparkSession, [n], [block_rows], [False])[0]
+    while blocks * (blocks + 1) // 2 < 2 * _parallelism(factors.sparkSession) and blocks < n // 64:
+        blocks += 1
+    own = factors.select(block_of("id", blocks).alias("own"), *feature_columns("x", dim))
+    met = replicate(own, "other", blocks).select(
+        F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", *(f"x{k}" for k in range(dim))
     )
-    right = factor_rows.unionByName(value_rows)
-    want_pairs = pairs is not None
-    final = nb == 1
 
-    def task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": [], "col": [], "total": []})
-        if lpdf.empty or rpdf.empty:
-            return empty
-        tg = lpdf[lpdf["kind"] == 0]
-        vals = rpdf[rpdf["n_kind"] == 1]
-        if tg.empty or vals.empty:
-            return empty
-        nf = rpdf[rpdf["n_kind"] == 0]
-        t_ids = tg["id"].to_numpy(np.int64)
-        e_ids = nf["n_id"].to_numpy(np.int64)
-        e_pos = pd.Index(e_ids).get_indexer(vals["n_id"].to_numpy(np.int64))
-        ok = e_pos >= 0
-        if not ok.any():
-            return empty
-        cols, c_pos = np.unique(vals["n_col"].to_numpy(np.int64)[ok], return_inverse=True)
-        v = np.zeros((len(e_ids), len(cols)))
-        np.add.at(v, (e_pos[ok], c_pos), vals["n_value"].to_numpy(np.float64)[ok])
-        used = np.unique(e_pos[ok])
-        totals = weighted_totals(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used], v[used], weigh)
-        if final:
-            totals = settle(totals)
-        if want_pairs:
-            wp = lpdf[lpdf["kind"] == 1]
-            if wp.empty:
-                return empty
-            r = pd.Index(t_ids).get_indexer(wp["id"].to_numpy(np.int64))
-            c = pd.Index(cols).get_indexer(wp["col"].to_numpy(np.int64))
-            sel = (r >= 0) & (c >= 0)
-            return pd.DataFrame({"id": t_ids[r[sel]], "col": cols[c[sel]], "total": totals[r[sel], c[sel]]})
-        return pd.DataFrame(
-            {
-                "id": np.repeat(t_ids, len(cols)),
-                "col": np.tile(cols, len(t_ids)),
-                "total": totals.reshape(-1),
-            }
+    def task(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        low, high = key
+        x = matrix(pdf, "x", dim)
+        own = pdf["own"].to_numpy()
+        left, right = x[own == low], x[own == high]
+        total = sum(
+            np.sqrt(squared_distances(left[k : k + block_rows], right)).sum() for k in range(0, len(left), block_rows)
         )
+        return pd.DataFrame({"total": [float(total) / (2 if low == high else 1)]})
 
-    partial = (
-        left.groupBy("tb", "nb", "cb")
-        .cogroup(right.groupBy("tb", "nb", "cb"))
-        .applyInPandas(task, _SUMS_SCHEMA)
-    )
-    if nb == 1:
-        return partial
-    return partial.groupBy("id", "col").agg(F.sum("total").alias("total"))
-
-
-def total_pair_distance(factors: DataFrame, dim: int, block_rows: int = DEFAULT_BLOCK) -> DataFrame:
-    """One row: ``users``, ``pairs`` = n(n-1)/2 and ``total``, the sum of
-    Euclidean distances over unordered pairs of distinct ids.
-
-    Computed as half the sum over ordered pairs, block by block; no pair is
-    ever a row.
-    """
-    ones = factors.select("id", F.lit(0).cast("long").alias("col"), F.lit(1.0).alias("value"))
-    sums = neighbor_sums(factors, factors, ones, dim, weight="distance", block_rows=block_rows)
-    n = factors.agg(F.count(F.lit(1))).scalar()
-    total = sums.agg(F.coalesce(F.sum("total") / F.lit(2.0), F.lit(0.0))).scalar()
-    return factors.sparkSession.range(1).select(
-        n.cast("long").alias("users"),
-        (n * (n - F.lit(1)) / F.lit(2)).cast("long").alias("pairs"),
-        total.cast("double").alias("total"),
+    groups = ordered_groups(met, ["a", "b"], [], blocks * (blocks + 1) // 2)
+    return groups.applyInPandas(task, "total double").agg(
+        F.lit(n).cast("long").alias("users"),
+        F.lit(n * (n - 1) // 2).cast("long").alias("pairs"),
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
     )
 
 
@@ -521,11 +367,8 @@ def nearest_neighbors(factors: DataFrame, dim: int, k: int = 10, block_rows: int
         b = rpdf["r_id"].to_numpy(np.int64)
         d = np.sqrt(squared_distances(matrix(lpdf, "x", dim), matrix(rpdf, "r_x", dim)))
         d[a[:, None] == b[None, :]] = np.nan
-        order = _top_k_rows(-d, b, k)
-        picked = np.take_along_axis(d, order, axis=1)
-        keep = np.isfinite(picked)
-        r_idx = np.repeat(np.arange(len(a)), order.shape[1]).reshape(order.shape)
-        return pd.DataFrame({"item_id": a[r_idx[keep]], "neighbor_id": b[order[keep]], "distance": picked[keep]})
+        row, col = best_per_row(-d, b, k, np.isnan(d))
+        return pd.DataFrame({"item_id": a[row], "neighbor_id": b[col], "distance": d[row, col]})
 
     partial = (
         l_side.groupBy("lb", "rb")
@@ -573,384 +416,3 @@ def sampled_total_pair_distance(
         F.lit(pairs).cast("long").alias("pairs"),
         (F.col("m") * F.lit(float(pairs))).alias("total"),
     )
-
-
-# ---------------------------------------------------------------------------
-# Neighbor-weighted top-k, ranked inside the tasks
-
-_NTOPK_SCHEMA = "id long, col long, score double"
-
-
-def neighbor_top_k(
-    targets: DataFrame,
-    neighbors: DataFrame,
-    values: DataFrame,
-    columns: DataFrame,
-    dim: int,
-    k: int = 5,
-    exclude: DataFrame | None = None,
-    target_bonus: DataFrame | None = None,
-    per: str = "target",
-    weight: str = "inverse_distance",
-    block_rows: int = DEFAULT_BLOCK,
-    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
-    max_values: int = MAX_VALUES_PER_BLOCK,
-) -> DataFrame:
-    """Top ``k`` of ``score(t, c) = total(t, c) / divisor(c) + bonus`` per
-    target (``per='target'``) or per column (``per='column'``).
-
-    ``total`` is the neighbor-weighted sum of :func:`neighbor_sums`.
-    ``columns`` is the candidate universe ``(col, divisor, group)``: a column
-    without values scores ``0 / divisor``. ``target_bonus`` ``(id, bonus,
-    group)`` adds the target's bonus where its group equals the column's.
-    ``exclude`` ``(id, col)`` pairs are never returned. Ties go to the smaller
-    column id (per target) or target id (per column).
-
-    With a single neighbor block, each task sees every neighbor of its
-    columns, so scores are final inside the task and only the top ``k`` per
-    row (or column) and block leave it. With several neighbor blocks the
-    partial sums are added up first and the ranking is done with a window.
-    Columns: id, col, score, rank.
-    """
-    spark = targets.sparkSession
-    weigh = WEIGHTS[weight]
-    n_t, n_e = targets.count(), neighbors.count()
-    n_c = columns.count()
-    tb, _, cb = plan_blocks(spark, [n_t, 1, n_c], [block_rows, 1, 2 * block_rows], [True, False, True])
-    nb = neighbor_blocks(values, n_e, cb, max_neighbors, max_values)
-    if nb > 1:
-        return _neighbor_top_k_two_stage(
-            targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, tb, nb, cb
-        )
-
-    if target_bonus is not None:
-        tgt = targets.join(target_bonus.select("id", "bonus", "group"), "id", "left")
-    else:
-        tgt = targets.withColumn("bonus", F.lit(None).cast("double")).withColumn("group", F.lit(None).cast("int"))
-    left = replicate(
-        tgt.select(
-            block_of("id", tb).alias("tb"),
-            F.lit(0).alias("kind"),
-            "id",
-            F.lit(None).cast("long").alias("col"),
-            *feature_columns("x", dim),
-            F.col("bonus").cast("double").alias("bonus"),
-            F.col("group").cast("int").alias("group"),
-        ),
-        "cb",
-        cb,
-    )
-    if exclude is not None:
-        left = left.unionByName(
-            exclude.select(
-                block_of("id", tb).alias("tb"),
-                F.lit(1).alias("kind"),
-                "id",
-                "col",
-                *null_features("x", dim),
-                F.lit(None).cast("double").alias("bonus"),
-                F.lit(None).cast("int").alias("group"),
-                block_of("col", cb).alias("cb"),
-            )
-        )
-    factor_rows = replicate(
-        replicate(
-            neighbors.select(
-                F.lit(0).alias("n_kind"),
-                F.col("id").alias("n_id"),
-                F.lit(None).cast("long").alias("n_col"),
-                F.lit(None).cast("double").alias("n_value"),
-                *feature_columns("n_x", dim),
-                F.lit(None).cast("int").alias("n_group"),
-            ),
-            "tb",
-            tb,
-        ),
-        "cb",
-        cb,
-    )
-    value_rows = replicate(
-        values.select(
-            F.lit(1).alias("n_kind"),
-            F.col("id").alias("n_id"),
-            F.col("col").alias("n_col"),
-            F.col("value").cast("double").alias("n_value"),
-            *null_features("n_x", dim),
-            F.lit(None).cast("int").alias("n_group"),
-            block_of("col", cb).alias("cb"),
-        ),
-        "tb",
-        tb,
-    )
-    column_rows = replicate(
-        columns.select(
-            F.lit(2).alias("n_kind"),
-            F.lit(None).cast("long").alias("n_id"),
-            F.col("col").alias("n_col"),
-            F.col("divisor").cast("double").alias("n_value"),
-            *null_features("n_x", dim),
-            (F.col("group") if "group" in columns.columns else F.lit(None)).cast("int").alias("n_group"),
-            block_of("col", cb).alias("cb"),
-        ),
-        "tb",
-        tb,
-    )
-    right = factor_rows.unionByName(value_rows).unionByName(column_rows)
-    by_target = per == "target"
-
-    def task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": [], "col": [], "score": []})
-        if lpdf.empty or rpdf.empty:
-            return empty
-        tg = lpdf[lpdf["kind"] == 0]
-        cols_pdf = rpdf[rpdf["n_kind"] == 2]
-        if tg.empty or cols_pdf.empty:
-            return empty
-        t_ids = tg["id"].to_numpy(np.int64)
-        cols = cols_pdf["n_col"].to_numpy(np.int64)
-        divisor = cols_pdf["n_value"].to_numpy(np.float64)
-        totals = np.zeros((len(t_ids), len(cols)))
-        vals = rpdf[rpdf["n_kind"] == 1]
-        nf = rpdf[rpdf["n_kind"] == 0]
-        if not vals.empty and not nf.empty:
-            e_ids = nf["n_id"].to_numpy(np.int64)
-            e_pos = pd.Index(e_ids).get_indexer(vals["n_id"].to_numpy(np.int64))
-            c_pos = pd.Index(cols).get_indexer(vals["n_col"].to_numpy(np.int64))
-            ok = (e_pos >= 0) & (c_pos >= 0)
-            if ok.any():
-                used, e_local = np.unique(e_pos[ok], return_inverse=True)
-                v = np.zeros((len(used), len(cols)))
-                np.add.at(v, (e_local, c_pos[ok]), vals["n_value"].to_numpy(np.float64)[ok])
-                totals = weighted_totals(matrix(tg, "x", dim), matrix(nf, "n_x", dim)[used], v, weigh)
-        ex = lpdf[lpdf["kind"] == 1]
-        return _finish_block(
-            t_ids,
-            cols,
-            totals,
-            divisor,
-            tg["group"].to_numpy(dtype=float, na_value=np.nan),
-            tg["bonus"].to_numpy(dtype=float, na_value=0.0),
-            cols_pdf["n_group"].to_numpy(dtype=float, na_value=np.nan),
-            ex["id"].to_numpy(np.int64),
-            ex["col"].to_numpy(np.int64),
-            k,
-            by_target,
-        )
-
-    partial = (
-        left.groupBy("tb", "cb")
-        .cogroup(right.groupBy("tb", "cb"))
-        .applyInPandas(task, _NTOPK_SCHEMA)
-        .withColumn("score", F.when(~F.isnan("score"), F.col("score")))
-    )
-    group, tie = ("id", "col") if by_target else ("col", "id")
-    ranked = top_k_per_group(partial, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
-    return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))
-
-
-def _finish_block(t_ids, cols, totals, divisor, tgroup, bonus, cgroup, ex_ids, ex_cols, k, by_target) -> pd.DataFrame:
-    """Scores of one (target block, column block) from its final totals, and
-    the top ``k`` per target or per column."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        score = settle(totals) / divisor[None, :]
-    if not np.all(np.isnan(tgroup)):
-        score = score + np.where(tgroup[:, None] == cgroup[None, :], bonus[:, None], 0.0)
-    score = settle(score)
-    # 0 = scored, 1 = no score (a zero divisor: null, ranked last), 2 = excluded.
-    state = np.where(np.isfinite(score), 0, 1)
-    if len(ex_ids):
-        r = pd.Index(t_ids).get_indexer(ex_ids)
-        c = pd.Index(cols).get_indexer(ex_cols)
-        sel = (r >= 0) & (c >= 0)
-        state[r[sel], c[sel]] = 2
-    if by_target:
-        order = _ranked(score, state, cols, k)
-        rows = np.repeat(np.arange(len(t_ids)), order.shape[1]).reshape(order.shape)
-        keep = np.take_along_axis(state, order, axis=1) < 2
-        picked = np.take_along_axis(score, order, axis=1)
-        return pd.DataFrame({"id": t_ids[rows[keep]], "col": cols[order[keep]], "score": picked[keep]})
-    order = _ranked(score.T, state.T, t_ids, k)
-    rows = np.repeat(np.arange(len(cols)), order.shape[1]).reshape(order.shape)
-    keep = np.take_along_axis(state.T, order, axis=1) < 2
-    picked = np.take_along_axis(score.T, order, axis=1)
-    return pd.DataFrame({"id": t_ids[order[keep]], "col": cols[rows[keep]], "score": picked[keep]})
-
-
-def _ranked(score: np.ndarray, state: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Per row, the first k positions by state (scored, unscored, excluded),
-    then score descending, then id ascending."""
-    if score.shape[1] == 0:
-        return np.zeros((score.shape[0], 0), dtype=np.int64)
-    neg = np.where(state == 0, -score, 0.0)
-    id_keys = np.broadcast_to(ids, score.shape)
-    return np.lexsort((id_keys, neg, state), axis=-1)[:, :k]
-
-
-_PARTIAL_SCHEMA = "tb int, cb int, t_ids binary, cols binary, totals binary"
-
-
-def _neighbor_top_k_two_stage(targets, neighbors, values, columns, dim, k, exclude, target_bonus, per, weight, tb, nb, cb):
-    """Neighbor ranking when the neighbors of a column block span several blocks.
-
-    Stage one computes each (target, neighbor, column) block's partial totals
-    and emits them as one binary row per block. Stage two cogroups the
-    partials of a (target, column) block with that block's candidates,
-    divisors, bonuses and exclusions, adds the partials up and ranks inside
-    the task. Partial sums travel as packed arrays, never as one row per pair.
-    """
-    weigh = WEIGHTS[weight]
-    left = replicate(
-        replicate(targets.select(block_of("id", tb).alias("tb"), "id", *feature_columns("x", dim)), "nb", nb), "cb", cb
-    )
-    factor_rows = replicate(
-        replicate(
-            neighbors.select(
-                block_of("id", nb).alias("nb"),
-                F.lit(0).alias("n_kind"),
-                F.col("id").alias("n_id"),
-                F.lit(None).cast("long").alias("n_col"),
-                F.lit(None).cast("double").alias("n_value"),
-                *feature_columns("n_x", dim),
-            ),
-            "tb",
-            tb,
-        ),
-        "cb",
-        cb,
-    )
-    value_rows = replicate(
-        values.select(
-            block_of("id", nb).alias("nb"),
-            F.lit(1).alias("n_kind"),
-            F.col("id").alias("n_id"),
-            F.col("col").alias("n_col"),
-            F.col("value").cast("double").alias("n_value"),
-            *null_features("n_x", dim),
-            block_of("col", cb).alias("cb"),
-        ),
-        "tb",
-        tb,
-    )
-    right = factor_rows.unionByName(value_rows)
-
-    def partial_task(key, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"tb": [], "cb": [], "t_ids": [], "cols": [], "totals": []}).astype({"tb": "int32", "cb": "int32"})
-        if lpdf.empty or rpdf.empty:
-            return empty
-        vals = rpdf[rpdf["n_kind"] == 1]
-        nf = rpdf[rpdf["n_kind"] == 0]
-        if vals.empty or nf.empty:
-            return empty
-        t_ids = lpdf["id"].to_numpy(np.int64)
-        e_pos = pd.Index(nf["n_id"].to_numpy(np.int64)).get_indexer(vals["n_id"].to_numpy(np.int64))
-        ok = e_pos >= 0
-        if not ok.any():
-            return empty
-        cols, c_pos = np.unique(vals["n_col"].to_numpy(np.int64)[ok], return_inverse=True)
-        used, e_local = np.unique(e_pos[ok], return_inverse=True)
-        v = np.zeros((len(used), len(cols)))
-        np.add.at(v, (e_local, c_pos), vals["n_value"].to_numpy(np.float64)[ok])
-        totals = weighted_totals(matrix(lpdf, "x", dim), matrix(nf, "n_x", dim)[used], v, weigh)
-        return pd.DataFrame(
-            {
-                "tb": np.array([int(key[0])], dtype=np.int32),
-                "cb": np.array([int(key[2])], dtype=np.int32),
-                "t_ids": [t_ids.tobytes()],
-                "cols": [cols.astype(np.int64).tobytes()],
-                "totals": [np.ascontiguousarray(totals).tobytes()],
-            }
-        )
-
-    partials = (
-        left.groupBy("tb", "nb", "cb")
-        .cogroup(right.groupBy("tb", "nb", "cb"))
-        .applyInPandas(partial_task, _PARTIAL_SCHEMA)
-    )
-
-    tgt = targets.select("id")
-    if target_bonus is not None:
-        tgt = tgt.join(target_bonus.select("id", "bonus", "group"), "id", "left")
-    else:
-        tgt = tgt.withColumn("bonus", F.lit(None).cast("double")).withColumn("group", F.lit(None).cast("int"))
-    info_t = replicate(
-        tgt.select(
-            block_of("id", tb).alias("tb"),
-            F.lit(0).alias("kind"),
-            "id",
-            F.lit(None).cast("long").alias("col"),
-            F.col("bonus").cast("double").alias("value"),
-            F.col("group").cast("int").alias("group"),
-        ),
-        "cb",
-        cb,
-    )
-    info_c = replicate(
-        columns.select(
-            F.lit(1).alias("kind"),
-            F.lit(None).cast("long").alias("id"),
-            "col",
-            F.col("divisor").cast("double").alias("value"),
-            (F.col("group") if "group" in columns.columns else F.lit(None)).cast("int").alias("group"),
-            block_of("col", cb).alias("cb"),
-        ),
-        "tb",
-        tb,
-    )
-    info = info_t.unionByName(info_c)
-    if exclude is not None:
-        info = info.unionByName(
-            exclude.select(
-                block_of("id", tb).alias("tb"),
-                F.lit(2).alias("kind"),
-                "id",
-                "col",
-                F.lit(None).cast("double").alias("value"),
-                F.lit(None).cast("int").alias("group"),
-                block_of("col", cb).alias("cb"),
-            )
-        )
-    by_target = per == "target"
-
-    def finish_task(key, ppdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"id": [], "col": [], "score": []})
-        if ipdf.empty:
-            return empty
-        tg = ipdf[ipdf["kind"] == 0]
-        cl = ipdf[ipdf["kind"] == 1]
-        ex = ipdf[ipdf["kind"] == 2]
-        if tg.empty or cl.empty:
-            return empty
-        t_ids = tg["id"].to_numpy(np.int64)
-        cols = cl["col"].to_numpy(np.int64)
-        totals = np.zeros((len(t_ids), len(cols)))
-        t_index, c_index = pd.Index(t_ids), pd.Index(cols)
-        for row in ppdf.itertuples(index=False) if not ppdf.empty else []:
-            pt = np.frombuffer(row.t_ids, dtype=np.int64)
-            pc = np.frombuffer(row.cols, dtype=np.int64)
-            tot = np.frombuffer(row.totals, dtype=np.float64).reshape(len(pt), len(pc))
-            ri, ci = t_index.get_indexer(pt), c_index.get_indexer(pc)
-            okr, okc = ri >= 0, ci >= 0
-            totals[np.ix_(ri[okr], ci[okc])] += tot[np.ix_(okr, okc)]
-        return _finish_block(
-            t_ids,
-            cols,
-            totals,
-            cl["value"].to_numpy(np.float64),
-            tg["group"].to_numpy(dtype=float, na_value=np.nan),
-            tg["value"].to_numpy(dtype=float, na_value=0.0),
-            cl["group"].to_numpy(dtype=float, na_value=np.nan),
-            ex["id"].to_numpy(np.int64),
-            ex["col"].to_numpy(np.int64),
-            k,
-            by_target,
-        )
-
-    ranked_blocks = (
-        partials.groupBy("tb", "cb")
-        .cogroup(info.groupBy("tb", "cb"))
-        .applyInPandas(finish_task, _NTOPK_SCHEMA)
-        .withColumn("score", F.when(~F.isnan("score"), F.col("score")))
-    )
-    group, tie = ("id", "col") if by_target else ("col", "id")
-    ranked = top_k_per_group(ranked_blocks, [group], [F.col("score").desc_nulls_last(), F.col(tie).asc()], k)
-    return ranked.select("id", "col", "score", F.col("rank").cast("int").alias("rank"))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.functions.vectors import dot
-from latentrec.operators.blocks import MAX_NEIGHBORS_PER_BLOCK, neighbor_sums, neighbor_top_k
 from latentrec.operators.lineage import materialize
+from latentrec.operators.neighbors import TARGETS_PER_BLOCK, neighbor_sums, neighbor_top_k, pair_sums
 
 
 def dot_scores(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, dim: int) -> DataFrame:
@@ -82,8 +82,11 @@ def _neighbor_totals(
     neighbors = _with_ids(factors, interactions, key)
     tgt = neighbors if targets is None else _with_ids(factors, targets, key)
     p = None if pairs is None else pairs.select(F.col(key).alias("id"), F.col(col).alias("col"))
-    cols = None if columns is None else columns.select(F.col(col).alias("col")).distinct()
-    sums = neighbor_sums(tgt, neighbors, values, dim, pairs=p, columns=cols, block_rows=block_rows)
+    if p is not None:
+        sums = pair_sums(p, tgt, neighbors, values, dim, block_rows=block_rows)
+    else:
+        cols = None if columns is None else columns.select(F.col(col).alias("col")).distinct()
+        sums = neighbor_sums(tgt, neighbors, values, dim, columns=cols, block_rows=block_rows)
     return sums.select(F.col("id").alias(key), F.col("col").alias(col), "total")
 
 
@@ -94,7 +97,7 @@ def user_neighbor_scores(
     pairs: DataFrame | None = None,
     users: DataFrame | None = None,
     items: DataFrame | None = None,
-    block_rows: int = 1024,
+    block_rows: int = TARGETS_PER_BLOCK,
 ) -> DataFrame:
     """User-neighbor scores divided by ``n_i + 1``.
 
@@ -123,7 +126,7 @@ def item_neighbor_scores(
     dim: int,
     pairs: DataFrame | None = None,
     items: DataFrame | None = None,
-    block_rows: int = 1024,
+    block_rows: int = TARGETS_PER_BLOCK,
 ) -> DataFrame:
     """Item-neighbor scores divided by ``n_u + 1``.
 
@@ -132,19 +135,11 @@ def item_neighbor_scores(
     otherwise every item of ``items`` (default: rated items) against every
     user with ratings.
     """
-    users = interactions.select("user_id").distinct()
     if pairs is None:
-        tgt = items if items is not None else interactions.select("item_id").distinct()
-        p = None
+        wanted, columns = items if items is not None else interactions, interactions
     else:
-        tgt = pairs.select("item_id").distinct()
-        p = pairs
-    values = _values(interactions, "item_id", "user_id")
-    neighbors = _with_ids(item_factors, interactions, "item_id")
-    targets = _with_ids(item_factors, tgt, "item_id")
-    pp = None if p is None else p.select(F.col("item_id").alias("id"), F.col("user_id").alias("col"))
-    sums = neighbor_sums(targets, neighbors, values, dim, pairs=pp, columns=None if p is not None else users.select(F.col("user_id").alias("col")), block_rows=block_rows)
-    totals = sums.select(F.col("col").alias("user_id"), F.col("id").alias("item_id"), "total")
+        wanted, columns = pairs, None
+    totals = _neighbor_totals(interactions, item_factors, dim, "item_id", "user_id", wanted, pairs, columns, block_rows)
     if pairs is not None:
         totals = pairs.select("user_id", "item_id").join(totals, ["user_id", "item_id"], "left")
     counts = interactions.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
@@ -163,7 +158,7 @@ def distance_normalized_scores(
     pairs: DataFrame | None = None,
     users: DataFrame | None = None,
     items: DataFrame | None = None,
-    block_rows: int = 1024,
+    block_rows: int = TARGETS_PER_BLOCK,
 ) -> DataFrame:
     """User-neighbor sums divided by the total pair distance T (null when T = 0).
 
@@ -202,8 +197,7 @@ def user_neighbor_top_unseen(
     user_groups: DataFrame | None = None,
     item_groups: DataFrame | None = None,
     boost: float = 0.5,
-    block_rows: int = 1024,
-    max_neighbors: int = MAX_NEIGHBORS_PER_BLOCK,
+    block_rows: int = TARGETS_PER_BLOCK,
 ) -> DataFrame:
     """Each rater's ``n`` best unrated items of ``items`` by user-neighbor score.
 
@@ -225,7 +219,7 @@ def user_neighbor_top_unseen(
     if user_groups is not None and item_groups is not None:
         weighted = values.join(columns, "col").select("id", (F.col("value") / F.col("divisor")).alias("q"))
         q = weighted.groupBy("id").agg(F.sum("q").alias("value")).select("id", F.lit(0).cast("long").alias("col"), "value")
-        sums = neighbor_sums(targets, neighbors, q, dim, block_rows=block_rows, max_neighbors=max_neighbors)
+        sums = neighbor_sums(targets, neighbors, q, dim, block_rows=block_rows)
         size = catalog.agg(F.count(F.lit(1))).scalar()
         mean = sums.select("id", (F.col("total") / size).alias("m"))
         bonus = (
@@ -247,7 +241,6 @@ def user_neighbor_top_unseen(
         target_bonus=bonus,
         per="target",
         block_rows=block_rows,
-        max_neighbors=max_neighbors,
     )
     return ranked.select(F.col("id").alias("user_id"), "rank", F.col("col").alias("item_id"), "score")
 
@@ -258,7 +251,7 @@ def item_neighbor_top_unseen(
     dim: int,
     items: DataFrame,
     n: int = 5,
-    block_rows: int = 1024,
+    block_rows: int = TARGETS_PER_BLOCK,
 ) -> DataFrame:
     """Each rater's ``n`` best unrated items of ``items`` by item-neighbor score.
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from latentrec.functions.hashing import unit_hash
 from latentrec.operators import evaluation, factorize, prepare, ranking, scoring
-from latentrec.operators.blocks import dot_top_k, neighbor_top_k, total_pair_distance
+from latentrec.operators.blocks import dot_top_k, total_pair_distance
 from latentrec.operators.lineage import materialize
+from latentrec.operators.neighbors import neighbor_top_k
 from latentrec.sources.tables import read_movies, read_ratings
 
 COMPONENTS = 11

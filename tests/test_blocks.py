@@ -1,9 +1,10 @@
 """Blocked engines against brute force, with one block and with many."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from latentrec.operators import blocks, scoring
+from latentrec.operators import blocks, neighbors, scoring
 
 
 def _brute_user_neighbor(ratings, x, items, n, exclude_seen=True):
@@ -24,8 +25,8 @@ def _brute_user_neighbor(ratings, x, items, n, exclude_seen=True):
     return out
 
 
-@pytest.mark.parametrize("max_neighbors", [16384, 4])
-def test_user_neighbor_top_k_one_and_many_blocks(spark, max_neighbors):
+@pytest.mark.parametrize("block_rows", [4096, 4])
+def test_user_neighbor_top_k_one_and_many_blocks(spark, block_rows):
     rng = np.random.default_rng(11)
     users = list(range(1, 13))
     items = list(range(100, 120))
@@ -34,7 +35,7 @@ def test_user_neighbor_top_k_one_and_many_blocks(spark, max_neighbors):
     inter = spark.createDataFrame(ratings, "user_id long, item_id long, rating double")
     factors = spark.createDataFrame([(u, [float(v) for v in x[u]]) for u in users], "id long, features array<double>")
     catalog = spark.createDataFrame([(i,) for i in items], "item_id long")
-    got = scoring.user_neighbor_top_unseen(inter, factors, 3, catalog, n=4, max_neighbors=max_neighbors).collect()
+    got = scoring.user_neighbor_top_unseen(inter, factors, 3, catalog, n=4, block_rows=block_rows).collect()
     by_user = {}
     for r in sorted(got, key=lambda r: (r.user_id, r.rank)):
         by_user.setdefault(r.user_id, []).append(r.item_id)
@@ -42,14 +43,14 @@ def test_user_neighbor_top_k_one_and_many_blocks(spark, max_neighbors):
     assert by_user == {u: v for u, v in want.items() if v}
 
 
-@pytest.mark.parametrize("max_neighbors", [16384, 2])
-def test_neighbor_sums_match_dense_product(spark, max_neighbors):
+@pytest.mark.parametrize("block_rows", [4096, 2])
+def test_neighbor_sums_match_dense_product(spark, block_rows):
     rng = np.random.default_rng(5)
     x = rng.random((9, 4))
     vals = [(e, c, float(rng.normal())) for e in range(9) for c in range(6) if rng.random() < 0.5]
     f = spark.createDataFrame([(e, [float(v) for v in x[e]]) for e in range(9)], "id long, features array<double>")
     v = spark.createDataFrame(vals, "id long, col long, value double")
-    got = {(r.id, r.col): r.total for r in blocks.neighbor_sums(f, f, v, 4, max_neighbors=max_neighbors).collect()}
+    got = {(r.id, r.col): r.total for r in neighbors.neighbor_sums(f, f, v, 4, block_rows=block_rows).collect()}
     dense = np.zeros((9, 6))
     for e, c, val in vals:
         dense[e, c] += val
@@ -79,7 +80,7 @@ def test_zero_total_distance_gives_null_scores_in_id_order(spark):
     assert all(r.score is None for r in recs)
 
 
-def test_two_stage_ranking_matches_one_block_per_column_with_bonus(spark):
+def test_many_blocks_rank_like_one_per_column_with_bonus(spark):
     rng = np.random.default_rng(21)
     x = rng.random((15, 3))
     vals = [(e, c, float(rng.integers(1, 6))) for e in range(15) for c in range(10) if rng.random() < 0.4]
@@ -89,9 +90,63 @@ def test_two_stage_ranking_matches_one_block_per_column_with_bonus(spark):
     bonus = spark.createDataFrame([(e, 0.1 * e, e % 2) for e in range(15)], "id long, bonus double, group int")
     ex = spark.createDataFrame([(e, c) for e, c, _ in vals[::3]], "id long, col long")
     runs = []
-    for max_neighbors in (16384, 4):
-        got = blocks.neighbor_top_k(
-            f, f, v, cols, 3, k=3, exclude=ex, target_bonus=bonus, per="column", max_neighbors=max_neighbors
+    for block_rows in (4096, 4):
+        got = neighbors.neighbor_top_k(
+            f, f, v, cols, 3, k=3, exclude=ex, target_bonus=bonus, per="column", block_rows=block_rows
         ).collect()
         runs.append(sorted((r.col, r.rank, r.id, round(r.score, 9)) for r in got))
     assert runs[0] == runs[1] and len(runs[0]) == 12 * 3
+
+
+@pytest.mark.parametrize("sizes", [{}, {"block_rows": 3, "bin_rows": 4}])
+def test_sums_of_pairs_match_plain_sums_however_columns_are_cut(spark, sizes):
+    rng = np.random.default_rng(8)
+    x = rng.random((30, 3))
+    # Column 0 is popular: it has most of the values and pairs.
+    vals = [(e, c, float(rng.integers(1, 6))) for e in range(30) for c in range(8) if c == 0 or rng.random() < 0.2]
+    pairs = [(t, c) for t in range(30) for c in (0, 1, 2, 99) if c == 0 or rng.random() < 0.3]
+    f = spark.createDataFrame([(e, [float(v) for v in x[e]]) for e in range(30)], "id long, features array<double>")
+    v = spark.createDataFrame(vals, "id long, col long, value double")
+    p = spark.createDataFrame(pairs + pairs[:3], "id long, col long")
+    got = {(r.id, r.col): r.total for r in neighbors.pair_sums(p, f, f, v, 3, **sizes).collect()}
+    want = {
+        (t, c): sum(r / (1 + np.linalg.norm(x[t] - x[e])) for e, col, r in vals if col == c) for t, c in pairs if c != 99
+    }
+    assert got == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("block_rows", [1024, 3])
+def test_total_distance_visits_every_pair_once(spark, block_rows):
+    x = np.random.default_rng(9).random((25, 2))
+    f = spark.createDataFrame([(e, [float(v) for v in x[e]]) for e in range(25)], "id long, features array<double>")
+    row = blocks.total_pair_distance(f, 2, block_rows=block_rows).first()
+    want = sum(np.linalg.norm(x[a] - x[b]) for a in range(25) for b in range(a))
+    assert (row["users"], row["pairs"]) == (25, 300) and row["total"] == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("block_rows", [4096, 7])
+def test_best_items_equal_a_full_search(spark, block_rows):
+    rng = np.random.default_rng(10)
+    u, i = rng.normal(size=(40, 3)).round(1), (rng.normal(size=(300, 3)) * rng.random((300, 1)) ** 4).round(1)
+    users = spark.createDataFrame([(k, [float(v) for v in x]) for k, x in enumerate(u)], "id long, features array<double>")
+    items = spark.createDataFrame([(k, [float(v) for v in x]) for k, x in enumerate(i)], "id long, features array<double>")
+    scores = (u @ i.T).round(9)
+    seen = [(k, int(item)) for k in range(40) for item in np.argsort(-scores[k])[: k % 5]]
+    exclude = spark.createDataFrame(seen, "user_id long, item_id long")
+    got = {(r.user_id, r.rank): r.item_id for r in blocks.dot_top_k(users, items, 3, exclude=exclude, block_rows=block_rows).collect()}
+    want = {}
+    for k in range(40):
+        left = [item for item in range(300) if (k, item) not in seen]
+        want |= {(k, rank + 1): item for rank, item in enumerate(sorted(left, key=lambda item: (-scores[k, item], item))[:5])}
+    assert got == want
+
+
+def test_users_drop_out_when_no_item_left_can_reach_their_best():
+    ids = np.arange(1000)
+    length = np.linspace(100, 0, 1000)
+    items = pa.record_batch([pa.array(ids), pa.array(length), pa.array(length), pa.array([None] * 1000, pa.int32())], ["id", "length", "x0", "group"])
+    users = pa.table({"id": [1, 2], "x0": [1.0, 2.0], "bonus": pa.array([None, None], pa.float64()), "group": pa.array([None, None], pa.int32())})
+    best = blocks._BestItems(users, None, 1, 5)
+    for start in range(0, 1000, 50):
+        best.add(items.slice(start, 50))
+    assert best.items.tolist() == [[0, 1, 2, 3, 4]] * 2 and best.compared == 2 * 50
