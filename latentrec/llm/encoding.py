@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+#: Words in each of two memories.
 MAX_REMEMBERED = 400_000
 #: Encoding takes about fifty times a text's size in memory, and several workers share an executor.
 SLICE_BYTES = 2 << 20
@@ -31,17 +33,24 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Where the file folds case itself, "The" and "the" can share one entry.
         self.folds_case = "Lowercase" in str(self.tokenizer.normalizer)
 
     def _ids(self, parts: list[str]) -> list[bytes]:
-        new = [x for x in parts if x not in self.remembered]
-        if len(self.remembered) + len(new) > MAX_REMEMBERED:
-            self.remembered, new = {}, parts
+        if len(self.remembered) > MAX_REMEMBERED:
+            self.older, self.remembered = self.remembered, {}
+        # Words that still occur move on from the older memory; the others go with it.
+        missing = [x for x in parts if x not in self.remembered]
+        self.remembered.update((x, self.older[x]) for x in missing if x in self.older)
+        new = [x for x in missing if x not in self.older]
         for k in range(0, len(new), WORDS_AT_ONCE):
             words = new[k : k + WORDS_AT_ONCE]
-            encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            self.remembered.update(zip(words, (np.array(x.ids, "<u4").tobytes() for x in encoded), strict=True))
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            # One array for all words; an array for each takes longer than the ids themselves.
+            raw = np.fromiter(chain.from_iterable(lists), "<u4").tobytes()
+            ends = [4 * end for end in accumulate(map(len, lists))]
+            self.remembered.update(zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
         return [self.remembered[x] for x in parts]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,14 +67,11 @@ class Encoder:
         parts = pc.split_pattern(cut, "\x00")
         coded = parts.flatten().dictionary_encode()
         ids = self._ids(coded.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        begins = np.cumsum(lengths) - lengths
-        codes = coded.indices.to_numpy()
-        each = lengths[codes]
-        ends = np.cumsum(each)
-        out = flat[np.repeat(begins[codes] - (ends - each), each) + np.arange(each.sum())]
-        starts = np.concatenate([[0], ends])[parts.offsets.to_numpy()]
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        known = pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        placed = known.take(coded.indices)
+        out = placed.flatten().to_numpy()
+        starts = (placed.offsets.to_numpy() - placed.offsets[0].as_py())[parts.offsets.to_numpy()]
         if pc.any(marked).as_py():
             whole = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             out = np.concatenate([np.array(x.ids, "<u4") for x in whole])
