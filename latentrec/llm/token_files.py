@@ -144,7 +144,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row for each file, so a single ordered window is small.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("file").mapInArrow(read, DOCUMENTS)
+    # An explicit number, so that Spark doesn't merge the small partitions that stand for whole files.
+    return placed.repartition(max(1, files.count()), "file").mapInArrow(read, DOCUMENTS)
 
 
 def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
