@@ -79,12 +79,16 @@ def _covered(spans: Column) -> Column:
     )
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``row`` (the document as it came), n_words, n_hit and item_ids for every document.
+def text_key(text: str) -> Column:
+    """Stands for a text: copies share it."""
+    return F.md5(F.coalesce(text, F.lit("")))
 
-    n_hit counts the words inside a passage shared with an item; item_ids lists those items, sorted as strings.
-    ``docs`` has text; ``benchmark`` has item_id and text. Null and empty texts have no words. Items without words
-    or id match nothing; an id that repeats counts once.
+
+def shared_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """key, n_words, n_hit and item_ids of every different text in ``docs`` that shares a passage with an item.
+
+    n_hit counts the words inside shared passages; item_ids lists the items, sorted as strings. ``docs`` has text;
+    ``benchmark`` has item_id and text. Items without words or id match nothing; an id that repeats counts once.
     """
     items = stored(
         benchmark.select(F.col("item_id").alias("id"), words("text").alias("words"))
@@ -100,63 +104,70 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """What ``make`` gives for an item's own length."""
         return F.coalesce(*(F.when(F.col("length") == length, make(length)) for length in lengths))
 
-    known = stored(
-        items.select(
-            "id",
-            "length",
-            by_length(lambda length: fingerprints("words", length)).alias("prints"),
-            by_length(lambda length: windows("words", length)).alias("windows"),
-        ),
+    known_prints = stored(
+        items.select(F.explode(by_length(lambda length: fingerprints("words", length))).alias("print")).distinct(),
         "benchmark-fingerprints",
     )
-    # Copies of a text have one key, so they are looked up once.
-    texts = docs.select(F.xxhash64("text").alias("key"), words("text").alias("words"))
+    known_windows = stored(
+        items.select("id", "length", F.explode(by_length(lambda length: windows("words", length))).alias("window")).distinct(),
+        "benchmark-windows",
+    )
     prints = F.array_distinct(F.flatten(F.array(*(fingerprints("words", length) for length in lengths))))
-    hits = (
-        texts.select("key", F.explode(prints).alias("print"))
-        .join(known.select("id", F.explode("prints").alias("print")), "print")
-        .select("key", "id")
-        .distinct()
+    hits = stored(
+        docs.select(text_key("text").alias("key"), words("text").alias("words"))
+        .select("key", F.explode(prints).alias("print"))
+        .join(known_prints, "print", "left_semi")
+        .select("key")
+        .distinct(),
+        "texts-with-benchmark-fingerprints",
     )
-    found = stored(
-        hits.join(known.select("id", "length", "windows"), "id")
+    # Only texts with a hit are read on, each once.
+    texts = (
+        docs.select(text_key("text").alias("key"), "text")
+        .join(hits, "key", "left_semi")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("id", "length", "windows")).alias("items")),
-        "benchmark-hits",
+        .agg(F.first("text").alias("text"))
+        .select("key", words("text").alias("words"))
     )
-    candidates = docs.select(
-        F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("key"), words("text").alias("words")
-    ).join(found, "key", "left")
-
-    def spans(length: int) -> Column:
-        """Where the document repeats a window of ``length`` words."""
-        known = F.flatten(F.transform(F.filter("items", lambda x: x["length"] == length), lambda x: x["windows"]))
-        at = _named(
-            known,
-            lambda known: F.transform(
-                windows("words", length), lambda window, at: F.when(F.array_contains(known, window), at)
-            ),
-        )
-        return F.transform(F.array_compact(at), lambda at: F.struct(at.alias("start"), (at + length).alias("end")))
 
-    def shared(length: int) -> Column:
-        """The items of which the document repeats a window of ``length`` words."""
-        return _named(
+    def placed(length: int) -> Column:
+        """Every window of ``length`` words with its place."""
+        return F.transform(
             windows("words", length),
-            lambda own: F.filter(
-                "items", lambda item: (item["length"] == length) & F.arrays_overlap(item["windows"], own)
-            ),
+            lambda window, at: F.struct(F.lit(length).alias("length"), window.alias("window"), at.alias("start")),
         )
 
-    matched = F.col("items").isNotNull()
-    ids = F.array_sort(F.array_distinct(F.transform(
-        F.flatten(F.array(*map(shared, lengths))), lambda item: item["id"].cast("string")
-    )))
-    return candidates.select(
-        "row",
-        F.size("words").alias("n_words"),
-        F.when(matched, _covered(F.flatten(F.array(*map(spans, lengths))))).otherwise(0).alias("n_hit"),
-        F.when(matched, ids).otherwise(F.array().cast("array<string>")).alias("item_ids"),
+    places = F.flatten(F.array(*map(placed, lengths)))
+    found = (
+        texts.select("key", F.size("words").alias("n_words"), F.explode(places).alias("place"))
+        .select("key", "n_words", "place.*")
+        .join(known_windows, ["length", "window"])
+        .groupBy("key", "n_words")
+        .agg(
+            # As many spans as the text has words, at most, for each length.
+            F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"),
+            F.collect_set(F.col("id").cast("string")).alias("item_ids"),
+        )
+    )
+    return stored(
+        found.select("key", "n_words", _covered(F.col("spans")).alias("n_hit"), F.array_sort("item_ids").alias("item_ids")),
+        "shared-passages",
+    )
+
+
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """``row``, n_words, n_hit and item_ids, as in ``shared_passages``, for every document.
+
+    ``row`` holds the columns that ``carry`` names, by default all. Null and empty texts have no words.
+    """
+    found = shared_passages(docs, benchmark).drop("n_words")
+    none = F.array().cast("array<string>")
+    return (
+        docs.select(
+            F.struct(*(carry or docs.columns)).alias("row"), text_key("text").alias("key"), F.size(words("text")).alias("n_words")
+        )
+        .join(found, "key", "left")
+        .select("row", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("item_ids", none).alias("item_ids"))
     )
 
 
@@ -165,12 +176,14 @@ CONTAMINATED = "n_hit > 0 and 20 * n_hit >= n_words"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents of which less than a twentieth repeats benchmark passages, with the columns they came with."""
-    return benchmark_overlap(docs, benchmark).where(f"not ({CONTAMINATED})").select("row.*")
+    bad = shared_passages(docs, benchmark).where(CONTAMINATED).select(F.col("key").alias("__contaminated"))
+    return docs.join(bad, text_key("text") == F.col("__contaminated"), "left_anti")
 
 
 def corpus_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document of the corpus."""
-    overlap = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    overlap = benchmark_overlap(docs, benchmark, carry=["doc_id"])
     return overlap.select(
         "row.doc_id",
         F.col("n_words").cast("long").alias("n_words"),
