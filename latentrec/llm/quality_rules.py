@@ -21,6 +21,8 @@ from latentrec.llm.words import by_slices, space_separated
 from latentrec.sources.tables import read_table
 
 WINDOW = 5
+#: Measuring takes about sixty times a slice's size in memory, and several workers share an executor.
+SLICE_BYTES = 2 << 20
 MEASURES = (
     "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_lines:bigint,"
     "n_dup_lines:bigint,n_repeat_words:bigint,n_shouted:bigint>"
@@ -81,7 +83,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _measure_batch(texts: pa.Array) -> pa.Array:
-    return by_slices(texts, _measure)
+    return by_slices(texts, _measure, SLICE_BYTES)
 
 
 def measures(text: str) -> Column:
@@ -174,11 +176,15 @@ def reject_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and lang, which is the stratum. Null and empty texts fail the base rules.
     """
-    labelled = docs.join(labels.select(F.col("doc_id")).distinct(), "doc_id", "left_semi")
-    cutoffs = certified_cutoffs(
-        labelled.select("doc_id", F.col("lang").alias("stratum"), measures("text").alias("measures")), labels
+    # Texts are written once beside their measures, so they are neither measured twice nor shuffled.
+    measured = stored(
+        docs.select(
+            F.struct(*docs.columns).alias("row"), "doc_id", F.col("lang").alias("stratum"), measures("text").alias("measures")
+        ),
+        "measured-documents",
     )
-    return docs.where(kept(measures("text"), F.col("lang"), cutoffs))
+    cutoffs = certified_cutoffs(measured.select("doc_id", "stratum", "measures"), labels)
+    return measured.where(kept(F.col("measures"), F.col("stratum"), cutoffs)).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
-def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Apply ``function`` to one run of texts after another."""
-    parts = [function(texts[part]) for part in text_slices(texts)]
+def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES) -> pa.Array:
+    """Apply ``function`` to one run of texts, of about ``limit`` bytes, after another."""
+    parts = [function(texts[part]) for part in text_slices(texts, limit)]
     return pa.concat_arrays(parts) if parts else function(texts)
