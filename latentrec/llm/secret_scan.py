@@ -35,9 +35,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 INTRODUCED = re.compile(
     r"""://[^\s:/@]*:(?=([^\s/@]+)@)"""
     r"""|(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|key|auth|bearer)"""
-    r"""(?=(?:[^\n:=]{0,24}?(?:[:=]>?|\s(?:is|ist|est|es)\s)|\s)\s*["'`(<]*([^\s"'`()<>,;]{6,}))""",
+    r"""(?=(?:[^\n:=]{0,24}?(?:[:=]>?|\s(?:is|ist|est|es)\s)|\s)\s*["'`(<]*([^\s"'`()<>,;]{6}))""",
     re.ASCII | re.IGNORECASE,
 )
+#: Ends such a value, of which the expression above takes only the first characters.
+VALUE_END = re.compile(r"""[\s"'`()<>,;]""", re.ASCII)
 #: What a pattern leaves of a run is judged from this length on.
 REST = 6
 #: Beginnings, middles and ends of syllables, for words that look ordinary.
@@ -70,7 +72,16 @@ def _context(text: str, start: int, end: int) -> str:
 def _candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Start and end of everything outside the ``taken`` spans that may be a credential."""
     runs = [m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])]
-    runs += [m.span(m.lastindex) for m in INTRODUCED.finditer(text)]
+    reach = 0
+    for m in INTRODUCED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 2:
+            # Many words may introduce the rest of one value, whose end is looked for once.
+            if start >= reach:
+                stop = VALUE_END.search(text, end)
+                reach = stop.start() if stop else len(text)
+            end = reach
+        runs.append((start, end))
     joined: list[tuple[int, int]] = []
     for start, end in sorted(runs):
         if joined and start < joined[-1][1]:
@@ -335,7 +346,7 @@ def secret_spans(found: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[removed]") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``, with the columns they came with.
 
-    n_chars follows the new text. Null and empty texts stay as they are.
+    A column n_chars follows the new text. Null and empty texts stay as they are.
     """
     found = stored(docs.select(findings("text").alias("found")).where("size(found) > 0"), "secret-findings")
     network = docs.sparkSession.sparkContext.broadcast(trained_network(found))
@@ -353,7 +364,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[removed]") -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    return docs.withColumn("text", F.arrow_udf(masked, "string")("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    clean = docs.withColumn("text", F.arrow_udf(masked, "string")("text"))
+    return clean.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,7 +382,8 @@ def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda x: x["kind"] != KINDS[3])
     return spans.select(
         "doc_id",
-        *map(count, KINDS),
+        *map(count, KINDS[:3]),
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
+        count(KINDS[3]),
     )
