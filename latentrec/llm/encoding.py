@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words in each of two memories.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 200_000
 #: Encoding takes about fifty times a text's size in memory, and several workers share an executor.
 SLICE_BYTES = 2 << 20
 WORDS_AT_ONCE = 10_000

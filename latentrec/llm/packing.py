@@ -147,6 +147,8 @@ def pack_documents(
                     packer.add(doc_id, ids[start:end])
                 yield packed(last=False)
         yield packed(last=True)
+        # Python workers live on for other tasks and would keep this memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 

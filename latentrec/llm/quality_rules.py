@@ -83,7 +83,10 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 
 def _measure_batch(texts: pa.Array) -> pa.Array:
-    return by_slices(texts, _measure, SLICE_BYTES)
+    measured = by_slices(texts, _measure, SLICE_BYTES)
+    # Python workers live on for other tasks and would keep this memory.
+    pa.default_memory_pool().release_unused()
+    return measured
 
 
 def measures(text: str) -> Column:
