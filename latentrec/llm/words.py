@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+#: Working on a slice can take sixty times its size in memory, and several workers share an executor.
+SLICE_BYTES = 2 << 20
 _NOT_ALPHANUMERIC = r"[\x00-/:-`{-\x7f]+"
 
 
@@ -65,7 +66,10 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
-def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES) -> pa.Array:
-    """Apply ``function`` to one run of texts, of about ``limit`` bytes, after another."""
-    parts = [function(texts[part]) for part in text_slices(texts, limit)]
-    return pa.concat_arrays(parts) if parts else function(texts)
+def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Apply ``function`` to one run of texts, of about ``SLICE_BYTES``, after another."""
+    parts = [function(texts[part]) for part in text_slices(texts)]
+    result = pa.concat_arrays(parts) if parts else function(texts)
+    # Python workers live on for other tasks and would keep this memory.
+    pa.default_memory_pool().release_unused()
+    return result
