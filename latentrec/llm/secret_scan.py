@@ -348,7 +348,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[removed]") -> DataFrame:
 
     A column n_chars follows the new text. Null and empty texts stay as they are.
     """
-    found = stored(docs.select(findings("text").alias("found")).where("size(found) > 0"), "secret-findings")
+    found = stored(docs.select(findings("text").alias("found")), "secret-findings")
     network = docs.sparkSession.sparkContext.broadcast(trained_network(found))
 
     def masked(texts: pa.Array) -> pa.Array:
