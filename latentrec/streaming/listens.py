@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the play log.
 
 Both jobs read Parquet files of raw play-log rows as they land in a folder and
-keep their progress in a checkpoint folder. If a job stops after writing a
-batch but before recording it, the restart repeats the same batch (the file
-source logs which files each batch holds) and replaces what it wrote, so
-nothing is lost or counted twice.
+keep their progress in a checkpoint folder. If a job stops in the middle of a
+batch, the restart repeats the same batch (the file source logs which files each
+batch holds). Counts then start from the state before that batch, and cleaned rows
+replace what the batch wrote, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latentrec.operators import prepare
 from latentrec.sources.schemas import PLAY_LOG_SCHEMA
-from latentrec.streaming.versions import read_version, write_version
+from latentrec.streaming.state import aggregation_state, start_aggregation
 
 COUNTS = "user_id long, label string, plays long"
 LISTENS = "user_id long, label string, traid string, played_at string"
@@ -46,35 +46,18 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def start_listen_counts(
     spark: SparkSession,
     source_dir: str,
-    output_dir: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the listen-count stream, which keeps one row per (user_id, label) in ``<output_dir>/counts``.
-
-    Every batch is counted first and then added to the table of the batches before it. A batch that is repeated
-    after a stop is added to that same table again, so it never counts twice.
-    """
-    counts_path = os.path.join(output_dir, "counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = prepare.label_counts(prepare.clean_listens(batch)).select("user_id", "label", "plays")
-        known = read_version(spark, counts_path, COUNTS, before=batch_id)
-        added = known.unionByName(fresh).groupBy("user_id", "label").agg(F.sum("plays").alias("plays"))
-        write_version(added, counts_path, batch_id)
-
-    writer = read_play_log_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(handle).option(
-        "checkpointLocation", checkpoint
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the listen-count stream; ``listen_counts_table`` reads the current counts from ``checkpoint``."""
+    clean = prepare.clean_listens(read_play_log_stream(spark, source_dir, files_per_batch))
+    return start_aggregation(prepare.label_counts(clean), checkpoint, available_now)
 
 
-def listen_counts_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current counts: user_id, label, plays; empty before the first batch."""
-    return read_version(spark, os.path.join(output_dir, "counts"), COUNTS)
+def listen_counts_table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current counts, one row per listener and label: user_id, label, plays; empty before the first batch."""
+    return aggregation_state(spark, checkpoint, ["key.user_id", "key.label", "value.count"], COUNTS)
 
 
 def start_listens_cleaning(

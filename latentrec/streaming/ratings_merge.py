@@ -1,45 +1,40 @@
-"""Idempotent upserts of rating events into a stored interactions table.
+"""Upserts of rating events, as they arrive, into a table with one row per user and film.
 
-The table holds the winning event of every (user_id, item_id). Withdrawn pairs are kept in a table of their
-own, so that an older event which arrives late can't bring them back. Both are merged by the same
-maximum, so batches may come in any order and any number of times.
+The table is the state of a streaming maximum. It keeps the winning event of every pair, also where that withdraws
+the rating, so that an older event which arrives late can't bring it back. A maximum doesn't depend on order or
+repeats: batches may come in any order and any number of times.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from latentrec.operators.lineage import materialize
-from latentrec.operators.prepare import latest_ratings, usable_ratings
-from latentrec.streaming.versions import latest_version, read_version, write_version
+from latentrec.operators.prepare import latest_ratings
+from latentrec.sources.schemas import RATINGS_SCHEMA
+from latentrec.streaming.state import aggregation_state, start_aggregation
 
-EVENTS = "user_id long, item_id long, rating double, timestamp long"
-COLUMNS = ["user_id", "item_id", "rating", "timestamp"]
+INTERACTIONS = "user_id long, item_id long, rating double, timestamp long"
 
 
-def merge_ratings(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
-    """Merge one batch of rating events and return the table's new version.
+def start_ratings_merge(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start merging the Parquet files of rating events that arrive in ``source_dir``.
 
-    Rows with a null item_id or rating are ignored. Merging a batch again, or after a merge that was cut short,
-    gives the same table.
+    Rows with a null item_id or rating are ignored. ``interactions_table`` reads the result from ``checkpoint``.
     """
-    current, withdrawn = os.path.join(table_path, "current"), os.path.join(table_path, "withdrawn")
-    version = (latest_version(spark, current) or 0) + 1
-    # ``before`` leaves out what a merge that was cut short may have written.
-    events = (
-        read_version(spark, current, EVENTS)
-        .unionByName(read_version(spark, withdrawn, EVENTS, before=version))
-        .unionByName(usable_ratings(batch).select(COLUMNS))
-    )
-    winners = materialize(latest_ratings(events).select(COLUMNS))
-    write_version(winners.where("rating = 0"), withdrawn, version)
-    write_version(winners.where("rating != 0"), current, version)
-    return version
-
-
-def interactions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """One stored row per pair whose latest event is a nonzero rating: user_id, item_id, rating, timestamp."""
-    return read_version(spark, os.path.join(table_path, "current"), EVENTS)
+    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return start_aggregation(latest_ratings(reader.parquet(source_dir)), checkpoint, available_now)
+
+
+def interactions_table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """One row per pair whose latest event is a nonzero rating: user_id, item_id, rating, timestamp."""
+    winner = ["key.user_id", "key.item_id", "value.max.rating", "value.max.timestamp"]
+    return aggregation_state(spark, checkpoint, winner, INTERACTIONS).where("rating != 0")

@@ -1,110 +1,97 @@
-"""Streams survive a restart; merges are idempotent and order-free."""
+"""Streams survive a restart and a stop in the middle of a batch; merges don't depend on order or repeats."""
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from latentrec.operators import prepare
 from latentrec.sources.tables import read_listens, read_ratings
 from latentrec.streaming import listens as streams
 from latentrec.streaming import ratings_merge
-from latentrec.streaming.versions import read_version, write_version
-
-
-def _two_runs(spark, sf, scratch, start):
-    source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "progress"))
-    raw = read_listens(spark, sf)
-    parts = raw.withColumn("p", F.pmod(F.xxhash64(*raw.columns), F.lit(4)))
-    for p in (0, 1):
-        parts.filter(F.col("p") == p).drop("p").write.parquet(os.path.join(source, f"part={p}"))
-    q = start(spark, source, out, ckpt, files_per_batch=1)
-    q.awaitTermination()
-    for p in (2, 3):
-        parts.filter(F.col("p") == p).drop("p").write.parquet(os.path.join(source, f"part={p}"))
-    q = start(spark, source, out, ckpt, files_per_batch=1)
-    q.awaitTermination()
-    return out
-
-
-def test_listen_counts_stream_equals_batch(spark, sf0001, scratch_dir):
-    out = _two_runs(spark, sf0001, scratch_dir, streams.start_listen_counts)
-    got = streams.listen_counts_table(spark, out)
-    want = prepare.label_counts(prepare.clean_listens(read_listens(spark, sf0001)))
+
+EVENTS = "user_id long, item_id long, rating double, timestamp long"
+
+
+def _same(got, want):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _arrive(df, source, name):
+    """``df`` as one more file of the folder."""
+    df.coalesce(1).write.parquet(os.path.join(source, name))
+
+
+def _parts(df, n):
+    tagged = df.withColumn("p", F.pmod(F.xxhash64(*df.columns), F.lit(n)))
+    return [tagged.where(F.col("p") == p).drop("p") for p in range(n)]
+
+
+def test_listen_counts_continue_after_a_stop_in_the_middle_of_a_batch(spark, sf0001, scratch_dir):
+    source, progress = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "progress")
+    parts = _parts(read_listens(spark, sf0001), 4)
+    for k in (0, 1):
+        _arrive(parts[k], source, f"part={k}")
+    streams.start_listen_counts(spark, source, progress, files_per_batch=2).awaitTermination()
+    for k in (2, 3):
+        _arrive(parts[k], source, f"part={k}")
+    # Corrupted for the test: the second batch fails while it reads this file.
+    folder = os.path.join(source, "part=3")
+    broken = next(os.path.join(folder, x) for x in os.listdir(folder) if x.endswith(".parquet"))
+    with open(broken, "rb") as file:
+        whole = file.read()
+    with open(broken, "wb") as file:
+        file.write(b"not Parquet")
+    os.remove(os.path.join(folder, f".{os.path.basename(broken)}.crc"))
+    with pytest.raises(StreamingQueryException):
+        streams.start_listen_counts(spark, source, progress, files_per_batch=2).awaitTermination()
+    _same(
+        streams.listen_counts_table(spark, progress),
+        prepare.label_counts(prepare.clean_listens(parts[0].unionByName(parts[1]))),
+    )
+    with open(broken, "wb") as file:
+        file.write(whole)
+    streams.start_listen_counts(spark, source, progress, files_per_batch=2).awaitTermination()
+    _same(
+        streams.listen_counts_table(spark, progress),
+        prepare.label_counts(prepare.clean_listens(read_listens(spark, sf0001))),
+    )
+
+
 def test_cleaning_stream_keeps_or_quarantines_every_row(spark, sf0001, scratch_dir):
-    out = _two_runs(spark, sf0001, scratch_dir, streams.start_listens_cleaning)
+    source, out, progress = (os.path.join(scratch_dir, n) for n in ("source", "out", "progress"))
+    for k, part in enumerate(_parts(read_listens(spark, sf0001), 4)):
+        _arrive(part, source, f"part={k}")
+        if k % 2:
+            streams.start_listens_cleaning(spark, source, out, progress, files_per_batch=1).awaitTermination()
     clean = streams.cleaned_listens_table(spark, out)
-    bad = streams.quarantined_listens_table(spark, out)
-    assert clean.count() + bad.count() == read_listens(spark, sf0001).count()
-    want = prepare.clean_listens(read_listens(spark, sf0001))
-    assert clean.exceptAll(want).count() == 0 and want.exceptAll(clean).count() == 0
+    assert clean.count() + streams.quarantined_listens_table(spark, out).count() == read_listens(spark, sf0001).count()
+    _same(clean, prepare.clean_listens(read_listens(spark, sf0001)))
 
 
-def test_merge_is_idempotent_and_order_free(spark, sf0001, scratch_dir):
+def test_merge_does_not_depend_on_order_or_repeats(spark, sf0001, scratch_dir):
     ratings = read_ratings(spark, sf0001)
-    tagged = ratings.withColumn("b", F.pmod(F.xxhash64(*ratings.columns), F.lit(3)))
-    batches = [tagged.filter(F.col("b") == b).drop("b") for b in range(3)]
-    a, b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
-    for batch in batches:
-        ratings_merge.merge_ratings(spark, a, batch)
-    for batch in reversed(batches + batches[:1]):
-        ratings_merge.merge_ratings(spark, b, batch)
-    ta, tb = ratings_merge.interactions_table(spark, a), ratings_merge.interactions_table(spark, b)
-    assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
-    want = prepare.interactions_last(ratings, keep_timestamp=True)
-    assert ta.exceptAll(want).count() == 0 and want.exceptAll(ta).count() == 0
+    parts = _parts(ratings, 3)
+    for name, batches in (("a", parts), ("b", [*parts[::-1], parts[1]])):
+        source, progress = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-progress")
+        for k, batch in enumerate(batches):
+            _arrive(batch, source, f"part={k}")
+        ratings_merge.start_ratings_merge(spark, source, progress, files_per_batch=1).awaitTermination()
+        _same(ratings_merge.interactions_table(spark, progress), prepare.interactions_last(ratings, keep_timestamp=True))
 
 
 def test_late_older_event_does_not_revive_a_withdrawn_pair(spark, scratch_dir):
-    schema = "user_id long, item_id long, rating double, timestamp long"
-    path = os.path.join(scratch_dir, "t")
-    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 1, 0.0, 20)], schema))
-    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 1, 4.0, 10), (1, 2, 3.0, None)], schema))
-    rows = {(r.user_id, r.item_id): r.rating for r in ratings_merge.interactions_table(spark, path).collect()}
-    assert rows == {(1, 2): 3.0}
-
-
-def test_merge_can_be_repeated_after_it_was_cut_short(spark, scratch_dir, monkeypatch):
-    schema = "user_id long, item_id long, rating double, timestamp long"
-    path = os.path.join(scratch_dir, "t")
-    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 1, 4.0, 10), (1, 2, 0.0, 20)], schema))
-    batch = spark.createDataFrame([(1, 1, 0.0, 30), (1, 2, 5.0, 30)], schema)
-    write, calls = ratings_merge.write_version, []
-
-    def stops_at_second_write(*args):
-        calls.append(args)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        write(*args)
-
-    monkeypatch.setattr(ratings_merge, "write_version", stops_at_second_write)
-    try:
-        ratings_merge.merge_ratings(spark, path, batch)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(ratings_merge, "write_version", write)
-    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 1, 4.0, 10)]
-    # An older event must not bring back the pair that was withdrawn before the stop.
-    ratings_merge.merge_ratings(spark, path, spark.createDataFrame([(1, 2, 3.0, 15)], schema))
-    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 1, 4.0, 10)]
-    ratings_merge.merge_ratings(spark, path, batch)
-    assert [tuple(r) for r in ratings_merge.interactions_table(spark, path).collect()] == [(1, 2, 5.0, 30)]
-
-
-def test_a_repeated_batch_is_not_counted_twice(spark, scratch_dir):
-    counts = os.path.join(scratch_dir, "out", "counts")
-    first = spark.createDataFrame([(1, "a - b", 2)], streams.COUNTS)
-    write_version(first, counts, 0)
-    for _ in range(2):  # the second time stands for the repeat after a stop
-        known = read_version(spark, counts, streams.COUNTS, before=1)
-        write_version(known.unionByName(first).groupBy("user_id", "label").agg(F.sum("plays").alias("plays")), counts, 1)
-    assert [tuple(r) for r in streams.listen_counts_table(spark, os.path.join(scratch_dir, "out")).collect()] == [(1, "a - b", 4)]
+    source, progress = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "progress")
+    for k, rows in enumerate([[(1, 1, 0.0, 20), (1, 3, None, 9)], [(1, 1, 4.0, 10), (1, 2, 3.0, None)]]):
+        _arrive(spark.createDataFrame(rows, EVENTS), source, f"part={k}")
+        ratings_merge.start_ratings_merge(spark, source, progress).awaitTermination()
+    assert [tuple(r) for r in ratings_merge.interactions_table(spark, progress).collect()] == [(1, 2, 3.0, None)]
 
 
 def test_stream_tables_can_be_read_before_they_hold_rows(spark, scratch_dir):
     out = os.path.join(scratch_dir, "none")
     assert streams.listen_counts_table(spark, out).count() == 0
+    assert ratings_merge.interactions_table(spark, out).count() == 0
     assert streams.cleaned_listens_table(spark, out).count() == 0
     assert streams.quarantined_listens_table(spark, out).count() == 0
