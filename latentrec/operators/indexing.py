@@ -10,13 +10,18 @@ partition reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latentrec.operators.lineage import materialize
 
 _PART = "__part"
 _ROW = "__row"
+BLOCK_ROWS = 1_000_000
+MOST_BLOCKS = 10_000
 
 
 def _order(cols) -> list[Column]:
@@ -108,19 +113,26 @@ def sequence_within(
     order_by,
     seq_col: str = "seq",
     num_partitions: int | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Number rows 1..n inside each group in ``order_by`` order.
 
-    A per-group ``row_number`` window puts a whole group in one task; a group
-    holding a third of all rows would then be sorted by one core. Here the
-    global ordered index (group keys first) spreads every group over range
-    partitions, and a row's number is its id minus the group's first id.
+    A group may hold a third of all rows, so no group is gathered whole: rows are dealt by group and by blocks of
+    the global order. Only groups that reach into another block need their first row looked up, and there are no
+    more of them than blocks, at most ``MOST_BLOCKS``.
     """
     order = list(group_by) + list(order_by if isinstance(order_by, (list, tuple)) else [order_by])
     indexed = ordered_index(df, order, "__idx", num_partitions)
-    first = indexed.groupBy(*group_by).agg(F.min("__idx").alias("__first"))
+    size = max(block_rows, indexed.count() // MOST_BLOCKS + 1)
+    keys = [F.col(c).alias(f"__{c}") for c in group_by]
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__{c}")) for c in group_by))
+    cut = indexed.where(F.col("__idx") % size == 0).select(*keys).distinct()
+    first = (
+        indexed.join(F.broadcast(cut), same, "left_semi").groupBy(*keys).agg(F.min("__idx").alias("__first"))
+    )
+    in_block = F.min("__idx").over(Window.partitionBy(*group_by, F.floor(F.col("__idx") / size)))
     return (
-        indexed.join(first, list(group_by))
-        .withColumn(seq_col, F.col("__idx") - F.col("__first") + F.lit(1))
-        .drop("__idx", "__first")
+        indexed.join(F.broadcast(first), same, "left")
+        .withColumn(seq_col, F.col("__idx") - F.coalesce("__first", in_block) + F.lit(1))
+        .select(*df.columns, seq_col)
     )

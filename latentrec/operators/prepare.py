@@ -16,6 +16,7 @@ from latentrec.functions.listens import (
     track_label,
 )
 from latentrec.operators.indexing import ordered_index
+from latentrec.operators.lookup import lookup
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
@@ -143,6 +144,6 @@ def reindex_catalog(movies: DataFrame, num_partitions: int | None = None) -> Dat
 
 def remap_item_ids(ratings: DataFrame, catalog_index: DataFrame) -> DataFrame:
     """Every rating row with its film's ``item_idx`` (null when not in the catalog)."""
-    return ratings.join(catalog_index.select("item_id", "item_idx"), "item_id", "left").select(
+    return lookup(ratings, catalog_index.select("item_id", "item_idx"), "item_id").select(
         "user_id", "item_id", "item_idx", "rating", "timestamp"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latentrec.operators.indexing import sequence_within
+from latentrec.operators.lookup import lookup
 from latentrec.operators.prepare import usable_ratings
 from latentrec.operators.ranking import attach_titles, top_k_per_group
 
@@ -111,7 +112,7 @@ def user_history(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         ],
         "seq",
     )
-    return attach_titles(numbered, catalog).select(
+    return lookup(numbered, catalog.select("item_id", "title"), "item_id").select(
         "user_id", "seq", "item_id", "title", "rating", "timestamp"
     )
 

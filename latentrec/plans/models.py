@@ -7,6 +7,9 @@ regularization 0.1 and alpha 1.0; seed 42069; k-means with 10 clusters.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,8 @@ def _current(spark: SparkSession, d: str) -> DataFrame:
     return prepare.interactions_last(read_ratings(spark, d))
 
 
-def _listen_counts(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+def listen_counts_by_id(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Listens per listener and track (user_id, item_id, plays), and the dictionary of track labels."""
     clean = prepare.clean_listens(read_listens(spark, d))
     dictionary = materialize(prepare.encode_labels(clean))
     counts = prepare.play_counts(clean, dictionary)
@@ -46,7 +50,7 @@ def explicit_factor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def implicit_factor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implicit ALS listener and track factors from listen counts: side, id, features."""
-    counts, _ = _listen_counts(spark, tables_dir)
+    counts, _ = listen_counts_by_id(spark, tables_dir)
     model = factorize.fit_als_implicit(counts, "plays", rank=RANK, seed=SEED, **IMPLICIT)
     return model.factor_table()
 
@@ -61,7 +65,7 @@ def music_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     Tracks already played are not removed. Columns: user_id, rank, item_id,
     label, score.
     """
-    counts, dictionary = _listen_counts(spark, tables_dir)
+    counts, dictionary = listen_counts_by_id(spark, tables_dir)
     model = factorize.fit_als_implicit(counts, "plays", rank=RANK, seed=SEED, **IMPLICIT)
     recs = recommend.recommend_all(model, n=n)
     return recs.join(dictionary, "item_id").select(
@@ -71,7 +75,7 @@ def music_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -> D
 
 def music_unheard_recommendations(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Implicit ALS on listen counts; each listener's ``n`` best tracks never played."""
-    counts, dictionary = _listen_counts(spark, tables_dir)
+    counts, dictionary = listen_counts_by_id(spark, tables_dir)
     model = factorize.fit_als_implicit(counts, "plays", rank=RANK, seed=SEED, **IMPLICIT)
     recs = dot_top_k(model.users, model.items, RANK, k=n, exclude=counts.select("user_id", "item_id"))
     return recs.join(dictionary, "item_id").select(
@@ -206,16 +210,20 @@ def als_cross_validation(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     )
 
 
-def rank_search(spark: SparkSession, tables_dir: str, ranks=range(8, 20), k: int = 3) -> DataFrame:
+def rank_search(spark: SparkSession, tables_dir: str, ranks=range(8, 20), k: int = 3, at_once: int = 4) -> DataFrame:
     """Mean three-fold cross-validated RMSE per explicit ALS rank; ``best``
-    marks the lowest mean, the smallest rank on ties."""
+    marks the lowest mean, the smallest rank on ties. ``at_once`` ranks are
+    fitted side by side, so that small steps of one leave no cores idle."""
     folds = evaluation.hash_folds(_current(spark, tables_dir), k, seed=FOLD_SEED)
     enc = factorize.encode_interactions(folds, carry=("fold",))
-    results = []
-    for rank in ranks:
-        rows = _cross_validate(enc, k, rank)
-        vals = [r[3] for r in rows if r[3] is not None]
-        results.append((int(rank), sum(vals) / len(vals) if vals else None))
+
+    @inheritable_thread_target(spark)
+    def mean_rmse(rank: int) -> tuple[int, float | None]:
+        vals = [r[3] for r in _cross_validate(enc, k, rank) if r[3] is not None]
+        return int(rank), sum(vals) / len(vals) if vals else None
+
+    with ThreadPool(at_once) as pool:
+        results = pool.map(mean_rmse, ranks, chunksize=1)
     valid = [r for r in results if r[1] is not None]
     best = min(valid, key=lambda r: (r[1], r[0]))[0] if valid else None
     return spark.createDataFrame(
