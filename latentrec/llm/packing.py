@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from latentrec.llm.encoding import SLICE_BYTES, encoder, tokenizer_path
-from latentrec.llm.words import text_slices
+from latentrec.llm.words import return_free_memory, text_slices
 from latentrec.sources.tables import read_table
 
 TIERS = (256, 512, 1024, 2048)
@@ -147,8 +147,7 @@ def pack_documents(
                     packer.add(doc_id, ids[start:end])
                 yield packed(last=False)
         yield packed(last=True)
-        # Python workers live on for other tasks and would keep this memory.
-        pa.default_memory_pool().release_unused()
+        return_free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 

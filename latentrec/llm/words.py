@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -66,10 +67,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def return_free_memory() -> None:
+    """Give freed memory back to the system. Python workers live on for other tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc alone has it
+    if trim:
+        trim(0)
+
+
 def by_slices(texts: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Apply ``function`` to one run of texts, of about ``SLICE_BYTES``, after another."""
     parts = [function(texts[part]) for part in text_slices(texts)]
     result = pa.concat_arrays(parts) if parts else function(texts)
-    # Python workers live on for other tasks and would keep this memory.
-    pa.default_memory_pool().release_unused()
+    return_free_memory()
     return result
