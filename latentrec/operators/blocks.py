@@ -136,6 +136,7 @@ def ordered_groups(rows: DataFrame, keys: list[str], order: list[str], groups: i
 
 USERS_PER_BLOCK = 4096
 ITEMS_AT_ONCE = 2048
+USERS_AT_ONCE = 256
 USER, SEEN, ITEM = range(3)
 
 
@@ -166,19 +167,32 @@ class _BestItems:
             return
         ids = items["id"].to_numpy()
         group = items["group"].to_pandas().to_numpy(dtype=np.float64, na_value=np.nan)
-        scores = self.x[users] @ matrix(items, "x", self.dim).T
+        vectors = matrix(items, "x", self.dim).T
+        order = np.argsort(ids)
+        begin, end = np.searchsorted(self.seen["item"], [ids[order[0]], ids[order[-1]] + 1])
+        near = self.seen.iloc[begin:end]
+        place = np.minimum(np.searchsorted(ids[order], near["item"]), len(ids) - 1)
+        found = ids[order[place]] == near["item"].to_numpy()
+        row, place = near["row"].to_numpy()[found], order[place[found]]
+        by_row = np.argsort(row, kind="stable")
+        row, place = row[by_row], place[by_row]
+        # A few users at a time, so that memory doesn't grow with the block of users.
+        for start in range(0, len(users), USERS_AT_ONCE):
+            some = users[start : start + USERS_AT_ONCE]
+            first, last = np.searchsorted(row, [some[0], some[-1] + 1])
+            at = np.minimum(np.searchsorted(some, row[first:last]), len(some) - 1)
+            here = some[at] == row[first:last]
+            self._compare(some, ids, vectors, group, at[here], place[first:last][here])
+
+    def _compare(self, users: np.ndarray, ids: np.ndarray, vectors: np.ndarray, group: np.ndarray, row: np.ndarray, place: np.ndarray) -> None:
+        """Keep the best of what ``users`` have and of the new items, without the seen ones at ``row`` and ``place``."""
+        scores = self.x[users] @ vectors
         scores = settle(scores + np.where(self.group[users, None] == group, self.bonus[users, None], 0.0))
         self.compared += scores.size
         scores = np.hstack([self.scores[users], scores])
         known = np.hstack([self.items[users], np.broadcast_to(ids, (len(users), len(ids)))])
         out = np.isnan(scores)
-        order = np.argsort(ids)
-        begin, end = np.searchsorted(self.seen["item"], [ids[order[0]], ids[order[-1]] + 1])
-        near = self.seen.iloc[begin:end]
-        place = np.minimum(np.searchsorted(ids[order], near["item"]), len(ids) - 1)
-        row = np.minimum(np.searchsorted(users, near["row"]), len(users) - 1)
-        found = (ids[order[place]] == near["item"].to_numpy()) & (users[row] == near["row"].to_numpy())
-        out[row[found], self.k + order[place[found]]] = True
+        out[row, self.k + place] = True
         keys = np.where(out, -np.inf, scores)
         bound = np.partition(keys, -self.k, axis=1)[:, -self.k]
         rows, cols = np.nonzero((keys >= bound[:, None]) & ~out)

@@ -150,3 +150,16 @@ def test_users_drop_out_when_no_item_left_can_reach_their_best():
     for start in range(0, 1000, 50):
         best.add(items.slice(start, 50))
     assert best.items.tolist() == [[0, 1, 2, 3, 4]] * 2 and best.compared == 2 * 50
+
+
+def test_best_items_take_little_memory_for_many_users(monkeypatch):
+    rng = np.random.default_rng(12)
+    x, y = rng.random(3000), np.sort(rng.random(500))[::-1]
+    items = pa.record_batch([pa.array(np.arange(500)), pa.array(y), pa.array(y), pa.array([None] * 500, pa.int32())], ["id", "length", "x0", "group"])
+    none = pa.array([None] * 3000, pa.float64())
+    sizes, settle = [], blocks.settle
+    monkeypatch.setattr(blocks, "settle", lambda scores: sizes.append(len(scores)) or settle(scores))
+    best = blocks._BestItems(pa.table({"id": np.arange(3000), "x0": x, "bonus": none, "group": none}), None, 1, 5)
+    best.add(items)
+    assert max(sizes) <= blocks.USERS_AT_ONCE and sum(sizes) == 3000
+    assert (best.items == np.arange(5)).all()
