@@ -163,3 +163,32 @@ def test_best_items_take_little_memory_for_many_users(monkeypatch):
     best.add(items)
     assert max(sizes) <= blocks.USERS_AT_ONCE and sum(sizes) == 3000
     assert (best.items == np.arange(5)).all()
+
+
+def _copied(monkeypatch, module):
+    """Names of the columns that the module copies for several tasks."""
+    names, replicate = set(), module.replicate
+    monkeypatch.setattr(module, "replicate", lambda df, *args: names.update(df.columns) or replicate(df, *args))
+    return names
+
+
+def test_neighbor_totals_of_rare_and_popular_columns_without_copies_of_values(spark, monkeypatch):
+    copied = _copied(monkeypatch, neighbors)
+    rng = np.random.default_rng(13)
+    x = rng.random((60, 3))
+    share = np.r_[[0.9, 0.5], np.full(40, 0.03)]
+    values = np.where(rng.random((60, 42)) < share, rng.integers(1, 6, (60, 42)), 0).astype(float)
+    f = spark.createDataFrame([(e, x[e].tolist()) for e in range(60)], "id long, features array<double>")
+    v = spark.createDataFrame([(int(e), int(c), float(values[e, c])) for e, c in zip(*np.nonzero(values))], "id long, col long, value double")
+    got = {(r.id, r.col): r.total for r in neighbors.neighbor_sums(f, f, v, 3, block_rows=20).collect()}
+    totals = 1.0 / (1.0 + np.linalg.norm(x[:, None] - x, axis=-1)) @ values
+    assert got == pytest.approx({(t, c): totals[t, c] for t in range(60) for c in np.flatnonzero(values.any(axis=0))}, rel=1e-10)
+    assert "held" not in copied and "value" not in copied
+
+
+def test_distances_are_exact_for_close_vectors_and_worked_out_in_small_tiles():
+    x = np.random.default_rng(14).random((300, 10)) + 50
+    y = np.vstack([x, x * (1 + 1e-9), x + 3])
+    want = np.sqrt(((x[:, None] - y) ** 2).sum(axis=-1))
+    assert np.allclose(blocks.distances(x, y), want, rtol=1e-12, atol=0) and not blocks.distances(x, x).diagonal().any()
+    assert all(tile.size <= blocks.TILE for _, tile in blocks.distance_tiles(x, y))
