@@ -192,3 +192,10 @@ def test_distances_are_exact_for_close_vectors_and_worked_out_in_small_tiles():
     want = np.sqrt(((x[:, None] - y) ** 2).sum(axis=-1))
     assert np.allclose(blocks.distances(x, y), want, rtol=1e-12, atol=0) and not blocks.distances(x, x).diagonal().any()
     assert all(tile.size <= blocks.TILE for _, tile in blocks.distance_tiles(x, y))
+
+
+def test_total_distance_copies_no_vectors(spark, monkeypatch):
+    copied = _copied(monkeypatch, blocks)
+    f = spark.range(40).selectExpr("id", "array(double(id), 0.0d) AS features")
+    assert blocks.total_pair_distance(f, 2, block_rows=5).first()["total"] == pytest.approx(sum(a * (40 - a) for a in range(40)))
+    assert copied == {"low"}
