@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from latentrec.operators import blocks, neighbors, scoring
 
@@ -199,3 +200,20 @@ def test_total_distance_copies_no_vectors(spark, monkeypatch):
     f = spark.range(40).selectExpr("id", "array(double(id), 0.0d) AS features")
     assert blocks.total_pair_distance(f, 2, block_rows=5).first()["total"] == pytest.approx(sum(a * (40 - a) for a in range(40)))
     assert copied == {"low"}
+
+
+def test_plain_and_boosted_rankings_come_from_one_pass(spark, monkeypatch):
+    passes, by_block = [], neighbors._by_block
+    monkeypatch.setattr(neighbors, "_by_block", lambda *args, **kw: passes.append(kw.get("whole")) or by_block(*args, **kw))
+    rng = np.random.default_rng(15)
+    ratings = [(u, i, float(rng.integers(1, 6))) for u in range(12) for i in range(15) if rng.random() < 0.3]
+    inter = spark.createDataFrame(ratings, "user_id long, item_id long, rating double")
+    factors = spark.createDataFrame([(u, rng.random(3).tolist()) for u in range(12)], "id long, features array<double>")
+    films = spark.range(15).select(F.col("id").alias("item_id"))
+    groups = spark.range(15).selectExpr("id", "int(id % 3) AS cluster")
+    given = dict(user_groups=groups, item_groups=groups)
+    both = scoring.user_neighbor_top_unseen(inter, factors, 3, films, also_plain=True, **given).collect()
+    assert passes.count("target") == 1
+    for boosted, options in ((False, {}), (True, given)):
+        want = scoring.user_neighbor_top_unseen(inter, factors, 3, films, **options).collect()
+        assert sorted(r[:4] for r in both if r.boosted is boosted) == sorted(tuple(r) for r in want)
