@@ -134,11 +134,15 @@ def distance_tiles(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.nda
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All Euclidean distances between the rows of ``a`` and those of ``b``."""
-    out = np.empty((len(a), len(b)))
-    for place, tile in distance_tiles(a, b):
-        out[place] = tile
-    return out
+    """All Euclidean distances between the rows of ``a`` and those of ``b``.
+
+    Coordinates are subtracted one by one, so that equal distances come out equal and the smaller id can decide.
+    """
+    out = np.zeros((len(a), len(b)))
+    for k in range(a.shape[1]):
+        diff = a[:, k][:, None] - b[:, k][None, :]
+        out += diff * diff
+    return np.sqrt(out, out=out)
 
 
 def settle(x: np.ndarray, digits: int = 12) -> np.ndarray:

@@ -191,8 +191,9 @@ def test_distances_are_exact_for_close_vectors_and_worked_out_in_small_tiles():
     x = np.random.default_rng(14).random((300, 10)) + 50
     y = np.vstack([x, x * (1 + 1e-9), x + 3])
     want = np.sqrt(((x[:, None] - y) ** 2).sum(axis=-1))
-    assert np.allclose(blocks.distances(x, y), want, rtol=1e-12, atol=0) and not blocks.distances(x, x).diagonal().any()
-    assert all(tile.size <= blocks.TILE for _, tile in blocks.distance_tiles(x, y))
+    for place, tile in blocks.distance_tiles(x, y):
+        assert tile.size <= blocks.TILE and np.allclose(tile, want[place], rtol=1e-12, atol=0)
+        assert not tile[np.arange(len(tile)), np.arange(place.start, place.stop)].any()
 
 
 def test_total_distance_copies_no_vectors(spark, monkeypatch):
@@ -217,3 +218,16 @@ def test_plain_and_boosted_rankings_come_from_one_pass(spark, monkeypatch):
     for boosted, options in ((False, {}), (True, given)):
         want = scoring.user_neighbor_top_unseen(inter, factors, 3, films, **options).collect()
         assert sorted(r[:4] for r in both if r.boosted is boosted) == sorted(tuple(r) for r in want)
+
+
+def test_equally_near_items_are_ranked_by_id(spark):
+    # Coordinates on a grid, so that many distances are equal.
+    vectors = [(i, [((i * (k + 5) + k) % 89) / 89 for k in range(10)]) for i in range(1, 400)]
+    f = spark.createDataFrame(vectors, "id long, features array<double>")
+    got = [(r.rank, r.neighbor_id) for r in blocks.nearest_neighbors(f, 10, k=10).where("item_id = 1").orderBy("rank").collect()]
+    x = np.array([v for _, v in vectors])
+    squares = np.zeros(len(x))
+    for k in range(10):
+        squares += (x[0, k] - x[:, k]) ** 2
+    near = [i for i in np.lexsort((np.arange(len(x)), squares)) if i][:10]
+    assert got == [(rank + 1, int(i) + 1) for rank, i in enumerate(near)]
