@@ -136,6 +136,14 @@ def test_cluster_popularity(tables, spark):
     assert top[0].cluster_name == "cluster 2"
 
 
+def test_cluster_stats_look_for_the_nearest_center_once_for_each_user(tables, capsys):
+    _, inter, users, _, _ = tables
+    stats = clusters.cluster_item_stats(inter, clusters.assign_clusters(users, CENTERS, 2))
+    stats.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "array_min" not in plan
+
+
 def test_rmse_of_dot_scores(tables):
     _, inter, users, items, _ = tables
     scores = scoring.dot_scores(inter, users, items, 2)
