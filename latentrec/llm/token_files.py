@@ -26,13 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latentrec.llm.encoding import SLICE_BYTES, encoder, tokenizer_path
+from latentrec.llm.encoding import encoder, tokenizer_path
 from latentrec.llm.storage import stored
 from latentrec.llm.words import text_slices
 from latentrec.operators.lineage import new_output_path
 from latentrec.sources.tables import read_table
 
 IDS_FRAME, SEEK_FRAME, SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
+#: In larger slices, more words occur again and are looked up only once.
+SLICE_BYTES = 4 << 20
 FILES = "shard long, file string, first_doc_id long, n_docs long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
