@@ -1,11 +1,14 @@
 """Blocked engines against brute force, with one block and with many."""
 
+from threading import Barrier
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from latentrec.operators import blocks, neighbors, scoring
+from latentrec.plans import svd
 
 
 def _brute_user_neighbor(ratings, x, items, n, exclude_seen=True):
@@ -231,3 +234,13 @@ def test_equally_near_items_are_ranked_by_id(spark):
         squares += (x[0, k] - x[:, k]) ** 2
     near = [i for i in np.lexsort((np.arange(len(x)), squares)) if i][:10]
     assert got == [(rank + 1, int(i) + 1) for rank, i in enumerate(near)]
+
+
+def test_folds_are_evaluated_at_once_and_in_order(spark):
+    together = Barrier(svd.FOLDS_AT_ONCE, timeout=60)
+
+    def evaluate(fold):
+        together.wait()
+        return fold, spark.range(fold).count()
+
+    assert svd._evaluate_folds(spark, evaluate, 2 * svd.FOLDS_AT_ONCE) == [(f, f) for f in range(2 * svd.FOLDS_AT_ONCE)]
