@@ -236,6 +236,14 @@ def test_equally_near_items_are_ranked_by_id(spark):
     assert got == [(rank + 1, int(i) + 1) for rank, i in enumerate(near)]
 
 
+@pytest.mark.parametrize("axis", [0, 1])
+def test_only_scores_near_the_best_are_rounded(axis):
+    scores = np.random.default_rng(3).random((3000, 2000))
+    near = neighbors._near_best(scores, 5, axis, np.zeros((1, 1)))
+    assert near[scores >= np.sort(scores, axis=axis).take([-5], axis=axis)].all()
+    assert near.mean() < 0.01
+
+
 def test_folds_are_evaluated_at_once_and_in_order(spark):
     together = Barrier(svd.FOLDS_AT_ONCE, timeout=60)
 
