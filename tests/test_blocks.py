@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from latentrec.operators import blocks, neighbors, scoring
+from latentrec.operators import blocks, factorize, neighbors, scoring
 from latentrec.plans import svd
 
 
@@ -244,6 +244,16 @@ def test_only_scores_near_the_best_are_rounded(axis):
     assert near.mean() < 0.01
 
 
+def test_products_with_the_basis_are_not_shuffled(spark, capsys):
+    cells = spark.createDataFrame([(u, i, float(u + i)) for u in range(6) for i in range(4)], "user_id long, item_id long, rating double")
+    basis = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "id long, features array<double>")
+    products = factorize._products(cells, basis, 2)
+    products.explain()
+    # Only the cells are; the broadcast of the basis is no shuffle.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in products.collect()} == {(u, 4.0 * u + 6, 6.0 * u + 14) for u in range(6)}
+
+
 def test_folds_are_evaluated_at_once_and_in_order(spark):
     together = Barrier(svd.FOLDS_AT_ONCE, timeout=60)
 
